@@ -21,12 +21,14 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode every record into note fields, or give the reason it cannot be decoded.
 
     Returns ``topic, partition, offset, [keep...], reason`` and the decoded fields;
-    fields are null when ``reason`` is set. See ``noteflow.functions.codec`` for the
-    reasons. The job never fails on a bad record.
+    fields are null when ``reason`` is set. A kept record column whose name is also a
+    note field (``timestamp``) is renamed ``record_<name>``. See
+    ``noteflow.functions.codec`` for the reasons. The job never fails on a bad record.
     """
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    kept = [f"record_{k}" if k in DECODED_FIELDS else k for k in keep]
     s1 = records.select(
-        *POSITION, *keep,
+        *POSITION, *[F.col(k).alias(n) for k, n in zip(keep, kept)],
         F.col("value").isNull().alias("_null"),
         c.utf8_text(F.col("value")).alias("_text"),
         F.col("key").isNull().alias("_no_key"),
@@ -36,14 +38,14 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "*",
         c.parse_strict(F.col("_text")).alias("_w"),
     ).select(
-        *POSITION, *keep, "_null", "_text", "_no_key", "key_text",
+        *POSITION, *kept, "_null", "_text", "_no_key", "key_text",
         c.strict_ok(F.col("_w")).alias("_json_ok"),
         F.variant_get(F.col("_w"), "$[0]", "variant").alias("_v"),
     )
     fields = {n: c.field(F.col("_v"), n) for n in
               ("title", "content", "category", "tags", "timestamp", "google_task_id")}
     s3 = s2.select(
-        *POSITION, *keep, "_null", "_text", "_no_key", "key_text", "_json_ok",
+        *POSITION, *kept, "_null", "_text", "_no_key", "key_text", "_json_ok",
         c.first_char_is_brace(F.col("_text")).alias("_object"),
         *[v.alias(f"_f_{n}") for n, v in fields.items()],
     )
@@ -92,7 +94,7 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                 .when(present("category") & ~kind_is("category", "VOID"),
                       F.to_json(F.col("_f_category"))))
     return s5.select(
-        *POSITION, *keep, "reason", "key_text",
+        *POSITION, *kept, "reason", "key_text",
         keep_ok(F.try_variant_get(F.col("_f_title"), "$", "string")).alias("title"),
         keep_ok(F.try_variant_get(F.col("_f_content"), "$", "string")).alias("content"),
         keep_ok(category).alias("category"),
@@ -116,7 +118,7 @@ def quarantine_records(records: DataFrame) -> DataFrame:
     """
     decoded = decode_records(records, keep=("key", "value", "timestamp"))
     return decoded.filter(F.col("reason").isNotNull()).select(
-        *POSITION, "reason", "key", "value", "timestamp")
+        *POSITION, "reason", "key", "value", F.col("record_timestamp").alias("timestamp"))
 
 
 def apply_defaults(decoded: DataFrame) -> DataFrame:
