@@ -23,8 +23,8 @@ def log_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 LOG_BOUNDS_SQL = """
-SELECT p.topic, p.partition, coalesce(min(r.offset), 0)::BIGINT AS low,
-       coalesce(max(r.offset) + 1, 0)::BIGINT AS high, count(r.offset)::BIGINT AS n_records
+SELECT p.topic, p.partition, coalesce(min(r."offset"), 0)::BIGINT AS low,
+       coalesce(max(r."offset") + 1, 0)::BIGINT AS high, count(r."offset")::BIGINT AS n_records
 FROM topic_partitions p LEFT JOIN records r ON r.topic = p.topic AND r.partition = p.partition
 GROUP BY p.topic, p.partition
 """
@@ -37,9 +37,9 @@ def partition_spread(spark: SparkSession, root: str) -> DataFrame:
 
 PARTITION_SPREAD_SQL = """
 WITH s AS (
-  SELECT p.topic, p.partition, count(r.offset)::BIGINT AS n_records,
+  SELECT p.topic, p.partition, count(r."offset")::BIGINT AS n_records,
          count(DISTINCT r.key)::BIGINT AS n_keys,
-         count(r.offset) FILTER (WHERE r.key IS NULL)::BIGINT AS n_null_keys
+         count(r."offset") FILTER (WHERE r.key IS NULL)::BIGINT AS n_null_keys
   FROM topic_partitions p LEFT JOIN records r ON r.topic = p.topic AND r.partition = p.partition
   GROUP BY p.topic, p.partition)
 SELECT *, CASE WHEN sum(n_records) OVER (PARTITION BY topic) > 0
@@ -54,12 +54,12 @@ def offset_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 OFFSET_GAPS_SQL = """
-WITH w AS (SELECT topic, partition, offset,
-                  lag(offset) OVER (PARTITION BY topic, partition ORDER BY offset) AS prev
+WITH w AS (SELECT topic, partition, "offset",
+                  lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS prev
            FROM records)
-SELECT topic, partition, count(*)::BIGINT AS n_records, min(offset) AS low,
-       max(offset) + 1 AS high, count(*) FILTER (WHERE offset - prev > 1)::BIGINT AS n_gaps,
-       (max(offset) + 1 - min(offset) - count(*))::BIGINT AS n_missing
+SELECT topic, partition, count(*)::BIGINT AS n_records, min("offset") AS low,
+       max("offset") + 1 AS high, count(*) FILTER (WHERE "offset" - prev > 1)::BIGINT AS n_gaps,
+       (max("offset") + 1 - min("offset") - count(*))::BIGINT AS n_missing
 FROM w GROUP BY topic, partition
 """
 
@@ -71,8 +71,8 @@ def assign_partitions(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 
 
 ASSIGN_PARTITIONS_SQL = """
-SELECT topic, partition, offset,
-       CASE WHEN key IS NULL THEN offset % 3
+SELECT topic, partition, "offset",
+       CASE WHEN key IS NULL THEN "offset" % 3
             ELSE ('0x' || substr(md5(key), 1, 8))::BIGINT % 3 END::INTEGER AS new_partition
 FROM records
 """
@@ -86,7 +86,7 @@ def retain_by_time(spark: SparkSession, root: str, as_of: str = AS_OF,
 
 
 RETAIN_BY_TIME_SQL = """
-SELECT topic, partition, offset, timestamp FROM records
+SELECT topic, partition, "offset", timestamp FROM records
 WHERE timestamp >= TIMESTAMPTZ '2024-04-01 00:00:00+00' - INTERVAL 7 DAY
 """
 
@@ -98,9 +98,9 @@ def retain_by_size(spark: SparkSession, root: str, max_bytes: int = SIZE_BUDGET)
 
 RETAIN_BY_SIZE_SQL = """
 WITH s AS (
-  SELECT topic, partition, offset,
+  SELECT topic, partition, "offset",
          sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0))
-           OVER (PARTITION BY topic, partition ORDER BY offset DESC
+           OVER (PARTITION BY topic, partition ORDER BY "offset" DESC
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS retained_bytes
   FROM records)
 SELECT * FROM s WHERE retained_bytes <= 1000000
@@ -113,8 +113,8 @@ def compact_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 COMPACT_LOG_SQL = """
-SELECT topic, partition, offset, key, value, (key IS NOT NULL AND value IS NULL) AS tombstone
-FROM (SELECT *, row_number() OVER (PARTITION BY topic, partition, key ORDER BY offset DESC) AS rn
+SELECT topic, partition, "offset", key, value, (key IS NOT NULL AND value IS NULL) AS tombstone
+FROM (SELECT *, row_number() OVER (PARTITION BY topic, partition, key ORDER BY "offset" DESC) AS rn
       FROM records)
 WHERE key IS NULL OR rn = 1
 """
@@ -127,7 +127,7 @@ def sample_records(spark: SparkSession, root: str) -> DataFrame:
 
 SAMPLE_RECORDS_SQL = """
 SELECT * FROM records
-WHERE ('0x' || substr(md5(topic || ':' || partition::VARCHAR || ':' || offset::VARCHAR), 1, 8))::BIGINT
+WHERE ('0x' || substr(md5(topic || ':' || partition::VARCHAR || ':' || "offset"::VARCHAR), 1, 8))::BIGINT
       % 100 = 0
 """
 
@@ -139,12 +139,12 @@ def seek_offsets_by_time(spark: SparkSession, root: str, t: str = SEEK_TIME) ->
 
 
 SEEK_OFFSETS_BY_TIME_SQL = """
-WITH f AS (SELECT topic, partition, min(offset) AS offset FROM records
+WITH f AS (SELECT topic, partition, min("offset") AS "offset" FROM records
            WHERE timestamp >= TIMESTAMPTZ '2024-03-01 00:00:00+00' GROUP BY topic, partition)
-SELECT p.topic, p.partition, f.offset, r.timestamp
+SELECT p.topic, p.partition, f."offset", r.timestamp
 FROM topic_partitions p
 LEFT JOIN f ON f.topic = p.topic AND f.partition = p.partition
-LEFT JOIN records r ON r.topic = f.topic AND r.partition = f.partition AND r.offset = f.offset
+LEFT JOIN records r ON r.topic = f.topic AND r.partition = f.partition AND r."offset" = f."offset"
 """
 
 
@@ -155,7 +155,7 @@ def committed_offsets(spark: SparkSession, root: str) -> DataFrame:
 
 COMMITTED_OFFSETS_SQL = """
 WITH c AS (SELECT DISTINCT * FROM offset_commits)
-SELECT group_id, topic, partition, arg_max(offset, commit_seq) + 1 AS next_offset,
+SELECT group_id, topic, partition, arg_max("offset", commit_seq) + 1 AS next_offset,
        arg_max(committed_at, commit_seq) AS committed_at, count(DISTINCT commit_seq)::BIGINT AS n_commits
 FROM c GROUP BY group_id, topic, partition
 """
@@ -256,7 +256,7 @@ def delivery_audit(spark: SparkSession, root: str, group: str = WRITER_GROUP) ->
 
 DELIVERY_AUDIT_SQL = """
 WITH c AS (""" + COMMITTED_OFFSETS_SQL + """),
-d AS (SELECT topic, partition, offset, count(*) AS n FROM deliveries
+d AS (SELECT topic, partition, "offset", count(*) AS n FROM deliveries
       WHERE group_id = 'notebook-writer' GROUP BY ALL),
 t AS (SELECT topic FROM deliveries WHERE group_id = 'notebook-writer'
       UNION SELECT topic FROM c WHERE group_id = 'notebook-writer')
@@ -277,7 +277,7 @@ def check_order(spark: SparkSession, root: str) -> DataFrame:
 
 CHECK_ORDER_SQL = """
 WITH w AS (SELECT topic, key, partition, timestamp,
-                  lag(timestamp) OVER (PARTITION BY topic, key ORDER BY partition, offset) AS prev
+                  lag(timestamp) OVER (PARTITION BY topic, key ORDER BY partition, "offset") AS prev
            FROM records WHERE key IS NOT NULL)
 SELECT topic, key, count(*)::BIGINT AS n_records,
        count(*) FILTER (WHERE timestamp < prev)::BIGINT AS n_violations,
@@ -293,11 +293,11 @@ def commit_regressions(spark: SparkSession, root: str) -> DataFrame:
 
 COMMIT_REGRESSIONS_SQL = """
 WITH c AS (SELECT DISTINCT * FROM offset_commits),
-w AS (SELECT *, lag(offset) OVER (PARTITION BY group_id, topic, partition ORDER BY commit_seq) AS prev
+w AS (SELECT *, lag("offset") OVER (PARTITION BY group_id, topic, partition ORDER BY commit_seq) AS prev
       FROM c)
-SELECT group_id, topic, partition, commit_seq, offset, prev AS previous_offset,
-       prev - offset AS reread, committed_at
-FROM w WHERE offset < prev
+SELECT group_id, topic, partition, commit_seq, "offset", prev AS previous_offset,
+       prev - "offset" AS reread, committed_at
+FROM w WHERE "offset" < prev
 """
 
 

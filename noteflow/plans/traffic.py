@@ -105,7 +105,7 @@ def redelivery_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 REDELIVERY_RATE_SQL = """
-WITH per AS (SELECT group_id, topic, partition, offset, min(delivered_at) AS first, count(*) AS n
+WITH per AS (SELECT group_id, topic, partition, "offset", min(delivered_at) AS first, count(*) AS n
              FROM deliveries GROUP BY ALL)
 SELECT group_id, topic, (first AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS n_records,
        count(*) FILTER (WHERE n >= 2)::BIGINT AS n_redelivered, sum(n)::BIGINT AS n_attempts,
