@@ -17,6 +17,21 @@ DECODED_FIELDS = ("key_text", "title", "content", "category", "category_state",
 MAX_RECORD_BYTES = 1_000_000
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer splits than there are cores.
+
+    Decoding is per-record work; a log stored as one large row group would otherwise
+    be decoded by a single task. Inputs already split into at least as many
+    partitions as the cluster has cores (any large log) are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode every record into note fields, or give the reason it cannot be decoded.
 
@@ -26,6 +41,7 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``noteflow.functions.codec`` for the reasons. The job never fails on a bad record.
     """
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    records = spread_small_scan(records)
     kept = [f"record_{k}" if k in DECODED_FIELDS else k for k in keep]
     s1 = records.select(
         *POSITION, *[F.col(k).alias(n) for k, n in zip(keep, kept)],
@@ -34,9 +50,11 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("key").isNull().alias("_no_key"),
         c.utf8_text(F.col("key")).alias("key_text"),
     )
+    # The parse sits behind a one-row generator: filters on the decoded columns cannot
+    # be pushed below a generator, so the JSON text is parsed once per record.
     s2 = s1.select(
         "*",
-        c.parse_strict(F.col("_text")).alias("_w"),
+        F.explode(F.array(c.parse_strict(F.col("_text")))).alias("_w"),
     ).select(
         *POSITION, *kept, "_null", "_text", "_no_key", "key_text",
         c.strict_ok(F.col("_w")).alias("_json_ok"),
@@ -93,7 +111,7 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                        F.try_variant_get(F.col("_f_category"), "$", "string"))
                 .when(present("category") & ~kind_is("category", "VOID"),
                       F.to_json(F.col("_f_category"))))
-    return s5.select(
+    out = s5.select(
         *POSITION, *kept, "reason", "key_text",
         keep_ok(F.try_variant_get(F.col("_f_title"), "$", "string")).alias("title"),
         keep_ok(F.try_variant_get(F.col("_f_content"), "$", "string")).alias("content"),
@@ -104,6 +122,9 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         keep_ok(F.try_variant_get(F.col("_f_google_task_id"), "$", "string"))
         .alias("google_task_id"),
     )
+    # A second one-row generator keeps filters on ``reason`` above the decoding, so
+    # the field checks are evaluated once per record as well.
+    return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
 def decodable(decoded: DataFrame) -> DataFrame:

@@ -183,14 +183,16 @@ def append_notebooks(entries: DataFrame, out: str, batch_id: int) -> DataFrame:
     because positions continue from the batches before it.
     """
     spark = entries.sparkSession
-    index_schema = "destination string, position long, partition int, offset long"
+    index_schema = ("destination string, position long, partition int, offset long, "
+                    "entry string")
     earlier = sinks.read_batches(spark, f"{out}/index", index_schema, before=batch_id)
     start = earlier.groupBy("destination").agg(F.count(F.lit(1)).alias("n"))
     placed = notebook_positions(entries, start)
-    index_path = sinks.write_batch(placed.select("destination", "position", "partition", "offset"),
-                                   f"{out}/index", batch_id)
-    sinks.write_notebooks(entries, f"{out}/notebooks", batch_id)
-    return spark.read.parquet(index_path)
+    index_path = sinks.write_batch(placed.select("destination", "position", "partition", "offset",
+                                                 "entry"), f"{out}/index", batch_id)
+    index = spark.read.parquet(index_path)
+    sinks.write_notebooks(index, f"{out}/notebooks", batch_id)
+    return index.drop("entry")
 
 
 def write_notebooks(spark: SparkSession, root: str, now: str = RUN_NOW,
