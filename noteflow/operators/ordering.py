@@ -22,41 +22,57 @@ def chunk_of(col: Column, size: int = CHUNK) -> Column:
     return F.floor(col / F.lit(size)).cast("bigint")
 
 
+def _join_back(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join a per-chunk summary derived from ``rows`` back onto ``rows``.
+
+    The keys are matched null-safely, so Spark infers no extra not-null filters on
+    one side only; both sides then share one scan and one shuffle of the input.
+    """
+    renamed = summary.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                             *[c for c in summary.columns if c not in keys])
+    cond = [rows[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
+    return rows.join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])
+
+
 def with_previous(df: DataFrame, group: list[str], chunk: list[str], order: list[str],
                   value: str, out: str) -> DataFrame:
     """Add ``out``: ``value`` of the previous row by ``order`` within ``group``.
 
     ``chunk`` columns must be non-decreasing along ``order`` inside a group. The first
-    row of a group gets null.
+    row of a group gets null. The chunk summary (each chunk's last value) comes from
+    the same windowed rows, so the input is scanned and shuffled once.
     """
     keys = [*group, *chunk]
     w = Window.partitionBy(*keys).orderBy(*order)
     rows = (df.withColumn("_prev_in_chunk", F.lag(value).over(w))
-            .withColumn("_first_in_chunk", F.row_number().over(w) == 1))
-    last = df.groupBy(*keys).agg(
-        F.max_by(F.col(value), F.struct(*[F.col(o) for o in order])).alias("_last"))
+            .withColumn("_first_in_chunk", F.row_number().over(w) == 1)
+            .withColumn("_last_in_chunk", F.lead(F.lit(1)).over(w).isNull()))
+    last = rows.filter("_last_in_chunk").select(*keys, F.col(value).alias("_last"))
     wc = Window.partitionBy(*group).orderBy(*chunk)
     carry = last.withColumn("_carry", F.lag("_last").over(wc)).drop("_last")
-    joined = rows.join(carry, keys, "left")
+    joined = _join_back(rows, carry, keys)
     return (joined.withColumn(out, F.when(F.col("_first_in_chunk"), F.col("_carry"))
                               .otherwise(F.col("_prev_in_chunk")))
-            .drop("_prev_in_chunk", "_first_in_chunk", "_carry"))
+            .drop("_prev_in_chunk", "_first_in_chunk", "_last_in_chunk", "_carry"))
 
 
 def rank_from(df: DataFrame, group: list[str], bucket: Column, order: list[str],
               out: str) -> DataFrame:
     """Add ``out``: the 0-based rank of each row by ``order`` within ``group``.
 
-    ``bucket`` must be non-decreasing along ``order``; rows are counted per
-    ``(group, bucket)``, running totals over the bucket summary give each bucket's
-    start, and a window inside each bucket numbers its rows.
+    ``bucket`` must be non-decreasing along ``order``. Rows are numbered inside each
+    ``(group, bucket)`` window; the bucket sizes, taken from the same windowed rows,
+    give running starts over the (small) bucket summary, which is joined back.
     """
-    b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    whole = Window.partitionBy(*group, "_bucket")
+    b = (df.withColumn("_bucket", bucket)
+         .withColumn("_rn", F.row_number().over(w))
+         .withColumn("_n", F.count(F.lit(1)).over(whole)))
+    counts = b.filter(F.col("_rn") == 1).select(*group, "_bucket", "_n")
     wb = (Window.partitionBy(*group).orderBy("_bucket")
           .rowsBetween(Window.unboundedPreceding, -1))
     starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(wb), F.lit(0))).drop("_n")
-    w = Window.partitionBy(*group, "_bucket").orderBy(*order)
-    return (b.join(starts, [*group, "_bucket"], "left")
-            .withColumn(out, (F.col("_start") + F.row_number().over(w) - 1).cast("bigint"))
-            .drop("_bucket", "_start"))
+    return (_join_back(b.drop("_n"), starts, [*group, "_bucket"])
+            .withColumn(out, (F.col("_start") + F.col("_rn") - 1).cast("bigint"))
+            .drop("_bucket", "_start", "_rn"))
