@@ -99,7 +99,7 @@ def read_notebook_texts(spark: SparkSession, root: str) -> DataFrame:
     """``destination, text`` of every notebook written under ``root``: its files read
     whole and concatenated in path order (batches, then parts)."""
     files = (spark.read.schema("value string, batch string, destination string")
-             .option("wholetext", "true").option("basePath", root).text(root)
+             .option("basePath", root).text(root, wholetext=True)
              .withColumn("path", F.input_file_name()))
     return files.groupBy("destination").agg(
         F.expr("listagg(value, '') WITHIN GROUP (ORDER BY batch, path)").alias("text"))
