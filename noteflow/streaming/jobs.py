@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from noteflow import schemas
+from noteflow.functions.timeutil import utc_wall
 from noteflow.operators import codec, routing
 from noteflow.operators import monitor as M
 from noteflow.operators import tasks as ops
@@ -148,8 +149,8 @@ def start_route_notebooks(records: DataFrame, routes: DataFrame, out: str, check
 
     def handle(df, batch_id):
         spark = df.sparkSession
-        now = spark.range(1).select(F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm")) \
-            .first()[0]
+        now = spark.range(1).select(
+            F.date_format(utc_wall(F.current_timestamp()), "yyyy-MM-dd HH:mm")).first()[0]
         df = df.persist()
         outcomes = consumer_outcomes(df, valid, now)
         path = sinks.write_batch(outcomes, f"{out}/outcomes", batch_id)
