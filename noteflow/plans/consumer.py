@@ -107,6 +107,24 @@ def unread(records: DataFrame, groups: DataFrame, commits: DataFrame, partitions
     return M.unread_records(topic_records, positions).drop("group_id")
 
 
+OWN_COMMITS = ("group_id string, topic string, partition int, offset long, commit_seq long, "
+               "committed_at timestamp")
+
+# Commit numbers given to a run's own commits (one per batch and partition), above any
+# commit_seq of the input table.
+OWN_COMMIT_BASE = 1 << 62
+
+
+def with_own_commits(spark: SparkSession, commits: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """The group's commits plus those written by earlier runs under ``out``, which are
+    later than every input commit."""
+    own = sinks.read_batches(spark, f"{out}/commits", OWN_COMMITS, before=batch_id).select(
+        "group_id", "topic", "partition", "offset",
+        (F.lit(OWN_COMMIT_BASE) + F.col("batch") * F.lit(1 << 32) + F.col("partition"))
+        .alias("commit_seq"), "committed_at")
+    return commits.select(*own.columns).unionByName(own)
+
+
 def run_consumer(spark: SparkSession, records: DataFrame, routes: DataFrame, groups: DataFrame,
                  commits: DataFrame, partitions: DataFrame, out: str, batch_id: int = 0,
                  group: str = WRITER_GROUP, topic: str = MAIN_TOPIC,
@@ -119,7 +137,8 @@ def run_consumer(spark: SparkSession, records: DataFrame, routes: DataFrame, gro
     Returns the outcome table as written.
     """
     valid_routes = validate_routes(routes)
-    todo = unread(records, groups, commits, partitions, group, topic)
+    todo = unread(records, groups, with_own_commits(spark, commits, out, batch_id),
+                  partitions, group, topic)
     outcomes = consumer_outcomes(todo, valid_routes, now)
     outcome_path = sinks.write_batch(outcomes, f"{out}/outcomes", batch_id)
     done = spark.read.parquet(outcome_path)
@@ -131,7 +150,7 @@ def run_consumer(spark: SparkSession, records: DataFrame, routes: DataFrame, gro
     sinks.write_batch(dead, f"{out}/dead_letters", batch_id)
     new_commits = done.groupBy("topic", "partition").agg(F.max("offset").alias("offset")) \
         .select(F.lit(group).alias("group_id"), "topic", "partition", "offset",
-                F.lit(batch_id).cast("bigint").alias("batch"),
+                F.lit(batch_id).cast("bigint").alias("commit_seq"),
                 F.current_timestamp().alias("committed_at"))
     sinks.write_batch(new_commits, f"{out}/commits", batch_id)
     return done

@@ -163,7 +163,7 @@ def start_route_notebooks(records: DataFrame, routes: DataFrame, out: str, check
         sinks.write_batch(dead, f"{out}/dead_letters", batch_id)
         commits = done.groupBy("topic", "partition").agg(F.max("offset").alias("offset")).select(
             F.lit(group).alias("group_id"), "topic", "partition", "offset",
-            F.lit(batch_id).cast("long").alias("commit_seq"),
+            (F.lit(batch_id).cast("long") * F.lit(1 << 32) + F.col("partition")).alias("commit_seq"),
             F.current_timestamp().alias("committed_at"))
         sinks.write_batch(commits, f"{out}/commits", batch_id)
         df.unpersist()
