@@ -15,7 +15,7 @@ from noteflow.functions.hashing import key_partition, sample_bucket
 from noteflow.functions.timeutil import floor_to
 from noteflow.operators.codec import MAX_RECORD_BYTES, record_size
 from noteflow.operators.joins import broadcast_if_small
-from noteflow.operators.ordering import chunk_of, rank_from, with_previous
+from noteflow.operators.ordering import CHUNK, chunk_of, rank_from, with_previous
 
 LOG_PARTITION = ["topic", "partition"]
 
@@ -49,9 +49,10 @@ def log_bounds(records: DataFrame, partitions: DataFrame) -> DataFrame:
                     F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records")))
 
 
-def offset_gaps(records: DataFrame) -> DataFrame:
+def offset_gaps(records: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """Per partition with records: bounds, number of gap runs and missing offsets."""
-    offs = records.select(*LOG_PARTITION, "offset").withColumn("_chunk", chunk_of(F.col("offset")))
+    offs = records.select(*LOG_PARTITION, "offset").withColumn("_chunk",
+                                                               chunk_of(F.col("offset"), chunk))
     prev = with_previous(offs, LOG_PARTITION, ["_chunk"], ["offset"], "offset", "_prev")
     return (prev.groupBy(*LOG_PARTITION).agg(
         F.count(F.lit(1)).alias("n_records"),
@@ -67,7 +68,7 @@ def retain_by_time(records: DataFrame, as_of, retention: str = "7 days") -> Data
     return records.filter(F.col("timestamp") >= as_of - F.expr(f"INTERVAL {retention}"))
 
 
-def retain_by_size(records: DataFrame, max_bytes: int) -> DataFrame:
+def retain_by_size(records: DataFrame, max_bytes: int, chunk: int = CHUNK) -> DataFrame:
     """Each partition's newest records whose running size (own record plus all later
     ones) stays within ``max_bytes``; adds ``retained_bytes``.
 
@@ -75,7 +76,7 @@ def retain_by_size(records: DataFrame, max_bytes: int) -> DataFrame:
     ordering, so only the newest part of each partition is sorted.
     """
     sized = (records.select(*LOG_PARTITION, "offset", record_size().alias("_size"))
-             .withColumn("_chunk", chunk_of(F.col("offset"))))
+             .withColumn("_chunk", chunk_of(F.col("offset"), chunk)))
     totals = sized.groupBy(*LOG_PARTITION, "_chunk").agg(F.sum("_size").alias("_chunk_bytes"))
     later = (Window.partitionBy(*LOG_PARTITION).orderBy(F.col("_chunk").desc())
              .rowsBetween(Window.unboundedPreceding, -1))

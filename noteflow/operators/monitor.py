@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from noteflow.functions.timeutil import MICROS_PER_HOUR, floor_to
 from noteflow.operators.joins import broadcast_if_small
-from noteflow.operators.ordering import chunk_of, with_previous
+from noteflow.operators.ordering import CHUNK, chunk_of, with_previous
 
 LOG_PARTITION = ["topic", "partition"]
 GROUP_PARTITION = ["group_id", "topic", "partition"]
@@ -95,7 +95,7 @@ def delivery_audit(records: DataFrame, deliveries: DataFrame, committed: DataFra
     return audited.select(*LOG_PARTITION, "offset", "n_deliveries", label.alias("label"))
 
 
-def check_order(records: DataFrame) -> DataFrame:
+def check_order(records: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """Per topic and key: records whose timestamp is earlier than the previous record
     of the key in log order (partition, then offset). Null keys are left out.
 
@@ -104,7 +104,7 @@ def check_order(records: DataFrame) -> DataFrame:
     """
     keyed = (records.filter(F.col("key").isNotNull())
              .select("topic", "key", "partition", "offset", "timestamp")
-             .withColumn("_chunk", chunk_of(F.col("offset"))))
+             .withColumn("_chunk", chunk_of(F.col("offset"), chunk)))
     prev = with_previous(keyed, ["topic", "key"], ["partition", "_chunk"],
                          ["partition", "offset"], "timestamp", "_prev_ts")
     return prev.groupBy("topic", "key").agg(
@@ -113,10 +113,10 @@ def check_order(records: DataFrame) -> DataFrame:
         F.count_distinct("partition").alias("n_partitions"))
 
 
-def commit_regressions(commits: DataFrame) -> DataFrame:
+def commit_regressions(commits: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """Commits whose offset is lower than the group's previous commit on the partition;
     ``reread`` is how many offsets will be read again."""
-    c = distinct_commits(commits).withColumn("_chunk", chunk_of(F.col("commit_seq")))
+    c = distinct_commits(commits).withColumn("_chunk", chunk_of(F.col("commit_seq"), chunk))
     prev = with_previous(c, GROUP_PARTITION, ["_chunk"], ["commit_seq"], "offset",
                          "previous_offset")
     return (prev.filter(F.col("offset") < F.col("previous_offset"))

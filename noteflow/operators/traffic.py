@@ -181,6 +181,51 @@ def redelivery_rate(deliveries: DataFrame) -> DataFrame:
             .withColumn("rate", F.col("n_redelivered") / F.col("n_records")))
 
 
+def _join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null keys matching each other (a null group is a group)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def nearest_rank_percentiles(df: DataFrame, group: str, value: str, ps: dict[str, float],
+                             accuracy: int = 10_000) -> DataFrame:
+    """Exact nearest-rank percentiles (value at rank ``ceil(p * n)``) per ``group``.
+
+    A sketch first brackets each wanted rank: ``percentile_approx`` misses a rank by at
+    most ``n / accuracy``, so the values it gives a few such steps below and above
+    ``p`` enclose the exact answer. Rows inside a bracket (a few per ten thousand) are
+    then ranked exactly, after counting the rows below it, so no group is ever sorted
+    whole. Returns ``group, n, max_value`` and one column per name in ``ps``.
+    """
+    margin = 3.0 / accuracy
+    names = list(ps)
+    probes = []
+    for name in names:
+        probes += [max(ps[name] - margin, 0.0), min(ps[name] + margin, 1.0)]
+    sketch = df.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"), F.max(value).alias("max_value"),
+        F.percentile_approx(value, probes, accuracy).alias("_probe"))
+    wanted = F.array(*[F.struct(F.lit(nm).alias("name"), F.lit(i).alias("i"),
+                                F.lit(float(ps[nm])).alias("p")) for i, nm in enumerate(names)])
+    bounds = (sketch.select(group, "n", "_probe", F.explode(wanted).alias("_w"))
+              .select(group, F.col("_w.name").alias("_name"),
+                      F.element_at("_probe", F.col("_w.i") * 2 + 1).alias("_lo"),
+                      F.element_at("_probe", F.col("_w.i") * 2 + 2).alias("_hi"),
+                      F.ceil(F.col("n") * F.col("_w.p")).cast("bigint").alias("_k")))
+    marked = _join_on(df.select(group, value), bounds, [group])
+    below = marked.groupBy(group, "_name").agg(
+        F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
+    inside = marked.filter((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
+    w = Window.partitionBy(group, "_name").orderBy(value)
+    picked = (_join_on(inside.withColumn("_r", F.row_number().over(w)), below, [group, "_name"])
+              .filter(F.col("_r") == F.col("_k") - F.col("_below")))
+    wide = picked.groupBy(group).agg(
+        *[F.max(F.when(F.col("_name") == nm, F.col(value))).alias(nm) for nm in names])
+    return _join_on(sketch.select(group, "n", "max_value"), wide, [group], "left")
+
+
 def delivery_latency(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Seconds from a record entering the log to its first written delivery, per
     destination: count, nearest-rank p50 and p95, and maximum."""
@@ -190,11 +235,11 @@ def delivery_latency(records: DataFrame, deliveries: DataFrame) -> DataFrame:
              .select(*RECORD, "f.delivered_at", "f.destination"))
     lat = (first.join(records.select(*RECORD, "timestamp"), RECORD, "inner")
            .withColumn("_s", seconds_between(F.col("delivered_at"), F.col("timestamp"))))
-    return lat.groupBy("destination").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _s)").alias("p50_seconds"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY _s)").alias("p95_seconds"),
-        F.max("_s").alias("max_seconds"))
+    pct = nearest_rank_percentiles(lat.select("destination", F.col("_s").alias("latency")),
+                                   "destination", "latency",
+                                   {"p50_seconds": 0.5, "p95_seconds": 0.95})
+    return pct.select("destination", "n", "p50_seconds", "p95_seconds",
+                      F.col("max_value").alias("max_seconds"))
 
 
 def task_to_notebook_latency(first_fetch: DataFrame, deliveries: DataFrame) -> DataFrame:

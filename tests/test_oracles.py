@@ -57,3 +57,21 @@ def con(folder):
 def test_matches_sql(spark, folder, con, name, job, sql):
     ok, why = same_rows(spark_rows(job(spark, folder)), duck_rows(con, sql))
     assert ok, f"{name}: {why}"
+
+
+SMALL_CHUNKS = [
+    ("offset_gaps", lambda s, r: LH.L.offset_gaps(LH.table(s, r, "records"), chunk=3),
+     LH.OFFSET_GAPS_SQL),
+    ("retain_by_size", lambda s, r: LH.L.retain_by_size(LH.table(s, r, "records"), 1_000_000,
+                                                        chunk=4), LH.RETAIN_BY_SIZE_SQL),
+    ("check_order", lambda s, r: LH.M.check_order(LH.table(s, r, "records"), chunk=3),
+     LH.CHECK_ORDER_SQL),
+    ("commit_regressions", lambda s, r: LH.M.commit_regressions(
+        LH.table(s, r, "offset_commits"), chunk=5), LH.COMMIT_REGRESSIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", SMALL_CHUNKS, ids=[p[0] for p in SMALL_CHUNKS])
+def test_matches_sql_with_small_chunks(spark, folder, con, name, job, sql):
+    ok, why = same_rows(spark_rows(job(spark, folder)), duck_rows(con, sql))
+    assert ok, f"{name}: {why}"
