@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noteflow.functions import codec as c
-from noteflow.operators.tasks import note_columns
 
 POSITION = ("topic", "partition", "offset")
 DECODED_FIELDS = ("key_text", "title", "content", "category", "category_state", "tags",
@@ -190,13 +189,3 @@ def split_oversized(notes: DataFrame, max_bytes: int = MAX_RECORD_BYTES,
     return (notes.select(*keep, size.alias("size"))
             .withColumn("accepted", F.col("size") <= F.lit(max_bytes))
             .withColumn("reason", F.when(~F.col("accepted"), F.lit("too_large"))))
-
-
-def notes_of_tasks(tasks: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
-    """Convenience: the notes built from task rows (not de-duplicated)."""
-    from noteflow.operators.tasks import to_notes
-    return to_notes(tasks, keep)
-
-
-__all__ = ["decode_records", "decodable", "quarantine_records", "apply_defaults",
-           "encode_notes", "split_oversized", "record_size", "note_columns"]

@@ -95,13 +95,27 @@ def delivery_audit(records: DataFrame, deliveries: DataFrame, committed: DataFra
     return audited.select(*LOG_PARTITION, "offset", "n_deliveries", label.alias("label"))
 
 
-def check_order(records: DataFrame, chunk: int = CHUNK) -> DataFrame:
-    """Per topic and key: records whose timestamp is earlier than the previous record
-    of the key in log order (partition, then offset). Null keys are left out.
+def check_order(records: DataFrame, chunk: int = CHUNK, by: str = "key",
+                seq_col: str = "timestamp") -> DataFrame:
+    """Per topic and key: records whose ``seq_col`` (the producer timestamp) is earlier
+    than that of the previous record of the key in log order (partition, then offset).
+    Null keys are left out. With ``by="partition"`` the scope is each partition, which
+    holds a total order, and the result has one row per partition.
 
     Windows run per key, partition and offset chunk, so a hot key is spread over many
     tasks; the borders between chunks are bridged by a per-chunk summary.
     """
+    if by == "partition":
+        part = (records.select("topic", "partition", "offset", F.col(seq_col).alias("_seq"))
+                .withColumn("_chunk", chunk_of(F.col("offset"), chunk)))
+        prev = with_previous(part, LOG_PARTITION, ["_chunk"], ["offset"], "_seq", "_prev")
+        return prev.groupBy(*LOG_PARTITION).agg(
+            F.count(F.lit(1)).alias("n_records"),
+            F.count_if(F.col("_seq") < F.col("_prev")).alias("n_violations"))
+    if by != "key":
+        raise ValueError("by must be 'key' or 'partition'")
+    if seq_col != "timestamp":
+        records = records.withColumn("timestamp", F.col(seq_col))
     keyed = (records.filter(F.col("key").isNotNull())
              .select("topic", "key", "partition", "offset", "timestamp")
              .withColumn("_chunk", chunk_of(F.col("offset"), chunk)))

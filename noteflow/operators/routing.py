@@ -3,7 +3,7 @@ notebook appends idempotent."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noteflow.functions import render
@@ -75,12 +75,6 @@ def skip_written(incoming: DataFrame, written: DataFrame) -> DataFrame:
             .select("destination", "id", "f.topic", "f.partition", "f.offset"))
 
 
-def first_per_id(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """One row per ``keys``: the first by ``order`` (a window within each key)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
 def route_coverage(routed: DataFrame) -> DataFrame:
     """Per category: note count, and whether it has its own route, is switched off, or
     falls back to the default."""
@@ -91,3 +85,17 @@ def route_coverage(routed: DataFrame) -> DataFrame:
                  F.first(status).alias("status"),
                  F.first("destination").alias("destination"))
             .select("category", "status", "destination", "n_notes"))
+
+
+def assemble_notebooks(entries: DataFrame) -> DataFrame:
+    """Each destination's text: its entries concatenated in (partition, offset) order.
+
+    ``entries`` has ``destination, partition, offset, entry``. The text of a notebook is
+    one value; for notebooks too large for one value, write files with
+    ``noteflow.sources.sinks.write_notebooks`` instead.
+    """
+    return (entries.groupBy("destination").agg(
+        F.count(F.lit(1)).alias("n_entries"),
+        F.expr("listagg(entry, '') WITHIN GROUP (ORDER BY partition, offset)").alias("text"))
+        .select("destination", "n_entries", F.octet_length("text").cast("bigint").alias("n_bytes"),
+                "text"))

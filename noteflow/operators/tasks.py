@@ -163,3 +163,16 @@ def pending_backlog(tasks: DataFrame, lists: DataFrame) -> DataFrame:
     names = broadcast_if_small(lists.select("list_id", "title"))
     return counts.join(names, "list_id", "left").select(
         "list_id", "title", "n_pending", "n_empty", "oldest_updated")
+
+
+def complete_tasks(state: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Set ``status = 'completed'`` on tasks whose producer outcome is ``published`` or
+    ``skipped``; ``completed_by_run`` marks them. Rejected and other tasks keep their
+    status (null stays null). ``outcomes`` has ``task_id, outcome``; applying the same
+    outcomes twice gives the same table."""
+    done = (outcomes.filter(F.col("outcome").isin("published", "skipped"))
+            .select(F.col("task_id").alias("id"), F.lit(True).alias("_done")).distinct())
+    by_run = F.coalesce(F.col("_done"), F.lit(False))
+    return (state.join(done, "id", "left")
+            .withColumn("status", F.when(by_run, F.lit("completed")).otherwise(F.col("status")))
+            .withColumn("completed_by_run", by_run).drop("_done"))

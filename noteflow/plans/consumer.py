@@ -173,11 +173,7 @@ def assemble_notebooks(spark: SparkSession, root: str) -> DataFrame:
     notebooks themselves are the files ``write_notebooks`` produces.
     """
     done = route_notebooks(spark, root)
-    return (done.filter(F.col("outcome") == "written").groupBy("destination").agg(
-        F.count(F.lit(1)).alias("n_entries"),
-        F.expr("listagg(entry, '') WITHIN GROUP (ORDER BY partition, offset)").alias("text"))
-        .select("destination", "n_entries", F.octet_length("text").cast("bigint").alias("n_bytes"),
-                "text"))
+    return routing.assemble_notebooks(done.filter(F.col("outcome") == "written"))
 
 
 def notebook_positions(entries: DataFrame, start: DataFrame | None = None) -> DataFrame:

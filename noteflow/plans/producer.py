@@ -22,6 +22,7 @@ from noteflow.plans.common import PUBLISH_PARTITIONS, PUBLISH_TOPIC, TASK_LIST,
 from noteflow.session import run_dir
 from noteflow.sources import sinks
 from noteflow.sources.routes import load_routes as validate_routes
+from noteflow.sources.tasks import read_tasks
 
 MAX_NOTE_BYTES = 1_000_000
 COMPLETIONS = "id string, list_id string, outcome string, batch long"
@@ -109,13 +110,8 @@ def publish_task_notes(spark: SparkSession, root: str, list_name: str = TASK_LIS
 
 def merge_completions(state: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Task state with published and skipped tasks completed (``completed_by_run``)."""
-    done = outcomes.filter(F.col("outcome").isin("published", "skipped")) \
-        .select(F.col("task_id").alias("id"), F.lit(True).alias("_done")).distinct()
-    merged = state.join(done, "id", "left")
-    by_run = F.coalesce(F.col("_done"), F.lit(False))
-    return merged.select("id", "list_id",
-                         F.when(by_run, F.lit("completed")).otherwise(F.col("status")).alias("status"),
-                         by_run.alias("completed_by_run"), "fetched_at")
+    return ops.complete_tasks(state, outcomes).select(
+        "id", "list_id", "status", "completed_by_run", "fetched_at")
 
 
 def merge_task_completions(spark: SparkSession, root: str, list_name: str = TASK_LIST) -> DataFrame:
@@ -135,9 +131,6 @@ def merge_task_completions(spark: SparkSession, root: str, list_name: str = TASK
     return spark.read.parquet(sinks.batch_path(f"{out}/task_state", 0))
 
 
-TASK_PROBLEMS = ("missing_id", "unknown_list", "bad_status", "bad_time")
-
-
 def validate_tasks(rows: DataFrame, lists: DataFrame) -> DataFrame:
     """Distinct task rows with ``problem``: the first broken rule, or null."""
     known = broadcast_if_small(lists.select("list_id").distinct()
@@ -156,11 +149,12 @@ def ingest_exports(spark: SparkSession, path: str, lists: DataFrame, out: str,
                    fmt: str = "parquet") -> DataFrame:
     """Read task export files with the fixed schema and load them under ``out``.
 
+    ``fmt`` is ``parquet``, ``json`` or ``pages`` (see ``noteflow.sources.tasks``).
     Valid rows go to ``out/tasks``, rows with a problem to ``out/quarantine``; rows
     already loaded are not added again, so re-running on the same files adds nothing.
     Returns every distinct input row with its problem.
     """
-    raw = spark.read.schema(schemas.TASKS).format(fmt).load(path)
+    raw = read_tasks(spark, path, fmt)
     checked = validate_tasks(raw, lists)
     cols = [f.name for f in schemas.TASKS.fields]
     for name, rows in (("tasks", checked.filter(F.col("problem").isNull()).select(*cols)),

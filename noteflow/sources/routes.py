@@ -27,6 +27,22 @@ def routes_frame(spark: SparkSession, mapping: Mapping[str, str]) -> DataFrame:
     return spark.createDataFrame(list(mapping.items()), schemas.ROUTES)
 
 
+def routes_from_yaml(spark: SparkSession, text: str, section: str = "routing") -> DataFrame:
+    """A routes table from the ``routing`` mapping of a YAML configuration text.
+
+    Keys and values are taken as text exactly as written; a value left empty in the
+    YAML (null) is kept as null, so validation rejects it.
+    """
+    import yaml
+
+    config = yaml.safe_load(text) or {}
+    mapping = config.get(section) or {}
+    if not isinstance(mapping, Mapping):
+        raise RoutingError(f"'{section}' is not a mapping")
+    pairs = [(str(k), None if v is None else str(v)) for k, v in mapping.items()]
+    return spark.createDataFrame(pairs, schemas.ROUTES)
+
+
 def load_routes(routes: DataFrame) -> DataFrame:
     """Validate a routes table and return ``category, destination, enabled, is_default``.
 
