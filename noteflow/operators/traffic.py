@@ -268,3 +268,15 @@ def tasks_completed_unpublished(current: DataFrame, decoded: DataFrame) -> DataF
             .join(published, "id", "left_anti")
             .select("id", "list_id", "fetched_at", "n_fetches"))
 
+
+
+def consumer_throughput(deliveries: DataFrame) -> DataFrame:
+    """Per group, topic and UTC hour of handling: attempts, distinct records handled,
+    and attempts by outcome. Read next to the lag history, it shows whether a group
+    fell behind because it slowed down or because the log sped up."""
+    return (deliveries.groupBy("group_id", "topic", utc_hour(F.col("delivered_at")).alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("n_attempts"),
+                 F.count_distinct("partition", "offset").alias("n_records"),
+                 F.count_if(F.col("outcome") == "written").alias("n_written"),
+                 F.count_if(F.col("outcome") == "quarantined").alias("n_quarantined"),
+                 F.count_if(F.col("outcome") == "unrouted").alias("n_unrouted")))

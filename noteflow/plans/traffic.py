@@ -129,3 +129,18 @@ def tasks_completed_unpublished(spark: SparkSession, root: str) -> DataFrame:
     """Completed tasks whose note never reached the log."""
     current = task_ops.latest_task_state(table(spark, root, "tasks"))
     return T.tasks_completed_unpublished(current, _decoded(spark, root))
+
+
+def consumer_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Records handled per consumer group, topic and hour, by outcome."""
+    return T.consumer_throughput(table(spark, root, "deliveries"))
+
+
+CONSUMER_THROUGHPUT_SQL = """
+SELECT group_id, topic, time_bucket(INTERVAL 1 HOUR, delivered_at) AS hour_start,
+       count(*)::BIGINT AS n_attempts, count(DISTINCT (partition, "offset"))::BIGINT AS n_records,
+       count(*) FILTER (WHERE outcome = 'written')::BIGINT AS n_written,
+       count(*) FILTER (WHERE outcome = 'quarantined')::BIGINT AS n_quarantined,
+       count(*) FILTER (WHERE outcome = 'unrouted')::BIGINT AS n_unrouted
+FROM deliveries GROUP BY ALL
+"""

@@ -38,6 +38,7 @@ PAIRS = [
     ("duplicate_payloads", TR.duplicate_payloads, TR.DUPLICATE_PAYLOADS_SQL),
     ("top_keys", TR.top_keys, TR.TOP_KEYS_SQL),
     ("redelivery_rate", TR.redelivery_rate, TR.REDELIVERY_RATE_SQL),
+    ("consumer_throughput", TR.consumer_throughput, TR.CONSUMER_THROUGHPUT_SQL),
 ]
 
 
