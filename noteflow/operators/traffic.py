@@ -246,11 +246,12 @@ def task_to_notebook_latency(first_fetch: DataFrame, deliveries: DataFrame) -> D
     """Seconds from a task's first fetch to its note's first written delivery.
 
     ``first_fetch`` has ``id, first_fetched``. The destination is that of the earliest
-    written row (ties: smallest destination)."""
+    written row (ties: smallest destination, a missing one last)."""
     written = deliveries.filter((F.col("outcome") == "written") & F.col("note_id").isNotNull())
     first = (written.groupBy("note_id")
              .agg(F.min_by(F.struct("delivered_at", "destination"),
-                           F.struct("delivered_at", "destination")).alias("f"))
+                           F.struct("delivered_at", F.col("destination").isNull(),
+                                    "destination")).alias("f"))
              .select("note_id", F.col("f.destination").alias("destination"),
                      F.col("f.delivered_at").alias("first_written")))
     return (first.join(first_fetch, first["note_id"] == first_fetch["id"], "inner")

@@ -99,6 +99,17 @@ def notebook_activity(spark: SparkSession, root: str) -> DataFrame:
     return T.notebook_activity(table(spark, root, "deliveries"))
 
 
+NOTEBOOK_ACTIVITY_SQL = """
+WITH w AS (SELECT group_id, topic, partition, "offset", count(*) AS n,
+                  arg_min_null(destination, delivered_at) AS destination,
+                  arg_min_null(note_id, delivered_at) AS note_id, min(delivered_at) AS first
+           FROM deliveries WHERE outcome = 'written' GROUP BY ALL)
+SELECT destination, (first AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS n_entries,
+       count(DISTINCT note_id)::BIGINT AS n_notes, sum(n - 1)::BIGINT AS n_repeat_attempts
+FROM w GROUP BY ALL
+"""
+
+
 def redelivery_rate(spark: SparkSession, root: str) -> DataFrame:
     """Redelivered records per group, topic and day."""
     return T.redelivery_rate(table(spark, root, "deliveries"))
@@ -119,12 +130,40 @@ def delivery_latency(spark: SparkSession, root: str) -> DataFrame:
     return T.delivery_latency(table(spark, root, "records"), table(spark, root, "deliveries"))
 
 
+DELIVERY_LATENCY_SQL = """
+WITH f AS (SELECT topic, partition, "offset", min(delivered_at) AS first,
+                  arg_min_null(destination, delivered_at) AS destination
+           FROM deliveries WHERE outcome = 'written' GROUP BY ALL),
+l AS (SELECT f.destination,
+             (epoch_us(f.first) - epoch_us(r.timestamp)) / 1000000.0 AS s
+      FROM f JOIN records r USING (topic, partition, "offset")),
+r AS (SELECT destination, s, row_number() OVER (PARTITION BY destination ORDER BY s) AS k,
+             count(*) OVER (PARTITION BY destination) AS n FROM l)
+SELECT destination, any_value(n)::BIGINT AS n,
+       min(s) FILTER (WHERE k = ceil(0.5 * n)) AS p50_seconds,
+       min(s) FILTER (WHERE k = ceil(0.95 * n)) AS p95_seconds, max(s) AS max_seconds
+FROM r GROUP BY destination
+"""
+
+
 def task_to_notebook_latency(spark: SparkSession, root: str) -> DataFrame:
     """Seconds from a task's first fetch to its note's first notebook write."""
     return T.task_to_notebook_latency(first_fetches(table(spark, root, "tasks")),
                                       table(spark, root, "deliveries"))
 
 
+TASK_TO_NOTEBOOK_LATENCY_SQL = """
+WITH w AS (SELECT note_id, min(delivered_at) AS first_written,
+                  arg_min_null(destination, (delivered_at, destination IS NULL, destination))
+                    AS destination
+           FROM deliveries WHERE outcome = 'written' AND note_id IS NOT NULL GROUP BY note_id),
+t AS (SELECT id, min(fetched_at) AS first_fetched FROM tasks GROUP BY id)
+SELECT w.note_id, w.destination, t.first_fetched, w.first_written,
+       (epoch_us(w.first_written) - epoch_us(t.first_fetched)) / 1000000.0 AS latency_seconds
+FROM w JOIN t ON t.id = w.note_id
+"""
+
+
 def tasks_completed_unpublished(spark: SparkSession, root: str) -> DataFrame:
     """Completed tasks whose note never reached the log."""
     current = task_ops.latest_task_state(table(spark, root, "tasks"))

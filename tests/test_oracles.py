@@ -39,6 +39,9 @@ PAIRS = [
     ("top_keys", TR.top_keys, TR.TOP_KEYS_SQL),
     ("redelivery_rate", TR.redelivery_rate, TR.REDELIVERY_RATE_SQL),
     ("consumer_throughput", TR.consumer_throughput, TR.CONSUMER_THROUGHPUT_SQL),
+    ("notebook_activity", TR.notebook_activity, TR.NOTEBOOK_ACTIVITY_SQL),
+    ("delivery_latency", TR.delivery_latency, TR.DELIVERY_LATENCY_SQL),
+    ("task_to_notebook_latency", TR.task_to_notebook_latency, TR.TASK_TO_NOTEBOOK_LATENCY_SQL),
 ]
 
 
