@@ -68,6 +68,23 @@ def publish(records: DataFrame, log_root: str, batch_id: int) -> str:
                        partition_by=["topic", "partition"])
 
 
+def publish_kafka(records: DataFrame, servers: str, topic: str, acks: str = "all",
+                  options: dict[str, str] | None = None) -> None:
+    """Send keyed records to a Kafka topic with Spark's Kafka sink.
+
+    ``records`` has ``key, value`` (bytes) and optionally ``partition``; ``acks`` is the
+    producer acknowledgement level. Needs the Kafka connector on the classpath; the
+    broker assigns offsets, so receipts come from reading the topic back.
+    """
+    cols = [c for c in ("key", "value", "partition") if c in records.columns]
+    writer = (records.select(*cols).write.format("kafka")
+              .option("kafka.bootstrap.servers", servers).option("topic", topic)
+              .option("kafka.acks", acks))
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
+
+
 def read_log_batches(spark: SparkSession, log_root: str, before: int | None = None) -> DataFrame:
     """The records of a Parquet log written by ``publish``."""
     return read_batches(spark, log_root, schemas.RECORDS, before)
