@@ -16,21 +16,6 @@ DECODED_FIELDS = ("key_text", "title", "content", "category", "category_state",
 MAX_RECORD_BYTES = 1_000_000
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a batch input that arrives in fewer splits than there are cores.
-
-    Decoding is per-record work; a log stored as one large row group would otherwise
-    be decoded by a single task. Inputs already split into at least as many
-    partitions as the cluster has cores (any large log) are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode every record into note fields, or give the reason it cannot be decoded.
 
@@ -40,7 +25,6 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``noteflow.functions.codec`` for the reasons. The job never fails on a bad record.
     """
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    records = spread_small_scan(records)
     kept = [f"record_{k}" if k in DECODED_FIELDS else k for k in keep]
     s1 = records.select(
         *POSITION, *[F.col(k).alias(n) for k, n in zip(keep, kept)],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from noteflow.functions.timeutil import utc_literal
-from noteflow.sources.tables import read_table
+from noteflow.sources.tables import read_table, spread_small_scan
 
 # Parameters of the standard runs.
 TASK_LIST = "Capture Inbox"
@@ -31,3 +31,8 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def instant(text: str):
     """A UTC wall-clock literal as a timestamp column."""
     return utc_literal(text)
+
+
+def records_to_decode(spark: SparkSession, root: str) -> DataFrame:
+    """The log records, spread over the cores when the table is stored in few splits."""
+    return spread_small_scan(read_table(spark, root, "records"))

@@ -14,7 +14,7 @@ from noteflow.operators import codec, routing
 from noteflow.operators import monitor as M
 from noteflow.operators.log import log_bounds as bounds_of
 from noteflow.operators.ordering import chunk_of, rank_from
-from noteflow.plans.common import MAIN_TOPIC, RUN_NOW, WRITER_GROUP, table
+from noteflow.plans.common import MAIN_TOPIC, RUN_NOW, WRITER_GROUP, records_to_decode, table
 from noteflow.session import run_dir
 from noteflow.sources import sinks
 from noteflow.sources.routes import load_routes as validate_routes
@@ -24,16 +24,16 @@ POSITION = ["topic", "partition", "offset"]
 
 def decode_records(spark: SparkSession, root: str) -> DataFrame:
     """Every record decoded into note fields, or the reason it cannot be."""
-    return codec.decode_records(table(spark, root, "records"))
+    return codec.decode_records(records_to_decode(spark, root))
 
 
 def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
     """Undecodable records with position, reason and raw bytes (the dead letters)."""
-    return codec.quarantine_records(table(spark, root, "records"))
+    return codec.quarantine_records(records_to_decode(spark, root))
 
 
 def _defaulted(spark, root, topic=None, keep=()):
-    recs = table(spark, root, "records")
+    recs = records_to_decode(spark, root)
     if topic is not None:
         recs = recs.filter(F.col("topic") == topic)
     return codec.apply_defaults(codec.decode_records(recs, keep=keep))
@@ -159,7 +159,7 @@ def run_consumer(spark: SparkSession, records: DataFrame, routes: DataFrame, gro
 def route_notebooks(spark: SparkSession, root: str, group: str = WRITER_GROUP,
                     topic: str = MAIN_TOPIC, now: str = RUN_NOW) -> DataFrame:
     """One-shot consumer run of the writer group on the main topic."""
-    return run_consumer(spark, table(spark, root, "records"), table(spark, root, "routes"),
+    return run_consumer(spark, records_to_decode(spark, root), table(spark, root, "routes"),
                         table(spark, root, "consumer_groups"),
                         table(spark, root, "offset_commits"),
                         table(spark, root, "topic_partitions"),

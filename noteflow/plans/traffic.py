@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from noteflow.operators import codec
 from noteflow.operators import tasks as task_ops
 from noteflow.operators import traffic as T
-from noteflow.plans.common import MAIN_TOPIC, table
+from noteflow.plans.common import MAIN_TOPIC, records_to_decode, table
 from noteflow.plans.tasks import first_fetches
 
 
 def _decoded(spark, root, keep=("timestamp",)):
-    return codec.decode_records(table(spark, root, "records"), keep=keep)
+    return codec.decode_records(records_to_decode(spark, root), keep=keep)
 
 
 def hourly_topic_throughput(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +36,7 @@ def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def category_daily_volume(spark: SparkSession, root: str, topic: str = MAIN_TOPIC) -> DataFrame:
     """Notes and distinct tasks per category and UTC day on the main topic."""
-    recs = table(spark, root, "records").filter(F.col("topic") == topic)
+    recs = records_to_decode(spark, root).filter(F.col("topic") == topic)
     defaulted = codec.apply_defaults(codec.decode_records(recs, keep=("timestamp",)))
     return T.category_daily_volume(defaulted)
 

@@ -23,3 +23,17 @@ def stream_table(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a table scan that arrives in fewer splits than there are cores.
+
+    Meant for a plain scan about to get per-record work (decoding): a table stored as
+    one large row group would otherwise be processed by a single task. A large table
+    is already split into at least as many partitions as the cluster has cores and is
+    returned unchanged. Counting a scan's splits plans it without running anything.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
