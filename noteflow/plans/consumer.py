@@ -75,28 +75,46 @@ def route_coverage(spark: SparkSession, root: str) -> DataFrame:
     return routing.route_coverage(_routed(spark, root))
 
 
-def consumer_outcomes(records: DataFrame, routes: DataFrame, now: str) -> DataFrame:
+OUTCOME_COLUMNS = ["topic", "partition", "offset", "outcome", "reason", "destination", "entry"]
+
+
+def consumer_outcomes(records: DataFrame, routes: DataFrame, now: str,
+                      keep_raw: bool = False) -> DataFrame:
     """``topic, partition, offset, outcome, reason, destination, entry`` per record.
 
     ``quarantined`` with its reason, else ``unrouted`` without a usable destination,
-    else ``written`` with the destination and the rendered entry.
+    else ``written`` with the destination and the rendered entry. With ``keep_raw``
+    quarantined rows also carry their ``key``, ``value`` and ``timestamp`` (null on
+    other rows), so the dead letters come from the same pass.
     """
-    decoded = codec.decode_records(records)
+    raw = ("key", "value", "timestamp") if keep_raw else ()
+    decoded = codec.decode_records(records, keep=raw)
+    raw_cols = [F.col("key"), F.col("value"), F.col("record_timestamp").alias("timestamp")] \
+        if keep_raw else []
     bad = decoded.filter(F.col("reason").isNotNull()).select(
         *POSITION, F.lit("quarantined").alias("outcome"), "reason",
-        F.lit(None).cast("string").alias("destination"), F.lit(None).cast("string").alias("entry"))
+        F.lit(None).cast("string").alias("destination"), F.lit(None).cast("string").alias("entry"),
+        *raw_cols)
     routed = routing.split_unrouted(routing.route_notes(codec.apply_defaults(decoded), routes))
     rendered = routing.render_entries(routed, now)
     written = F.col("outcome") == "routed"
+    no_raw = [F.lit(None).cast("binary").alias("key"), F.lit(None).cast("binary").alias("value"),
+              F.lit(None).cast("timestamp").alias("timestamp")] if keep_raw else []
     good = rendered.select(
         *POSITION,
         F.when(written, F.lit("written")).otherwise(F.lit("unrouted")).alias("outcome"),
         F.lit(None).cast("string").alias("reason"),
         F.when(written, F.col("destination")).alias("destination"),
-        F.when(written, F.col("entry")).alias("entry"))
+        F.when(written, F.col("entry")).alias("entry"), *no_raw)
     return bad.unionByName(good)
 
 
+def dead_letters(outcomes: DataFrame) -> DataFrame:
+    """The quarantined rows of an outcome table made with ``keep_raw``."""
+    return outcomes.filter(F.col("outcome") == "quarantined").select(
+        *POSITION, "reason", "key", "value", "timestamp")
+
+
 def unread(records: DataFrame, groups: DataFrame, commits: DataFrame, partitions: DataFrame,
            group: str, topic: str) -> DataFrame:
     """The records of ``topic`` at or after ``group``'s position, per partition."""
@@ -139,21 +157,19 @@ def run_consumer(spark: SparkSession, records: DataFrame, routes: DataFrame, gro
     valid_routes = validate_routes(routes)
     todo = unread(records, groups, with_own_commits(spark, commits, out, batch_id),
                   partitions, group, topic)
-    outcomes = consumer_outcomes(todo, valid_routes, now)
+    outcomes = consumer_outcomes(todo, valid_routes, now, keep_raw=True)
     outcome_path = sinks.write_batch(outcomes, f"{out}/outcomes", batch_id)
     done = spark.read.parquet(outcome_path)
     entries = done.filter(F.col("outcome") == "written").select(
         "destination", "partition", "offset", "entry")
     sinks.write_notebooks(entries, f"{out}/notebooks", batch_id)
-    dead = (done.filter(F.col("outcome") == "quarantined").select(*POSITION, "reason")
-            .join(todo.select(*POSITION, "key", "value", "timestamp"), POSITION))
-    sinks.write_batch(dead, f"{out}/dead_letters", batch_id)
+    sinks.write_batch(dead_letters(done), f"{out}/dead_letters", batch_id)
     new_commits = done.groupBy("topic", "partition").agg(F.max("offset").alias("offset")) \
         .select(F.lit(group).alias("group_id"), "topic", "partition", "offset",
                 F.lit(batch_id).cast("bigint").alias("commit_seq"),
                 F.current_timestamp().alias("committed_at"))
     sinks.write_batch(new_commits, f"{out}/commits", batch_id)
-    return done
+    return done.select(*OUTCOME_COLUMNS)
 
 
 def route_notebooks(spark: SparkSession, root: str, group: str = WRITER_GROUP,

@@ -143,7 +143,7 @@ def start_route_notebooks(records: DataFrame, routes: DataFrame, out: str, check
     loses nothing and a replay rewrites the same batch folders. ``now`` for notes
     without a timestamp is the batch's start time (UTC, to the minute).
     """
-    from noteflow.plans.consumer import consumer_outcomes
+    from noteflow.plans.consumer import consumer_outcomes, dead_letters
     valid = load_routes(routes)
     recs = records.filter(F.col("topic") == topic)
 
@@ -151,22 +151,18 @@ def start_route_notebooks(records: DataFrame, routes: DataFrame, out: str, check
         spark = df.sparkSession
         now = spark.range(1).select(
             F.date_format(utc_wall(F.current_timestamp()), "yyyy-MM-dd HH:mm")).first()[0]
-        df = df.persist()
-        outcomes = consumer_outcomes(df, valid, now)
+        outcomes = consumer_outcomes(df, valid, now, keep_raw=True)
         path = sinks.write_batch(outcomes, f"{out}/outcomes", batch_id)
         done = spark.read.parquet(path)
         entries = done.filter(F.col("outcome") == "written").select(
             "destination", "partition", "offset", "entry")
         sinks.write_notebooks(entries, f"{out}/notebooks", batch_id)
-        dead = (done.filter(F.col("outcome") == "quarantined").select(*POSITION, "reason")
-                .join(df.select(*POSITION, "key", "value", "timestamp"), POSITION))
-        sinks.write_batch(dead, f"{out}/dead_letters", batch_id)
+        sinks.write_batch(dead_letters(done), f"{out}/dead_letters", batch_id)
         commits = done.groupBy("topic", "partition").agg(F.max("offset").alias("offset")).select(
             F.lit(group).alias("group_id"), "topic", "partition", "offset",
             (F.lit(batch_id).cast("long") * F.lit(1 << 32) + F.col("partition")).alias("commit_seq"),
             F.current_timestamp().alias("committed_at"))
         sinks.write_batch(commits, f"{out}/commits", batch_id)
-        df.unpersist()
 
     return _start(recs, checkpoint, handle, once)
 
