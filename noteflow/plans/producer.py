@@ -160,7 +160,7 @@ def ingest_exports(spark: SparkSession, path: str, lists: DataFrame, out: str,
     for name, rows in (("tasks", checked.filter(F.col("problem").isNull()).select(*cols)),
                        ("quarantine", checked.filter(F.col("problem").isNotNull()))):
         target = f"{out}/{name}"
-        if sinks._exists(spark, target):
+        if sinks.path_exists(spark, target):
             have = spark.read.parquet(target).select("seq").distinct()
             rows = rows.join(have, "seq", "left_anti")
         rows.write.mode("append").parquet(target)

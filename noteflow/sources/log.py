@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from noteflow import schemas
 from noteflow.operators.joins import broadcast_if_small
 from noteflow.operators.log import partition_stats
-from noteflow.sources.sinks import _exists
+from noteflow.sources.sinks import path_exists
 
 BOUNDS = "topic string, partition int, high long"
 
@@ -31,7 +31,7 @@ def _parquet(spark, path, streaming):
 def saved_bounds(spark: SparkSession, path: str, topic: str, state: str) -> DataFrame:
     """The bounds saved at first start under ``state``, saving them if absent."""
     target = f"{state.rstrip('/')}/start_bounds"
-    if not _exists(spark, target):
+    if not path_exists(spark, target):
         current = spark.read.schema(schemas.RECORDS).parquet(path).filter(F.col("topic") == topic)
         partition_stats(current).select("topic", "partition", "high") \
             .write.mode("errorifexists").parquet(target)

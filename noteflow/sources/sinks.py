@@ -34,7 +34,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet",
     return path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -46,7 +47,7 @@ def read_batches(spark: SparkSession, root: str, schema, before: int | None = No
 
     Returns an empty frame with ``schema`` when nothing was written yet.
     """
-    if not _exists(spark, root):
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("long"))
     df = (spark.read.schema(schema).option("basePath", root).parquet(root)
           .withColumn("batch", F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1)

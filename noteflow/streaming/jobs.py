@@ -191,24 +191,23 @@ def start_task_state(tasks: DataFrame, out: str, checkpoint: str,
                      once: bool = True) -> StreamingQuery:
     """Merge each batch of fetch rows into the task state table.
 
-    A batch writes, per id, its newest row that beats the stored state (later
-    ``fetched_at``, or equal with larger ``seq``) into ``out/changes/batch=<id>``; the
-    state table is the newest row per id over all changes. Late and repeated rows
-    change nothing, and a replayed batch rewrites the same change set.
+    The newest row per id (later ``fetched_at``, or equal with larger ``seq``) is a
+    streaming aggregation, so the state lives in Spark's state store and survives
+    restarts through the checkpoint. In update mode each batch emits the current row
+    of every id it touched, written to ``out/changes/batch=<id>``; the state table is
+    the newest row per id over all changes. Late and repeated rows change nothing,
+    and a replayed batch rewrites the same change set.
     """
+    latest = F.max_by(F.struct(*[F.col(c) for c in STATE_COLUMNS if c != "id"]),
+                      F.struct("fetched_at", "seq"))
+    agg = tasks.groupBy("id").agg(latest.alias("r"))
+
     def handle(df, batch_id):
-        spark = df.sparkSession
-        candidates = newest(df.select(*STATE_COLUMNS))
-        stored = sinks.read_batches(spark, f"{out}/changes", schemas.TASKS, before=batch_id)
-        current = newest(stored.drop("batch")).select(
-            "id", F.col("fetched_at").alias("_f"), F.col("seq").alias("_s"))
-        wins = (candidates.join(current, "id", "left")
-                .filter(F.col("_f").isNull() | (F.col("fetched_at") > F.col("_f"))
-                        | ((F.col("fetched_at") == F.col("_f")) & (F.col("seq") > F.col("_s"))))
-                .select(*[f.name for f in schemas.TASKS.fields]))
-        sinks.write_batch(wins, f"{out}/changes", batch_id)
+        rows = df.select("id", *[F.col(f"r.{c}").alias(c) for c in STATE_COLUMNS if c != "id"])
+        sinks.write_batch(rows.select(*[f.name for f in schemas.TASKS.fields]),
+                          f"{out}/changes", batch_id)
 
-    return _start(tasks, checkpoint, handle, once)
+    return _start(agg, checkpoint, handle, once, mode="update")
 
 
 # -- the producer in watch mode ------------------------------------------------------
