@@ -135,13 +135,17 @@ def start_dedup(records: DataFrame, out: str, checkpoint: str, topic: str,
 # -- the consumer as a stream --------------------------------------------------------
 
 def start_route_notebooks(records: DataFrame, routes: DataFrame, out: str, checkpoint: str,
-                          group: str, topic: str, once: bool = True) -> StreamingQuery:
+                          group: str, topic: str, once: bool = True,
+                          after_batch=None) -> StreamingQuery:
     """Decode, route and write notebook entries per micro-batch.
 
     Each batch writes its outcomes, notebook files and dead letters, then its commit
     rows; Spark saves the batch as done only after the handler returns, so a stop
     loses nothing and a replay rewrites the same batch folders. ``now`` for notes
     without a timestamp is the batch's start time (UTC, to the minute).
+    ``after_batch(batch_id)``, when given, is called once a batch's writes are done
+    (for metrics or alerts); if it raises, the batch is not marked done and is
+    replayed on restart.
     """
     from noteflow.plans.consumer import consumer_outcomes, dead_letters
     valid = load_routes(routes)
@@ -163,6 +167,8 @@ def start_route_notebooks(records: DataFrame, routes: DataFrame, out: str, check
             (F.lit(batch_id).cast("long") * F.lit(1 << 32) + F.col("partition")).alias("commit_seq"),
             F.current_timestamp().alias("committed_at"))
         sinks.write_batch(commits, f"{out}/commits", batch_id)
+        if after_batch is not None:
+            after_batch(batch_id)
 
     return _start(recs, checkpoint, handle, once)
 
