@@ -125,6 +125,20 @@ def quarantine_records(records: DataFrame) -> DataFrame:
         *POSITION, "reason", "key", "value", F.col("record_timestamp").alias("timestamp"))
 
 
+def with_defaults(decoded: DataFrame) -> DataFrame:
+    """``decoded`` with the consumer's defaults applied to decodable rows in place;
+    undecodable rows keep null fields (see ``apply_defaults``)."""
+    ok = F.col("reason").isNull()
+    category = (F.when(F.col("category_state") == "value", F.col("category"))
+                .when(F.col("category_state") == "absent",
+                      F.when(F.coalesce(F.col("key_text"), F.lit("")) == "", F.lit("_default"))
+                      .otherwise(F.col("key_text"))))
+    return (decoded
+            .withColumn("title", F.when(ok, F.coalesce(F.col("title"), F.lit("Untitled"))))
+            .withColumn("content", F.when(ok, F.coalesce(F.col("content"), F.lit(""))))
+            .withColumn("category", F.when(ok, category)))
+
+
 def apply_defaults(decoded: DataFrame) -> DataFrame:
     """Fill absent fields the way the consumer does, on decodable rows.
 

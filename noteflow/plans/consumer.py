@@ -85,28 +85,24 @@ def consumer_outcomes(records: DataFrame, routes: DataFrame, now: str,
     ``quarantined`` with its reason, else ``unrouted`` without a usable destination,
     else ``written`` with the destination and the rendered entry. With ``keep_raw``
     quarantined rows also carry their ``key``, ``value`` and ``timestamp`` (null on
-    other rows), so the dead letters come from the same pass.
+    other rows), so the dead letters come from the same pass. Every record goes
+    through one pipeline (decode, defaults, broadcast route lookup), so the log is
+    read and decoded once.
     """
     raw = ("key", "value", "timestamp") if keep_raw else ()
     decoded = codec.decode_records(records, keep=raw)
-    raw_cols = [F.col("key"), F.col("value"), F.col("record_timestamp").alias("timestamp")] \
-        if keep_raw else []
-    bad = decoded.filter(F.col("reason").isNotNull()).select(
-        *POSITION, F.lit("quarantined").alias("outcome"), "reason",
-        F.lit(None).cast("string").alias("destination"), F.lit(None).cast("string").alias("entry"),
-        *raw_cols)
-    routed = routing.split_unrouted(routing.route_notes(codec.apply_defaults(decoded), routes))
+    ok = F.col("reason").isNull()
+    defaulted = codec.with_defaults(decoded)
+    routed = routing.route_notes(defaulted, routes)
     rendered = routing.render_entries(routed, now)
-    written = F.col("outcome") == "routed"
-    no_raw = [F.lit(None).cast("binary").alias("key"), F.lit(None).cast("binary").alias("value"),
-              F.lit(None).cast("timestamp").alias("timestamp")] if keep_raw else []
-    good = rendered.select(
-        *POSITION,
-        F.when(written, F.lit("written")).otherwise(F.lit("unrouted")).alias("outcome"),
-        F.lit(None).cast("string").alias("reason"),
-        F.when(written, F.col("destination")).alias("destination"),
-        F.when(written, F.col("entry")).alias("entry"), *no_raw)
-    return bad.unionByName(good)
+    usable = ok & (F.coalesce(F.col("destination"), F.lit("")) != "")
+    outcome = (F.when(~ok, F.lit("quarantined")).when(usable, F.lit("written"))
+               .otherwise(F.lit("unrouted")))
+    raw_cols = [F.when(~ok, F.col("key")).alias("key"), F.when(~ok, F.col("value")).alias("value"),
+                F.when(~ok, F.col("record_timestamp")).alias("timestamp")] if keep_raw else []
+    return rendered.select(*POSITION, outcome.alias("outcome"), "reason",
+                           F.when(usable, F.col("destination")).alias("destination"),
+                           F.when(usable, F.col("entry")).alias("entry"), *raw_cols)
 
 
 def dead_letters(outcomes: DataFrame) -> DataFrame:

@@ -51,19 +51,19 @@ def producer_outcomes(pending: DataFrame, n: int = PUBLISH_PARTITIONS,
     size = F.octet_length("title") + F.octet_length("content")
     outcome = (F.when(F.col("dropped"), F.lit("skipped"))
                .when(size > MAX_NOTE_BYTES, F.lit("rejected")).otherwise(F.lit("published")))
-    notes = notes.withColumn("outcome", outcome)
-    pub = notes.filter(F.col("outcome") == "published").withColumn(
-        "partition", key_partition(F.encode(F.col("category"), "UTF-8"), F.col("seq"), n))
-    ranked = rank_from(pub, ["partition"], chunk_of(F.col("seq")), ["seq"], "_rank")
+    published = F.col("outcome") == "published"
+    # Rows that are not published share a null partition and are numbered apart from
+    # the published ones; their offset is then cleared. One pass, no union.
+    notes = notes.withColumn("outcome", outcome).withColumn(
+        "partition", F.when(published, key_partition(F.encode(F.col("category"), "UTF-8"),
+                                                     F.col("seq"), n)))
+    ranked = rank_from(notes, ["partition"], chunk_of(F.col("seq")), ["seq"], "_rank")
     if highs is not None:
         ranked = ranked.join(broadcast_if_small(highs.select("partition", "high")), "partition", "left")
     else:
         ranked = ranked.withColumn("high", F.lit(0).cast("bigint"))
-    ranked = ranked.withColumn("offset", (F.coalesce("high", F.lit(0)) + F.col("_rank")).cast("bigint")) \
-        .drop("_rank", "high")
-    others = notes.filter(F.col("outcome") != "published").withColumn(
-        "partition", F.lit(None).cast("int")).withColumn("offset", F.lit(None).cast("bigint"))
-    return ranked.unionByName(others)
+    offset = F.when(published, F.coalesce("high", F.lit(0)) + F.col("_rank")).cast("bigint")
+    return ranked.withColumn("offset", offset).drop("_rank", "high")
 
 
 OUTCOME_COLUMNS = ["task_id", "outcome", "title", "content", "category", "tags", "partition",

@@ -173,3 +173,30 @@ def test_build_notes(spark, folder):
         r = got[seq]
         assert (r["title"], r["content"], r["category"], r["tags"], r["source"], r["timestamp"],
                 r["google_task_id"]) == exp
+
+
+def test_consumer_outcomes(spark, folder):
+    routes = {r["category"]: r["destination"] for r in rows_of(folder, "routes")}
+    recs = C.table(spark, folder, "records")
+    got = {(r["topic"], r["partition"], r["offset"]): r for r in
+           C.consumer_outcomes(recs, C.validate_routes(C.table(spark, folder, "routes")),
+                               "2024-04-01 00:00", keep_raw=True).collect()}
+    records = rows_of(folder, "records")
+    assert len(got) == len(records)
+    for rec in records:
+        row = got[(rec["topic"], rec["partition"], rec["offset"])]
+        reason, obj = py_decode(rec["key"], rec["value"])
+        if reason is not None:
+            assert (row["outcome"], row["reason"], row["destination"], row["entry"]) == \
+                ("quarantined", reason, None, None)
+            assert (row["key"], row["value"]) == (rec["key"], rec["value"])
+            continue
+        note = py_defaults(rec["key"], obj)
+        cat = note["category"]
+        dest = routes[cat] if cat is not None and cat in routes else routes.get("_default")
+        if not dest:
+            assert (row["outcome"], row["destination"], row["entry"]) == ("unrouted", None, None)
+        else:
+            assert (row["outcome"], row["destination"]) == ("written", dest)
+            assert row["entry"] == py_entry(note, "2024-04-01 00:00")
+        assert row["reason"] is None and row["value"] is None
