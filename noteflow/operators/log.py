@@ -155,16 +155,15 @@ def receipts(source: DataFrame, target_bounds: DataFrame, n: int,
     src = source.select(F.col("partition").alias("source_partition"),
                         F.col("offset").alias("source_offset"), "key", "value", "timestamp",
                         (record_size() > max_bytes).alias("_too_large"))
-    rejected = src.filter("_too_large").select(
-        "source_partition", "source_offset", "key", F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("bigint").alias("offset"), F.lit("too_large").alias("error"))
-    accepted = (src.filter(~F.col("_too_large"))
-                .withColumn("partition", key_partition(F.col("key"), F.col("source_offset"), n)))
-    ranked = rank_from(accepted, ["partition"], floor_to(F.col("timestamp"), 60_000_000),
+    # Rejected records get a null partition and are numbered apart; their offset is
+    # then cleared, so accepted and rejected records come from one pass.
+    target = src.withColumn("partition", F.when(
+        ~F.col("_too_large"), key_partition(F.col("key"), F.col("source_offset"), n)))
+    ranked = rank_from(target, ["partition"], floor_to(F.col("timestamp"), 60_000_000),
                        ["timestamp", "source_partition", "source_offset"], "_k")
     highs = broadcast_if_small(target_bounds.select("partition", "high"))
-    numbered = (ranked.join(highs, "partition", "left")
-                .withColumn("offset", F.coalesce(F.col("high"), F.lit(0)) + F.col("_k"))
-                .select("source_partition", "source_offset", "key", "partition", "offset",
-                        F.lit(None).cast("string").alias("error")))
-    return numbered.unionByName(rejected)
+    return (ranked.join(highs, "partition", "left")
+            .select("source_partition", "source_offset", "key", "partition",
+                    F.when(~F.col("_too_large"), F.coalesce(F.col("high"), F.lit(0)) + F.col("_k"))
+                    .cast("bigint").alias("offset"),
+                    F.when(F.col("_too_large"), F.lit("too_large")).alias("error")))
