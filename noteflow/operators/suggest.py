@@ -43,10 +43,12 @@ def train(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def predict(rows: DataFrame, votes: DataFrame, priors: DataFrame) -> DataFrame:
     """``id, suggested, confidence`` for every row of ``id, clean``."""
-    top = priors.orderBy(F.col("n").desc(), F.col("label")).first()
-    total = priors.agg(F.sum("n")).first()[0] or 0
-    fallback = None if top is None else top["label"]
-    fallback_conf = 0.0 if not total else float(top["n"]) / float(total)
+    # The most frequent training label (ties to the smallest) and the training size.
+    summary = priors.agg(F.min_by("label", F.struct(-F.col("n"), F.col("label"))).alias("top"),
+                         F.max("n").alias("top_n"), F.sum("n").alias("total")).first()
+    total = summary["total"] or 0
+    fallback = summary["top"]
+    fallback_conf = 0.0 if not total else float(summary["top_n"]) / float(total)
     pri = priors.select("label", F.col("n").alias("_prior"))
     scored = (words(rows).join(votes, "word")
               .groupBy("id", "label").agg(F.sum("weight").alias("_s"))

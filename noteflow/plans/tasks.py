@@ -11,6 +11,7 @@ from noteflow.operators.tags import tag_cooccurrence as cooccurrence
 from noteflow.operators.tags import tag_frequency as frequency
 from noteflow.operators.suggest import suggest_category as suggest
 from noteflow.plans.common import TASK_LIST, table
+from noteflow.session import run_dir
 
 
 def pending_tasks(spark: SparkSession, root: str) -> DataFrame:
@@ -127,8 +128,14 @@ def tag_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def suggest_category(spark: SparkSession, root: str) -> DataFrame:
-    """A learned category suggestion for every current task with text."""
-    return suggest(current_parsed(spark, root))
+    """A learned category suggestion for every current task with text.
+
+    The parsed current tasks are written once to the job's folder; training (which
+    counts and ranks labels) then reads that table instead of re-deriving it.
+    """
+    path = f"{run_dir(spark, 'suggest_category')}/tasks"
+    current_parsed(spark, root).select("id", "clean", "category").write.parquet(path)
+    return suggest(spark.read.parquet(path))
 
 
 def first_fetches(tasks: DataFrame) -> DataFrame:
