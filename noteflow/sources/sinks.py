@@ -57,6 +57,23 @@ def read_batches(spark: SparkSession, root: str, schema, before: int | None = No
     return df
 
 
+def latest_batch(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest complete batch folder under ``root`` (by batch id), or None.
+
+    A folder counts once its write has committed (Spark's ``_SUCCESS`` marker), so a
+    reader never sees a batch that is still being written.
+    """
+    if not path_exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(st.getPath().getName() for st in fs.listStatus(base)
+                   if st.isDirectory() and st.getPath().getName().startswith("batch=")
+                   and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+    return f"{root.rstrip('/')}/{names[-1]}" if names else None
+
+
 def publish(records: DataFrame, log_root: str, batch_id: int) -> str:
     """Append keyed, numbered records to a Parquet log as one batch.
 

@@ -50,17 +50,18 @@ def category_counts_frame(records: DataFrame, topic: str) -> DataFrame:
 
 def start_category_counts(records: DataFrame, out: str, checkpoint: str, topic: str,
                           once: bool = True) -> StreamingQuery:
-    """Keep ``out/result`` equal to the counts over every record seen so far.
+    """Keep ``out/result`` up to date with the counts over every record seen so far.
 
     No watermark: no record is dropped for arriving late, and the state holds one
-    row per hour and category. Each batch rewrites the result table from the full
-    aggregate (complete mode), so the table is always whole.
+    row per hour and category. Each batch writes the full aggregate (complete mode)
+    as ``out/result/batch=<id>``; readers take the newest complete batch
+    (``sinks.latest_batch``), so they never see a half-written table.
     """
     agg = category_counts_frame(records, topic)
 
     def handle(df, batch_id):
-        (df.select(F.col("w.start").alias("window_start"), "category", "n_notes")
-         .write.mode("overwrite").parquet(f"{out}/result"))
+        sinks.write_batch(df.select(F.col("w.start").alias("window_start"), "category", "n_notes"),
+                          f"{out}/result", batch_id)
 
     return _start(agg, checkpoint, handle, once, mode="complete")
 
@@ -83,7 +84,8 @@ def lag_inputs(records: DataFrame, commits: DataFrame) -> DataFrame:
 def start_consumer_lag(records: DataFrame, commits: DataFrame, groups: DataFrame,
                        partitions: DataFrame, out: str, checkpoint: str,
                        once: bool = True) -> StreamingQuery:
-    """After each batch, write ``out/lag`` = consumer lag over all rows seen so far."""
+    """After each batch, write the consumer lag over all rows seen so far as
+    ``out/lag/batch=<id>``; readers take the newest complete batch."""
     agg = lag_inputs(records, commits)
 
     def handle(df, batch_id):
@@ -98,7 +100,7 @@ def start_consumer_lag(records: DataFrame, commits: DataFrame, groups: DataFrame
         committed = df.filter(F.col("kind") == "commit").select(
             "group_id", "topic", "partition", (F.col("commit_offset") + 1).alias("next_offset"))
         lag = M.consumer_lag(bounds, committed, groups)
-        lag.write.mode("overwrite").parquet(f"{out}/lag")
+        sinks.write_batch(lag, f"{out}/lag", batch_id)
         df.unpersist()
 
     return _start(agg, checkpoint, handle, once, mode="complete")
