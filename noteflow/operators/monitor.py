@@ -249,3 +249,31 @@ def lag_over_time(records: DataFrame, commits: DataFrame, group: str) -> DataFra
             .withColumn("lag", F.greatest(F.col("high") - F.col("position"), F.lit(0)))
             .select(*LOG_PARTITION, "hour_end", F.col("high").cast("bigint"),
                     F.col("position").cast("bigint"), F.col("lag").cast("bigint")))
+
+
+def lag_forecast(history: DataFrame, window_hours: int = 24) -> DataFrame:
+    """Hours until each partition's lag is cleared at the recent consumption rate.
+
+    ``history`` is the result of ``lag_over_time``. For each topic and partition the
+    latest hour gives the lag; the rate is the position gained over the last
+    ``window_hours`` hours (or since the first hour, if the history is shorter) per
+    hour. ``hours_to_clear`` is lag divided by rate, 0 with no lag, and null when the
+    group made no progress. Windows run over one partition's hours, which the time
+    span bounds.
+    """
+    w = Window.partitionBy(*LOG_PARTITION).orderBy("hour_end")
+    back = F.lag("position", window_hours).over(w)
+    first = F.first("position").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    n_back = F.least(F.row_number().over(w) - 1, F.lit(window_hours))
+    last = F.row_number().over(Window.partitionBy(*LOG_PARTITION).orderBy(F.col("hour_end").desc()))
+    rated = (history
+             .withColumn("_gain", F.col("position") - F.coalesce(back, first))
+             .withColumn("_hours", n_back)
+             .withColumn("_last", last))
+    rate = F.when(F.col("_hours") > 0, F.col("_gain") / F.col("_hours"))
+    return (rated.filter(F.col("_last") == 1)
+            .withColumn("rate_per_hour", rate)
+            .withColumn("hours_to_clear",
+                        F.when(F.col("lag") == 0, F.lit(0.0))
+                        .when(F.col("rate_per_hour") > 0, F.col("lag") / F.col("rate_per_hour")))
+            .select(*LOG_PARTITION, "hour_end", "lag", "rate_per_hour", "hours_to_clear"))

@@ -383,3 +383,8 @@ def republish_with_receipts(spark: SparkSession, root: str) -> DataFrame:
     """Republish the retry topic into the main topic and report a receipt per record."""
     from noteflow.session import run_dir
     return republish_batch(spark, _records(spark, root), run_dir(spark, "republish"))
+
+
+def lag_forecast(spark: SparkSession, root: str, group: str = WRITER_GROUP) -> DataFrame:
+    """Hours until the writer group's lag clears at its consumption rate of the last day."""
+    return M.lag_forecast(lag_over_time(spark, root, group))

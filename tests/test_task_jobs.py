@@ -162,3 +162,27 @@ def test_encode_and_split_on_table(spark, folder):
                                                             separators=(",", ":")).encode())
         assert sizes[seq]["size"] == size
         assert sizes[seq]["accepted"] is (size <= 1_000_000)
+
+
+def test_lag_forecast(spark, medium):
+    history = collections.defaultdict(list)
+    for r in LH.lag_over_time(spark, medium).collect():
+        history[(r["topic"], r["partition"])].append(r)
+    got = {(r["topic"], r["partition"]): r for r in LH.lag_forecast(spark, medium).collect()}
+    assert set(got) == set(history)
+    for k, rows in history.items():
+        rows.sort(key=lambda r: r["hour_end"])
+        lastrow = rows[-1]
+        i = len(rows) - 1
+        j = max(0, i - 24)
+        hours = i - j
+        rate = (lastrow["position"] - rows[j]["position"]) / hours if hours else None
+        g = got[k]
+        assert g["lag"] == lastrow["lag"] and g["hour_end"] == lastrow["hour_end"]
+        assert g["rate_per_hour"] == (pytest.approx(rate) if rate is not None else None)
+        if lastrow["lag"] == 0:
+            assert g["hours_to_clear"] == 0.0
+        elif rate and rate > 0:
+            assert g["hours_to_clear"] == pytest.approx(lastrow["lag"] / rate)
+        else:
+            assert g["hours_to_clear"] is None
