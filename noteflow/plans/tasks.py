@@ -103,6 +103,22 @@ def list_status_summary(spark: SparkSession, root: str) -> DataFrame:
     return ops.list_status_summary(table(spark, root, "tasks"), table(spark, root, "task_lists"))
 
 
+LIST_STATUS_SUMMARY_SQL = r"""
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, seq DESC) AS rn
+                 FROM tasks) WHERE rn = 1),
+s AS (
+  SELECT list_id,
+         CASE WHEN coalesce(hidden, false) THEN 'hidden'
+              WHEN status = 'completed' THEN 'completed' ELSE 'pending' END AS state,
+         regexp_matches(coalesce(title, '') || ' ' || coalesce(notes, ''), '#[\p{L}\p{N}_]') AS tagged
+  FROM cur)
+SELECT s.list_id, l.title, s.state, s.tagged, count(*)::BIGINT AS n_tasks
+FROM s LEFT JOIN task_lists l USING (list_id)
+GROUP BY s.list_id, l.title, s.state, s.tagged
+"""
+
+
 def pending_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Per list: current pending tasks, empty ones among them, oldest update."""
     return ops.pending_backlog(table(spark, root, "tasks"), table(spark, root, "task_lists"))

@@ -14,6 +14,7 @@ PAIRS = [
     ("select_list", TK.select_list, TK.SELECT_LIST_SQL),
     ("latest_task_state", TK.latest_task_state, TK.LATEST_TASK_STATE_SQL),
     ("task_status_changes", TK.task_status_changes, TK.TASK_STATUS_CHANGES_SQL),
+    ("list_status_summary", TK.list_status_summary, TK.LIST_STATUS_SUMMARY_SQL),
     ("log_bounds", LH.log_bounds, LH.LOG_BOUNDS_SQL),
     ("partition_spread", LH.partition_spread, LH.PARTITION_SPREAD_SQL),
     ("offset_gaps", LH.offset_gaps, LH.OFFSET_GAPS_SQL),
