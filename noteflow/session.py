@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Duplicate JSON fields are allowed (the last wins),
 # as in the producers that write the log; times are shown in UTC.
@@ -77,3 +77,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
     shared_dir(spark)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a new table in the shared folder and read it back.
+
+    Cuts the lineage and keeps a result that is read more than once from being computed
+    again; the files survive the loss of an executor.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
