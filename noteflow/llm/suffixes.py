@@ -29,7 +29,7 @@ ANCHOR_BYTES = 50
 #: Open stretches of one anchor that may share a shard; a stretch has at most 350 bytes.
 MAX_TOGETHER = 2000
 #: Bytes whose suffixes are sorted together.
-SHARD_BYTES = 1 << 23
+SHARD_BYTES = 1 << 21
 
 
 def byte_values(text: bytes) -> np.ndarray:
