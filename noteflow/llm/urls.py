@@ -64,11 +64,11 @@ def decide(urls: DataFrame, listed: DataFrame) -> DataFrame:
     so a URL that fills a large part of the table costs no more than any other.
     """
     listed = listed.where("entry is not null").groupBy("entry").agg(F.min("verdict").alias("verdict"))
-    depth = listed.agg(F.coalesce(F.max(F.size(F.split("entry", "/")) - 1), F.lit(0)).alias("folders"))
+    depth = listed.agg(F.max(F.size(F.split("entry", "/")) - 1)).first()[0] or 0
     pages = urls.select("url").where("url is not null").distinct().select(
         "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    tried = pages.where("host != ''").join(F.broadcast(depth)).select(
-        "url", F.explode(candidates(F.col("host"), F.col("path"), F.col("folders"))).alias("entry"))
+    tried = pages.where("host != ''").select(
+        "url", F.explode(candidates(F.col("host"), F.col("path"), F.lit(depth))).alias("entry"))
     passed = maybe_in(tried, "entry", bloom_filter(listed, "entry", FILTER_BLOCKS), FILTER_BLOCKS)
     best = F.struct(F.length("entry").alias("n"), "entry", "verdict")
     return passed.join(listed, "entry").groupBy("url").agg(F.max(best).alias("best")).select(
