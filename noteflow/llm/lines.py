@@ -90,10 +90,13 @@ def near_lines(first: DataFrame, docs: DataFrame) -> DataFrame:
         "key", "at", _word_hashes(F.col("line")).alias("hs")).dropDuplicates(["key"]), "lines")
     variants = stored(lines.select("key", "at", F.explode(_variants(F.col("hs"))).alias("v")).select(
         "key", "at", "v.hash", "v.role"), "variants")
+    # Few hashes occur twice; only their variants travel with all columns.
+    twice = stored(variants.groupBy("hash").count().where("count > 1").select("hash"), "twice")
+    variants = stored(maybe_in(variants, "hash", bloom_filter(twice, "hash", FILTER_BLOCKS),
+                               FILTER_BLOCKS).join(twice, "hash"), "meeting")
     place = F.struct("at", "key")
     earliest = variants.groupBy("hash").agg(
-        *[F.min(F.when(F.col("role") == r, place)).alias(f"e{r}") for r in (0, 1, 2)],
-        F.count("*").alias("n")).where("n > 1").drop("n")
+        *[F.min(F.when(F.col("role") == r, place)).alias(f"e{r}") for r in (0, 1, 2)])
     partner = F.when(F.col("role") == 0, F.col("e1")).when(F.col("role") == 1, F.col("e0")).otherwise(F.col("e2"))
     pairs = variants.join(earliest, "hash").select("key", "at", partner.alias("e")).where(
         "e.at < at").select("key", F.col("e.key").alias("other")).distinct()
@@ -116,8 +119,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     found = _lines(texts).select("at", "key", _word_hashes(F.col("line")).alias("hs")).where(
         F.size("hs") >= MIN_WORDS).select("at", "key", _halves(F.col("hs")).alias("halves"))
     found = stored(found, "halves")
-    first = found.groupBy("key").agg(F.min(F.struct("at", "halves")).alias("f")).select(
-        "key", "f.at", "f.halves")
+    first = stored(found.groupBy("key").agg(F.min(F.struct("at", "halves")).alias("f")).select(
+        "key", "f.at", "f.halves"), "first")
     near = near_lines(first, texts).withColumn("near", F.lit(True))
     rule = first.select("key", F.col("at").alias("first")).join(near, "key", "left")
     dropped = found.select("key", "at").join(rule, "key").where(
