@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
 
 def utc_wall(ts: Column) -> Column:
     """The UTC wall-clock time of an instant, as a time-zone-free timestamp."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    # Counted from the epoch: local wall time would be ambiguous when clocks go back.
+    seconds = F.unix_micros(ts).cast("decimal(20,0)") / F.lit(MICROS_PER_SECOND)
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
 def utc_day(ts: Column) -> Column:
@@ -45,5 +50,5 @@ def iso_utc(ts: Column) -> Column:
 
 def utc_literal(text: str) -> Column:
     """An instant written as UTC wall-clock text, e.g. ``'2024-04-01 00:00:00'``."""
-    wall = F.lit(text).cast("timestamp_ntz")
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
+    instant = dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit((instant - EPOCH) // dt.timedelta(microseconds=1)))

@@ -234,7 +234,8 @@ def lag_over_time(records: DataFrame, commits: DataFrame, group: str) -> DataFra
         .groupBy(*LOG_PARTITION).agg(F.min("_t0").alias("_t0"), F.max("_t1").alias("_t1")))
     last_hour = F.when(floor_to(F.col("_t1"), MICROS_PER_HOUR) == F.col("_t1"), F.col("_t1")) \
         .otherwise(next_hour(F.col("_t1")))
-    grid = span.select(*LOG_PARTITION, F.explode(F.sequence(
+    # All events on one whole hour: there is no boundary after them to report.
+    grid = span.where(next_hour(F.col("_t0")) <= last_hour).select(*LOG_PARTITION, F.explode(F.sequence(
         next_hour(F.col("_t0")), last_hour, F.expr("INTERVAL 1 HOUR"))).alias("hour_end"))
     w = (Window.partitionBy(*LOG_PARTITION).orderBy("hour_end")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

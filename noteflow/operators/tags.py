@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noteflow.session import ensure_checkpoint_dir
+from noteflow.operators.components import connected_components
 
 
 def tag_frequency(parsed: DataFrame) -> DataFrame:
@@ -23,15 +23,11 @@ def tag_frequency(parsed: DataFrame) -> DataFrame:
 
 
 def tag_pairs(parsed: DataFrame) -> DataFrame:
-    """``id, tag_a, tag_b`` for every unordered pair of distinct tags of a task.
-
-    The pairs come from a self-join on the task id, which adaptive execution can split
-    when one task carries very many tags.
-    """
-    tags = parsed.select("id", F.explode(F.array_distinct("tags")).alias("tag"))
-    a = tags.select("id", F.col("tag").alias("tag_a"))
-    b = tags.select("id", F.col("tag").alias("tag_b"))
-    return a.join(b, "id").filter(F.col("tag_a") < F.col("tag_b"))
+    """``id, tag_a, tag_b`` for every unordered pair of distinct tags of a task."""
+    tags = parsed.select("id", F.array_sort(F.array_distinct("tags")).alias("tags"))
+    first = tags.select("id", "tags", F.posexplode("tags").alias("_at", "tag_a"))
+    return first.select("id", "tag_a", F.explode(
+        F.slice("tags", F.col("_at") + 2, F.size("tags"))).alias("tag_b"))
 
 
 def tag_cooccurrence(parsed: DataFrame) -> DataFrame:
@@ -39,40 +35,6 @@ def tag_cooccurrence(parsed: DataFrame) -> DataFrame:
     return tag_pairs(parsed).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_tasks"))
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
-    """``node, component``: each node labelled with the smallest node of its component.
-
-    Minimum-label propagation with pointer jumping: every round a node takes the
-    smallest label among itself and its neighbours, then the label of that label.
-    Each round is checkpointed so the plan does not grow with the number of rounds.
-    String labels compare in code point order (Spark's binary string order).
-    """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter("u != v")
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    both = both.checkpoint()
-    labels = both.select(F.col("u").alias("node")).distinct() \
-        .withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        neighbour = (both.join(labels.withColumnRenamed("node", "v")
-                               .withColumnRenamed("label", "_nl"), "v")
-                     .groupBy(F.col("u").alias("node")).agg(F.min("_nl").alias("_nmin")))
-        step = (labels.join(neighbour, "node", "left")
-                .select("node", F.least("label", F.coalesce("_nmin", "label")).alias("label")))
-        jumped = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("_ll")),
-                            "label", "left")
-                  .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if not changed:
-            break
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def tag_clusters(cooccurrence: DataFrame, min_tasks: int = 2) -> DataFrame:
     """Clusters of tags linked by joint use on at least ``min_tasks`` tasks.
 
@@ -80,7 +42,7 @@ def tag_clusters(cooccurrence: DataFrame, min_tasks: int = 2) -> DataFrame:
     component, ``size`` the number of tags in it.
     """
     edges = cooccurrence.filter(F.col("n_tasks") >= min_tasks)
-    comp = connected_components(edges, "tag_a", "tag_b")
+    comp = connected_components(edges.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst")))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(
         F.col("node").alias("tag"), F.col("component").alias("cluster"), "size")

@@ -29,9 +29,12 @@ COMPLETIONS = "id string, list_id string, outcome string, batch long"
 
 
 def current_pending(tasks: DataFrame, lists: DataFrame, list_name: str) -> DataFrame:
-    """Current rows (latest fetch, ties to larger seq) of the list's pending tasks."""
-    listed = ops.select_list(tasks, lists, list_name)
-    current = ops.latest_task_state(listed)
+    """Current rows (latest fetch, ties to larger seq) of the list's pending tasks.
+
+    The current row is chosen over all lists, so a task that moved to another list has
+    left this one.
+    """
+    current = ops.select_list(ops.latest_task_state(tasks), lists, list_name)
     return current.filter(ops.is_pending(F.col("status"), F.col("hidden")))
 
 

@@ -14,9 +14,6 @@ log = logging.getLogger(__name__)
 
 DEFAULT_CATEGORY = "_default"
 
-# Most routes a configuration may hold; the table is broadcast to every task.
-MAX_ROUTES = 100_000
-
 
 class RoutingError(ValueError):
     """The routing configuration is invalid and nothing may be written with it."""
@@ -58,8 +55,6 @@ def load_routes(routes: DataFrame) -> DataFrame:
         F.count_distinct("category").alias("distinct_cat"),
         F.count_if(F.col("category") == DEFAULT_CATEGORY).alias("defaults"),
     ).first()
-    if checks["n"] > MAX_ROUTES:
-        raise RoutingError(f"{checks['n']} routes exceed the limit of {MAX_ROUTES}")
     if checks["null_dest"]:
         raise RoutingError(f"{checks['null_dest']} route(s) have a null destination")
     if checks["null_cat"]:

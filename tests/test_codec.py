@@ -20,7 +20,7 @@ def b(s):
 
 # Deliberately malformed values, made up for the test.
 REASON_CASES = [
-    (b("bad"), b("this is not json {{{"), "bad_json"),
+    (b("k"), b("title: shopping, due: friday"), "bad_json"),
     (b("k"), b('{"title":"a"} x'), "bad_json"),
     (b("k"), b("{'a':1}"), "bad_json"),
     (b("k"), b(""), "bad_json"),
@@ -63,7 +63,7 @@ def test_reason(spark, key, value, reason):
 def test_fields_and_defaults(spark):
     pairs = [
         (b("unknown"), b('{"title":"x","category":"unknown"}')),
-        (b("deutsch"), b('{"content":"Umlaute: \\u00e4 ö ü ß"}')),
+        (b("reise"), b('{"content":"K\\u00e4se, Brötchen für zwölf Gäste"}')),
         (b("kafka"), b("{}")),
         (b("kafka"), b('{"category":null}')),
         (None, b("{}")),
@@ -75,7 +75,7 @@ def test_fields_and_defaults(spark):
     rows = {r["offset"]: r for r in codec.apply_defaults(decoded).collect()}
     states = {r["offset"]: r["category_state"] for r in decoded.collect()}
     assert rows[0]["category"] == "unknown" and rows[0]["title"] == "x"
-    assert rows[1]["content"] == "Umlaute: ä ö ü ß"
+    assert rows[1]["content"] == "Käse, Brötchen für zwölf Gäste"
     assert rows[2]["category"] == "kafka" and rows[2]["title"] == "Untitled"
     assert rows[2]["content"] == ""
     assert rows[3]["category"] is None and states[3] == "null"

@@ -35,11 +35,10 @@ def test_publish_task_notes(spark, folder):
     chosen = min(lists, key=lambda x: x["position"])["list_id"]
     latest = {}
     for t in rows_of(folder, "tasks"):
-        if t["list_id"] != chosen:
-            continue
         cur = latest.get(t["id"])
         if cur is None or (t["fetched_at"], t["seq"]) > (cur["fetched_at"], cur["seq"]):
             latest[t["id"]] = t
+    latest = {tid: t for tid, t in latest.items() if t["list_id"] == chosen}
     expected = {}
     published = collections.defaultdict(list)
     for tid, t in latest.items():
