@@ -28,6 +28,8 @@ WINDOW = 200
 ANCHOR_BYTES = 50
 #: Open stretches of one anchor that may share a shard; a stretch has at most 350 bytes.
 MAX_TOGETHER = 2000
+#: Windows of several shards that are merged together, on average.
+MERGED_TOGETHER = 200_000
 #: Bytes whose suffixes are sorted together.
 SHARD_BYTES = 1 << 21
 
@@ -162,7 +164,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             F.xxhash64("doc_id", "lo"), F.ceil(F.col("count") / MAX_TOGETHER)))).alias("shard"))
     found = stored(dealt.repartition("shard").sortWithinPartitions("shard").mapInPandas(
         _search_shards, "doc_id bigint, lo int, twice boolean, merge boolean, window bigint"), "found")
-    merged = found.where("merge").groupBy(F.shiftright("window", 48).alias("part")).applyInPandas(
+    parts = found.where("merge").count() // MERGED_TOGETHER + 1
+    merged = found.where("merge").groupBy(F.pmod("window", F.lit(parts)).alias("part")).applyInPandas(
         _merge, "doc_id bigint, lo int")
     one = F.lit(1).alias("n")
     return runs.where(known).select("doc_id", "lo", "n").unionAll(
