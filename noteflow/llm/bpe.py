@@ -17,6 +17,7 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +30,7 @@ from noteflow.sources.tables import table_path
 #: Texts are handled together up to about this many characters.
 BATCH_CHARS = 1 << 20
 #: Pieces remembered by one worker, each with its ids.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 400_000
 
 # Symbols. A blank is "last" if a non-blank follows; an apostrophe is "short" or "long" if the
 # contraction it begins has one letter ('s 't 'm 'd) or two ('re 've 'll).
@@ -126,7 +127,7 @@ class Encoder:
         rows = (line.split() for line in ranks.splitlines() if line)
         self.ranks = {base64.b64decode(a): int(b) for a, b in rows}
         self.tokens = {i: t for t, i in self.ranks.items()}
-        self.cache: dict[str, tuple[list[int], list[int]]] = {}
+        self.cache: dict[str, tuple[tuple[int, ...], tuple[int, ...]]] = {}
 
     def merge(self, piece: bytes) -> list[bytes]:
         """Merge neighbouring parts, lowest rank and leftmost first, until none can be merged."""
@@ -179,12 +180,12 @@ class Encoder:
             i = end[i]
         return parts
 
-    def piece(self, text: str) -> tuple[list[int], list[int]]:
+    def piece(self, text: str) -> tuple[tuple[int, ...], tuple[int, ...]]:
         """Ids of a piece and the length of each token in bytes."""
         known = self.cache.get(text)
         if known is None:
             parts = self.merge(text.encode("utf-8"))
-            known = [self.ranks[p] for p in parts], [len(p) for p in parts]
+            known = tuple(self.ranks[p] for p in parts), tuple(map(len, parts))
             if len(self.cache) >= CACHED_PIECES:
                 self.cache.clear()
             self.cache[text] = known
@@ -200,9 +201,13 @@ class Encoder:
         for text, edge in zip(texts, edges.tolist()):
             upto = int(np.searchsorted(starts, edge))
             cuts = (starts[first:upto] - (edge - len(text))).tolist()
-            found = [self.piece(text[a:b]) for a, b in zip(cuts, [*cuts[1:], len(text)])]
-            ids = np.fromiter((i for f in found for i in f[0]), np.int32)
-            yield ids, np.cumsum(np.fromiter((n for f in found for n in f[1]), np.int64))
+            pieces = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+            found = list(map(self.cache.get, pieces))
+            if None in found:
+                found = [f or self.piece(p) for f, p in zip(found, pieces)]
+            ids, sizes = zip(*found) if found else ((), ())
+            yield (np.array(list(chain.from_iterable(ids)), np.int32),
+                   np.cumsum(np.array(list(chain.from_iterable(sizes)), np.int64)))
             first = int(np.searchsorted(starts, edge + 1))
 
 
