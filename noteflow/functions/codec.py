@@ -15,9 +15,9 @@ applies, in this order:
                 or timestamp present, not null and not a string.
 
 Spark's JSON parser accepts trailing text after a value, so the value is parsed as the
-second-to-last element of an array ``[<value>, MARKER]``: a strict value gives exactly
-two elements with the marker last. The marker holds NUL characters, which a note
-value would have to spell out literally to collide with it.
+first element of an array ``[<value>, <marker>]``: a strict value gives exactly two
+elements with the marker last. The marker is the value's own MD5 digest, which a value
+cannot contain.
 """
 
 from __future__ import annotations
@@ -25,10 +25,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The marker element, written in JSON with escapes, and its decoded text.
-MARKER_JSON = '"\\u0000end-of-value\\u0000"'
-MARKER_TEXT = "\x00end-of-value\x00"
-
 # JSON white space, which may surround a value.
 JSON_SPACE = " \t\n\r"
 
@@ -41,14 +37,14 @@ def utf8_text(col: Column) -> Column:
 
 
 def parse_strict(text: Column) -> Column:
-    """The wrapped parse ``[text, MARKER]`` as a variant, or null if it fails."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.lit(MARKER_JSON), F.lit("]")))
+    """The wrapped parse ``[text, marker]`` as a variant, or null if it fails."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
 
 
-def strict_ok(wrapped: Column) -> Column:
-    """True when the wrapped parse held exactly one value followed by the marker."""
+def strict_ok(wrapped: Column, text: Column) -> Column:
+    """True when the wrapped parse of ``text`` held exactly one value followed by the marker."""
     ok = (wrapped.isNotNull()
-          & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(MARKER_TEXT))
+          & (F.try_variant_get(wrapped, "$[1]", "string") == F.md5(text))
           & F.variant_get(wrapped, "$[2]", "variant").isNull())
     return F.coalesce(ok, F.lit(False))
 

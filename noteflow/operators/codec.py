@@ -40,7 +40,7 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.explode(F.array(c.parse_strict(F.col("_text")))).alias("_w"),
     ).select(
         *POSITION, *kept, "_null", "_text", "_no_key", "key_text",
-        c.strict_ok(F.col("_w")).alias("_json_ok"),
+        c.strict_ok(F.col("_w"), F.col("_text")).alias("_json_ok"),
         F.variant_get(F.col("_w"), "$[0]", "variant").alias("_v"),
     )
     fields = {n: c.field(F.col("_v"), n) for n in
@@ -90,10 +90,12 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     category_state = (F.when(~present("category"), F.lit("absent"))
                       .when(kind_is("category", "VOID"), F.lit("null"))
                       .otherwise(F.lit("value")))
+    # Read as text, 5.0 stays 5.0; the variant makes it 5.
+    written = F.from_json(F.col("_text"), "category string")["category"]
     category = (F.when(kind_is("category", "STRING"),
                        F.try_variant_get(F.col("_f_category"), "$", "string"))
                 .when(present("category") & ~kind_is("category", "VOID"),
-                      F.to_json(F.col("_f_category"))))
+                      F.coalesce(written, F.to_json(F.col("_f_category")))))
     out = s5.select(
         *POSITION, *kept, "reason", "key_text",
         keep_ok(F.try_variant_get(F.col("_f_title"), "$", "string")).alias("title"),

@@ -15,7 +15,7 @@ from noteflow.operators import monitor as M
 from noteflow.operators.log import log_bounds as bounds_of
 from noteflow.operators.ordering import chunk_of, rank_from
 from noteflow.plans.common import MAIN_TOPIC, RUN_NOW, WRITER_GROUP, records_to_decode, table
-from noteflow.session import run_dir
+from noteflow.session import run_dir, stored
 from noteflow.sources import sinks
 from noteflow.sources.routes import load_routes as validate_routes
 
@@ -27,9 +27,19 @@ def decode_records(spark: SparkSession, root: str) -> DataFrame:
     return codec.decode_records(records_to_decode(spark, root))
 
 
-def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
-    """Undecodable records with position, reason and raw bytes (the dead letters)."""
-    return codec.quarantine_records(records_to_decode(spark, root))
+DEAD_LETTERS = ("topic string, partition int, offset long, reason string, key binary, "
+                "value binary, timestamp timestamp")
+
+
+def quarantine_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Undecodable records with position, reason and raw bytes (the dead letters).
+
+    They are appended to the table ``dead_letters`` under ``out``, which is returned; records
+    already there are not added again.
+    """
+    target = f"{out or run_dir(spark, 'quarantine_records')}/dead_letters"
+    sinks.append_new(codec.quarantine_records(records_to_decode(spark, root)), target, POSITION)
+    return sinks.read_batches(spark, target, DEAD_LETTERS).drop("batch")
 
 
 def _defaulted(spark, root, topic=None, keep=()):
@@ -79,13 +89,14 @@ OUTCOME_COLUMNS = ["topic", "partition", "offset", "outcome", "reason", "destina
 
 
 def consumer_outcomes(records: DataFrame, routes: DataFrame, now: str,
-                      keep_raw: bool = False) -> DataFrame:
+                      keep_raw: bool = False, keep_id: bool = False) -> DataFrame:
     """``topic, partition, offset, outcome, reason, destination, entry`` per record.
 
     ``quarantined`` with its reason, else ``unrouted`` without a usable destination,
     else ``written`` with the destination and the rendered entry. With ``keep_raw``
     quarantined rows also carry their ``key``, ``value`` and ``timestamp`` (null on
-    other rows), so the dead letters come from the same pass. Every record goes
+    other rows), so the dead letters come from the same pass; with ``keep_id`` every row
+    has the note's ``google_task_id``. Every record goes
     through one pipeline (decode, defaults, broadcast route lookup), so the log is
     read and decoded once.
     """
@@ -102,7 +113,8 @@ def consumer_outcomes(records: DataFrame, routes: DataFrame, now: str,
                 F.when(~ok, F.col("record_timestamp")).alias("timestamp")] if keep_raw else []
     return rendered.select(*POSITION, outcome.alias("outcome"), "reason",
                            F.when(usable, F.col("destination")).alias("destination"),
-                           F.when(usable, F.col("entry")).alias("entry"), *raw_cols)
+                           F.when(usable, F.col("entry")).alias("entry"), *raw_cols,
+                           *["google_task_id"] * keep_id)
 
 
 def dead_letters(outcomes: DataFrame) -> DataFrame:
@@ -129,18 +141,24 @@ OWN_COMMITS = ("group_id string, topic string, partition int, offset long, commi
 OWN_COMMIT_BASE = 1 << 62
 
 
+def run_commits(read: DataFrame, group: str, batch_id: int) -> DataFrame:
+    """One commit for each partition of ``read`` (topic, partition, offset), each with a number of its own."""
+    return read.groupBy("topic", "partition").agg(F.max("offset").alias("offset")).select(
+        F.lit(group).alias("group_id"), "topic", "partition", "offset",
+        (F.lit(OWN_COMMIT_BASE + (batch_id << 32)) + F.col("partition")).alias("commit_seq"),
+        F.current_timestamp().alias("committed_at"))
+
+
 def with_own_commits(spark: SparkSession, commits: DataFrame, out: str, batch_id: int) -> DataFrame:
     """The group's commits plus those written by earlier runs under ``out``, which are
     later than every input commit."""
     own = sinks.read_batches(spark, f"{out}/commits", OWN_COMMITS, before=batch_id).select(
-        "group_id", "topic", "partition", "offset",
-        (F.lit(OWN_COMMIT_BASE) + F.col("batch") * F.lit(1 << 32) + F.col("partition"))
-        .alias("commit_seq"), "committed_at")
+        "group_id", "topic", "partition", "offset", "commit_seq", "committed_at")
     return commits.select(*own.columns).unionByName(own)
 
 
 def run_consumer(spark: SparkSession, records: DataFrame, routes: DataFrame, groups: DataFrame,
-                 commits: DataFrame, partitions: DataFrame, out: str, batch_id: int = 0,
+                 commits: DataFrame, partitions: DataFrame, out: str, batch_id: int | None = None,
                  group: str = WRITER_GROUP, topic: str = MAIN_TOPIC,
                  now: str = RUN_NOW) -> DataFrame:
     """One consumer run of ``group`` on ``topic``, writing under ``out``.
@@ -148,8 +166,11 @@ def run_consumer(spark: SparkSession, records: DataFrame, routes: DataFrame, gro
     Writes, in order: the outcome table, the notebooks batch, the dead letters, and
     last the commits (one per partition read: its highest offset read, so the next
     position is one more). Quarantined and unrouted records count as consumed.
-    Returns the outcome table as written.
+    Returns the outcome table as written. ``batch_id`` is the batch to write, by default the
+    one after the last complete run.
     """
+    if batch_id is None:
+        batch_id = sinks.next_batch(spark, f"{out}/commits")
     valid_routes = validate_routes(routes)
     todo = unread(records, groups, with_own_commits(spark, commits, out, batch_id),
                   partitions, group, topic)
@@ -160,22 +181,21 @@ def run_consumer(spark: SparkSession, records: DataFrame, routes: DataFrame, gro
         "destination", "partition", "offset", "entry")
     sinks.write_notebooks(entries, f"{out}/notebooks", batch_id)
     sinks.write_batch(dead_letters(done), f"{out}/dead_letters", batch_id)
-    new_commits = done.groupBy("topic", "partition").agg(F.max("offset").alias("offset")) \
-        .select(F.lit(group).alias("group_id"), "topic", "partition", "offset",
-                F.lit(batch_id).cast("bigint").alias("commit_seq"),
-                F.current_timestamp().alias("committed_at"))
-    sinks.write_batch(new_commits, f"{out}/commits", batch_id)
+    sinks.write_batch(run_commits(done, group, batch_id), f"{out}/commits", batch_id)
     return done.select(*OUTCOME_COLUMNS)
 
 
 def route_notebooks(spark: SparkSession, root: str, group: str = WRITER_GROUP,
-                    topic: str = MAIN_TOPIC, now: str = RUN_NOW) -> DataFrame:
-    """One-shot consumer run of the writer group on the main topic."""
+                    topic: str = MAIN_TOPIC, now: str = RUN_NOW, out: str | None = None) -> DataFrame:
+    """One-shot consumer run of the writer group on the main topic.
+
+    A further run into the same folder ``out`` goes on after the positions it committed.
+    """
     return run_consumer(spark, records_to_decode(spark, root), table(spark, root, "routes"),
                         table(spark, root, "consumer_groups"),
                         table(spark, root, "offset_commits"),
                         table(spark, root, "topic_partitions"),
-                        run_dir(spark, "route_notebooks"), group=group, topic=topic, now=now)
+                        out or run_dir(spark, "route_notebooks"), group=group, topic=topic, now=now)
 
 
 def assemble_notebooks(spark: SparkSession, root: str) -> DataFrame:
@@ -203,6 +223,9 @@ def notebook_positions(entries: DataFrame, start: DataFrame | None = None) -> Da
         .drop("_r", "_before")
 
 
+INDEX = "destination string, position long, partition int, offset long, entry string"
+
+
 def append_notebooks(entries: DataFrame, out: str, batch_id: int) -> DataFrame:
     """Write a batch of entries after the earlier batches and return their positions.
 
@@ -210,9 +233,7 @@ def append_notebooks(entries: DataFrame, out: str, batch_id: int) -> DataFrame:
     because positions continue from the batches before it.
     """
     spark = entries.sparkSession
-    index_schema = ("destination string, position long, partition int, offset long, "
-                    "entry string")
-    earlier = sinks.read_batches(spark, f"{out}/index", index_schema, before=batch_id)
+    earlier = sinks.read_batches(spark, f"{out}/index", INDEX, before=batch_id)
     start = earlier.groupBy("destination").agg(F.count(F.lit(1)).alias("n"))
     placed = notebook_positions(entries, start)
     index_path = sinks.write_batch(placed.select("destination", "position", "partition", "offset",
@@ -223,12 +244,18 @@ def append_notebooks(entries: DataFrame, out: str, batch_id: int) -> DataFrame:
 
 
 def write_notebooks(spark: SparkSession, root: str, now: str = RUN_NOW,
-                    topic: str = MAIN_TOPIC) -> DataFrame:
-    """Append the routed entries of the main topic to their notebooks."""
+                    topic: str = MAIN_TOPIC, out: str | None = None) -> DataFrame:
+    """Append the routed entries of the main topic to their notebooks.
+
+    Returns the appended entries; those that notebooks under ``out`` have already are left out.
+    """
+    out = out or run_dir(spark, "write_notebooks")
     routed = routing.split_unrouted(_routed(spark, root, topic))
     entries = routing.render_entries(routed.filter(F.col("outcome") == "routed"), now) \
         .select("destination", "partition", "offset", "entry")
-    return append_notebooks(entries, run_dir(spark, "write_notebooks"), 0)
+    batch = sinks.next_batch(spark, f"{out}/notebooks")
+    known = sinks.read_batches(spark, f"{out}/index", INDEX, before=batch).select(*sinks.NOTEBOOK_ORDER)
+    return append_notebooks(entries.join(known, sinks.NOTEBOOK_ORDER, "left_anti"), out, batch)
 
 
 def skip_written(spark: SparkSession, root: str, topic: str = MAIN_TOPIC) -> DataFrame:
@@ -241,3 +268,38 @@ def skip_written(spark: SparkSession, root: str, topic: str = MAIN_TOPIC) -> Dat
     deliveries = table(spark, root, "deliveries")
     written = deliveries.filter((F.col("outcome") == "written") & F.col("note_id").isNotNull())
     return routing.skip_written(incoming, written)
+
+
+def preview_entries(added: DataFrame, written: DataFrame) -> DataFrame:
+    """Where entries would stand in their notebooks, and whether those hold them already.
+
+    ``added`` has ``destination, topic, partition, offset, google_task_id``, ``written`` (one row
+    per entry held) ``destination, topic, partition, offset, note_id``. Adds ``position``, after
+    all entries held, and ``state``: ``repeat`` for a record or note id the notebook has.
+    """
+    held = written.groupBy("destination").agg(F.count(F.lit(1)).alias("n"))
+    record = ["destination", *POSITION]
+    records = written.select(*record, F.lit(True).alias("_record")).distinct()
+    ids = written.where("note_id is not null").select(
+        "destination", F.col("note_id").alias("google_task_id"), F.lit(True).alias("_id")).distinct()
+    repeat = F.coalesce("_record", "_id", F.lit(False))
+    return notebook_positions(added, held).join(records, record, "left").join(
+        ids, ["destination", "google_task_id"], "left").select(
+        *record, "position", F.when(repeat, "repeat").otherwise("new").alias("state"))
+
+
+def notebook_diff(spark: SparkSession, root: str, group: str = WRITER_GROUP,
+                  topic: str = MAIN_TOPIC, now: str = RUN_NOW) -> DataFrame:
+    """Preview of a consumer run: the entries it would add to each notebook.
+
+    Changes no notebook, dead letter or commit.
+    """
+    todo = unread(records_to_decode(spark, root), table(spark, root, "consumer_groups"),
+                  table(spark, root, "offset_commits"), table(spark, root, "topic_partitions"), group, topic)
+    added = stored(consumer_outcomes(todo, validate_routes(table(spark, root, "routes")), now, keep_id=True)
+                   .where("outcome = 'written'"), "preview")
+    placed = preview_entries(added.select("destination", *POSITION, "google_task_id"),
+                             table(spark, root, "deliveries").where("outcome = 'written'"))
+    # The text of the entries joins last, so it is shuffled once.
+    return placed.join(added.select(*POSITION, "entry"), POSITION).select(
+        "destination", "position", "state", "partition", "offset", "entry")

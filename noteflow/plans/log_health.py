@@ -343,12 +343,17 @@ def lag_over_time(spark: SparkSession, root: str, group: str = WRITER_GROUP) ->
 
 
 def ingest_log(spark: SparkSession, root: str, topic: str = MAIN_TOPIC,
-               start: str = "earliest") -> DataFrame:
-    """Read one topic of the log from its earliest (or latest) position."""
+               start: str = "earliest", state: str | None = None) -> DataFrame:
+    """Read one topic of the log from its earliest (or latest) position.
+
+    ``latest`` saves the log's bounds in the folder ``state`` on the first run, which returns
+    nothing; runs with the same folder return the records added since.
+    """
     from noteflow.session import run_dir
     from noteflow.sources.log import read_log
     from noteflow.sources.tables import table_path
-    state = run_dir(spark, "ingest_log") if start == "latest" else None
+    if start == "latest":
+        state = state or run_dir(spark, "ingest_log")
     return read_log(spark, table_path(root, "records"), topic, start, state=state)
 
 

@@ -18,7 +18,9 @@ from noteflow.operators import tasks as ops
 from noteflow.operators.joins import broadcast_if_small
 from noteflow.operators.log import partition_stats
 from noteflow.operators.ordering import chunk_of, rank_from
-from noteflow.plans.common import PUBLISH_PARTITIONS, PUBLISH_TOPIC, TASK_LIST, table
+from noteflow.plans.common import (PUBLISH_PARTITIONS, PUBLISH_TOPIC, TASK_LIST, WRITER_GROUP,
+                                   table)
+from noteflow.plans.consumer import route_notebooks, run_commits
 from noteflow.session import run_dir
 from noteflow.sources import sinks
 from noteflow.sources.routes import load_routes as validate_routes
@@ -74,10 +76,13 @@ OUTCOME_COLUMNS = ["task_id", "outcome", "title", "content", "category", "tags",
 
 
 def run_producer(spark: SparkSession, tasks: DataFrame, lists: DataFrame, out: str,
-                 batch_id: int = 0, list_name: str = TASK_LIST, topic: str = PUBLISH_TOPIC,
+                 batch_id: int | None = None, list_name: str = TASK_LIST, topic: str = PUBLISH_TOPIC,
                  n: int = PUBLISH_PARTITIONS) -> DataFrame:
     """One producer run writing under ``out``: outcomes, log batch, receipts, then
-    completions. Returns the full outcome table of the run as written."""
+    completions. Returns the full outcome table of the run as written. ``batch_id`` is the
+    batch to write, by default the one after the last complete run."""
+    if batch_id is None:
+        batch_id = sinks.next_batch(spark, f"{out}/completions")
     done_ids = sinks.read_batches(spark, f"{out}/completions", COMPLETIONS, before=batch_id)
     pending = current_pending(tasks, lists, list_name).join(
         done_ids.select("id").distinct(), "id", "left_anti")
@@ -103,11 +108,15 @@ def run_producer(spark: SparkSession, tasks: DataFrame, lists: DataFrame, out: s
 
 
 def publish_task_notes(spark: SparkSession, root: str, list_name: str = TASK_LIST,
-                       topic: str = PUBLISH_TOPIC, n: int = PUBLISH_PARTITIONS) -> DataFrame:
-    """One-shot producer run over the exported tasks of the chosen list."""
-    out = run_dir(spark, "publish_task_notes")
+                       topic: str = PUBLISH_TOPIC, n: int = PUBLISH_PARTITIONS,
+                       out: str | None = None) -> DataFrame:
+    """One-shot producer run over the exported tasks of the chosen list.
+
+    Tasks completed by an earlier run into the same folder ``out`` are not published again.
+    """
+    out = out or run_dir(spark, "publish_task_notes")
     result = run_producer(spark, table(spark, root, "tasks"), table(spark, root, "task_lists"),
-                          out, 0, list_name, topic, n)
+                          out, None, list_name, topic, n)
     return result.select(*OUTCOME_COLUMNS)
 
 
@@ -117,21 +126,23 @@ def merge_completions(state: DataFrame, outcomes: DataFrame) -> DataFrame:
         "id", "list_id", "status", "completed_by_run", "fetched_at")
 
 
-def merge_task_completions(spark: SparkSession, root: str, list_name: str = TASK_LIST) -> DataFrame:
+def merge_task_completions(spark: SparkSession, root: str, list_name: str = TASK_LIST,
+                           out: str | None = None) -> DataFrame:
     """Upsert the task state table so the producer's published and skipped tasks are
     completed. The merged table is written as a new version, and a completions log
-    row is appended per completed task; merging the same outcomes again changes
-    nothing."""
-    out = run_dir(spark, "merge_task_completions")
+    row is appended per completed task; merging the same outcomes again, by a further run
+    into the same folder ``out``, changes nothing."""
+    out = out or run_dir(spark, "merge_task_completions")
     tasks = table(spark, root, "tasks")
-    outcomes = run_producer(spark, tasks, table(spark, root, "task_lists"), f"{out}/producer",
-                            0, list_name)
-    state = ops.latest_task_state(tasks)
-    merged = merge_completions(state, outcomes)
-    sinks.write_batch(merged, f"{out}/task_state", 0)
-    sinks.write_batch(merged.filter("completed_by_run").select("id", "list_id"),
-                      f"{out}/completions_log", 0)
-    return spark.read.parquet(sinks.batch_path(f"{out}/task_state", 0))
+    run_producer(spark, tasks, table(spark, root, "task_lists"), f"{out}/producer", None, list_name)
+    done = sinks.read_batches(spark, f"{out}/producer/completions", COMPLETIONS)
+    merged = merge_completions(ops.latest_task_state(tasks), done.withColumnRenamed("id", "task_id"
+                                                                                    ).select("task_id", "outcome"))
+    state = spark.read.parquet(sinks.write_batch(
+        merged, f"{out}/task_state", sinks.next_batch(spark, f"{out}/task_state")))
+    sinks.append_new(state.filter("completed_by_run").select("id", "list_id"),
+                     f"{out}/completions_log", ["id"])
+    return state
 
 
 def validate_tasks(rows: DataFrame, lists: DataFrame) -> DataFrame:
@@ -170,10 +181,10 @@ def ingest_exports(spark: SparkSession, path: str, lists: DataFrame, out: str,
     return checked
 
 
-def ingest_task_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Validate and load the exported task fetch files."""
+def ingest_task_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate and load the exported task fetch files; rows already in ``out`` are not added again."""
     from noteflow.sources.tables import table_path
-    out = run_dir(spark, "ingest_task_exports")
+    out = out or run_dir(spark, "ingest_task_exports")
     return ingest_exports(spark, table_path(root, "tasks"), table(spark, root, "task_lists"), out)
 
 
@@ -190,28 +201,33 @@ def sync_outcomes(published: DataFrame, routes: DataFrame) -> DataFrame:
         F.when(written, F.col("entry")).alias("entry"))
 
 
-def sync_tasks_to_notebooks(spark: SparkSession, root: str, list_name: str = TASK_LIST) -> DataFrame:
+def sync_tasks_to_notebooks(spark: SparkSession, root: str, list_name: str = TASK_LIST,
+                            out: str | None = None) -> DataFrame:
     """End-to-end run: publish the list's pending tasks, complete them, and write each
-    published note's entry to its notebook, then record the consumer's commits."""
-    out = run_dir(spark, "sync_tasks_to_notebooks")
+    published note's entry to its notebook, then record the consumer's commits.
+
+    A further run into the same folder ``out`` handles only tasks that are pending since; a run
+    that was interrupted before its commits is done again.
+    """
+    out = out or run_dir(spark, "sync_tasks_to_notebooks")
+    batch = sinks.next_batch(spark, f"{out}/commits")
     outcomes = run_producer(spark, table(spark, root, "tasks"), table(spark, root, "task_lists"),
-                            f"{out}/producer", 0, list_name)
+                            f"{out}/producer", batch, list_name)
     published = outcomes.filter(F.col("outcome") == "published")
     result = sync_outcomes(published, validate_routes(table(spark, root, "routes")))
     path = sinks.write_batch(result.join(published.select("task_id", "partition", "offset"),
-                                         "task_id"), f"{out}/consumer", 0)
+                                         "task_id"), f"{out}/consumer", batch)
     done = spark.read.parquet(path)
     entries = done.filter(F.col("outcome") == "written").select(
         "destination", "partition", "offset", "entry")
-    sinks.write_notebooks(entries, f"{out}/notebooks", 0)
-    commits = done.groupBy("partition").agg(F.max("offset").alias("offset"))
-    sinks.write_batch(commits, f"{out}/commits", 0)
+    sinks.write_notebooks(entries, f"{out}/notebooks", batch)
+    read = done.select(F.lit(PUBLISH_TOPIC).alias("topic"), "partition", "offset")
+    sinks.write_batch(run_commits(read, WRITER_GROUP, batch), f"{out}/commits", batch)
     return done.select("task_id", "category", "outcome", "destination", "entry")
 
 
 def run_counts(spark: SparkSession, root: str, list_name: str = TASK_LIST) -> DataFrame:
     """Outcome counts of one producer run and one consumer run."""
-    from noteflow.plans.consumer import route_notebooks
     prod = run_producer(spark, table(spark, root, "tasks"), table(spark, root, "task_lists"),
                         run_dir(spark, "run_counts"), 0, list_name)
     cons = route_notebooks(spark, root)

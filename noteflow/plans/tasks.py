@@ -12,6 +12,7 @@ from noteflow.operators.tags import tag_frequency as frequency
 from noteflow.operators.suggest import suggest_category as suggest
 from noteflow.plans.common import TASK_LIST, table
 from noteflow.session import run_dir
+from noteflow.sources import sinks
 
 
 def pending_tasks(spark: SparkSession, root: str) -> DataFrame:
@@ -74,10 +75,16 @@ def encode_notes(spark: SparkSession, root: str) -> DataFrame:
     return codec.encode_notes(ops.build_notes(table(spark, root, "tasks")))
 
 
-def split_oversized(spark: SparkSession, root: str) -> DataFrame:
-    """Record size of each note and whether it fits the 1,000,000-byte limit."""
-    return codec.split_oversized(ops.build_notes(table(spark, root, "tasks"))) \
-        .select("seq", "size", "accepted")
+def split_oversized(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Record size of each note and whether it fits the 1,000,000-byte limit.
+
+    Rejected notes are kept whole, with their reason, in the table ``rejected`` under ``out``;
+    a further run on the same folder adds only new ones.
+    """
+    notes = ops.build_notes(table(spark, root, "tasks"))
+    rejected = codec.split_oversized(notes, keep=tuple(notes.columns)).where("not accepted").drop("accepted")
+    sinks.append_new(rejected, f"{out or run_dir(spark, 'split_oversized')}/rejected", ["seq"])
+    return codec.split_oversized(notes).select("seq", "size", "accepted")
 
 
 def task_status_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -183,3 +183,33 @@ SELECT group_id, topic, time_bucket(INTERVAL 1 HOUR, delivered_at) AS hour_start
        count(*) FILTER (WHERE outcome = 'unrouted')::BIGINT AS n_unrouted
 FROM deliveries GROUP BY ALL
 """
+
+
+def trace(tasks: DataFrame, notes: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """How far each task came on its way to a notebook; one row per task id.
+
+    ``notes`` has ``google_task_id`` and ``record_timestamp`` of the decodable records. Each side
+    is reduced to one row per id before they meet.
+    """
+    latest = F.max_by(F.struct("list_id", "status", "hidden"), F.struct("fetched_at", "seq"))
+    current = tasks.groupBy(F.col("id").alias("task_id")).agg(
+        latest.alias("now"), F.min("fetched_at").alias("fetched_at"))
+    published = notes.where("google_task_id is not null").groupBy(F.col("google_task_id").alias("task_id")).agg(
+        F.min("record_timestamp").alias("published_at"), F.lit(True).alias("published"))
+    written = F.col("outcome") == "written"
+    delivered = deliveries.where("note_id is not null").groupBy(F.col("note_id").alias("task_id")).agg(
+        F.bool_or(written).alias("written"), F.bool_or(F.col("outcome") == "unrouted").alias("unrouted"),
+        F.min(F.when(written, F.col("delivered_at"))).alias("written_at"),
+        F.sort_array(F.collect_set(F.when(written, F.col("destination")))).alias("destinations"))
+    stage = F.when(F.col("written"), "written").when(F.col("unrouted"), "unrouted").when(
+        F.col("published"), "published").when(
+        task_ops.is_pending(F.col("now.status"), F.col("now.hidden")), "waiting").otherwise("closed")
+    return current.join(published, "task_id", "left").join(delivered, "task_id", "left").select(
+        "task_id", "now.list_id", stage.alias("stage"), "fetched_at", "published_at", "written_at",
+        F.coalesce("destinations", F.array().cast("array<string>")).alias("destinations"))
+
+
+def trace_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Where each task's note is: waiting, published, unrouted, written or closed."""
+    return trace(table(spark, root, "tasks"), codec.decodable(_decoded(spark, root)),
+                 table(spark, root, "deliveries"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from noteflow import schemas
 from noteflow.operators.joins import broadcast_if_small
 from noteflow.operators.log import partition_stats
-from noteflow.sources.sinks import path_exists
+from noteflow.sources import sinks
 
 BOUNDS = "topic string, partition int, high long"
 
@@ -31,11 +31,10 @@ def _parquet(spark, path, streaming):
 def saved_bounds(spark: SparkSession, path: str, topic: str, state: str) -> DataFrame:
     """The bounds saved at first start under ``state``, saving them if absent."""
     target = f"{state.rstrip('/')}/start_bounds"
-    if not path_exists(spark, target):
+    if sinks.latest_batch(spark, target) is None:
         current = spark.read.schema(schemas.RECORDS).parquet(path).filter(F.col("topic") == topic)
-        partition_stats(current).select("topic", "partition", "high") \
-            .write.mode("errorifexists").parquet(target)
-    return spark.read.schema(BOUNDS).parquet(target)
+        sinks.write_batch(partition_stats(current).select("topic", "partition", "high"), target, 0)
+    return spark.read.schema(BOUNDS).parquet(sinks.batch_path(target, 0))
 
 
 def read_log(spark: SparkSession, path: str, topic: str, start: str = "earliest",

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from noteflow import schemas
 
@@ -45,16 +46,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
     """All batches written under ``root`` (optionally only those before ``before``).
 
-    Returns an empty frame with ``schema`` when nothing was written yet.
+    Adds ``batch``, a partition column, so folders of other batches are not read. Returns an
+    empty frame when nothing was written yet.
     """
+    fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    fields = StructType([f for f in fields if f.name != "batch"]).add("batch", "long")
     if not path_exists(spark, root):
-        return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("long"))
-    df = (spark.read.schema(schema).option("basePath", root).parquet(root)
-          .withColumn("batch", F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1)
-                      .cast("long")))
-    if before is not None:
-        df = df.filter(F.col("batch") < before)
-    return df
+        return spark.createDataFrame([], fields)
+    df = spark.read.schema(fields).option("basePath", root).parquet(root)
+    return df if before is None else df.filter(F.col("batch") < before)
 
 
 def latest_batch(spark: SparkSession, root: str) -> str | None:
@@ -74,6 +74,19 @@ def latest_batch(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/{names[-1]}" if names else None
 
 
+def next_batch(spark: SparkSession, root: str) -> int:
+    """The id after the newest complete batch under ``root``; 0 for the first."""
+    path = latest_batch(spark, root)
+    return 0 if path is None else int(path.rsplit("=", 1)[1]) + 1
+
+
+def append_new(rows: DataFrame, root: str, keys: list[str]) -> None:
+    """Append, as one batch, the rows whose ``keys`` no earlier batch under ``root`` has."""
+    spark = rows.sparkSession
+    known = read_batches(spark, root, rows.schema).select(*keys)
+    write_batch(rows.join(known, keys, "left_anti").select(*rows.columns), root, next_batch(spark, root))
+
+
 def publish(records: DataFrame, log_root: str, batch_id: int) -> str:
     """Append keyed, numbered records to a Parquet log as one batch.
 
@@ -138,8 +151,3 @@ def read_notebook_texts(spark: SparkSession, root: str) -> DataFrame:
              .withColumn("path", F.input_file_name()))
     return files.groupBy("destination").agg(
         F.expr("listagg(value, '') WITHIN GROUP (ORDER BY batch, path)").alias("text"))
-
-
-def append_table(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet table."""
-    df.write.mode("append").parquet(path)

@@ -30,6 +30,8 @@ REASON_CASES = [
     (b("k"), b('1,"x"'), "bad_json"),
     (b("k"), b('"s"]'), "bad_json"),
     (b("k"), b('{"a":1,}'), "bad_json"),
+    (b("k"), b('{"title":"a"},"\\u0000end-of-value\\u0000"]'), "bad_json"),
+    (b("k"), b('{"title":"a"},"d41d8cd98f00b204e9800998ecf8427e"]'), "bad_json"),
     (b("k"), bytes([0xFF, 0xFE]), "bad_utf8"),
     (bytes([0xFF]), b("{}"), "bad_key"),
     (bytes([0xFF]), bytes([0xFF]), "bad_utf8"),
@@ -71,6 +73,8 @@ def test_fields_and_defaults(spark):
         (b("k"), b('{"category":5,"title":""}')),
         (b("k"), b('{"category":true,"tags":["a","b"],"google_task_id":"g1"}')),
     ]
+    pairs += [(b("k"), b(v)) for v in (
+        '{"category":5.0}', '{"category":-1.50e3}', '{"category":7,"category":8.10}', '{"category":"5.0"}')]
     decoded = codec.decode_records(records(spark, pairs))
     rows = {r["offset"]: r for r in codec.apply_defaults(decoded).collect()}
     states = {r["offset"]: r["category_state"] for r in decoded.collect()}
@@ -84,6 +88,7 @@ def test_fields_and_defaults(spark):
     assert rows[6]["category"] == "5" and rows[6]["title"] == ""
     assert rows[7]["category"] == "true" and rows[7]["tags"] == ["a", "b"]
     assert rows[7]["google_task_id"] == "g1"
+    assert [rows[i]["category"] for i in range(8, 12)] == ["5.0", "-1500.0", "8.1", "5.0"]
 
 
 def test_encode_then_decode_round_trip(spark):
