@@ -10,6 +10,7 @@ repeats, which are at least one window long.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -81,13 +82,15 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
                 sizes, removed, left = [], [], []
                 for text, found in zip(texts, rows.column(2)):
                     own = text.split()
-                    gone = covered(len(own), found.as_py(), WINDOW)
                     sizes.append(len(own))
-                    removed.append(int(gone.sum()))
-                    left.append(b" ".join([w for w, g in zip(own, gone.tolist()) if not g]).decode())
+                    if found.is_valid:
+                        gone = covered(len(own), found.as_py(), WINDOW)
+                        own = list(compress(own, (~gone).tolist()))
+                    removed.append(sizes[-1] - len(own))
+                    left.append(b" ".join(own))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
-                     pa.array(left, pa.string())], ["doc_id", "n_words", "n_removed", "text"])
+                     pa.array(left, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
     return with_ranges(docs, ranges(repeated_ranges(docs), "found")).select("doc_id", "text", "found").mapInArrow(
         run, "doc_id bigint, n_words bigint, n_removed bigint, text string")
