@@ -6,6 +6,9 @@ entries that could cover a URL are few: its host without leading labels, joined
 leading folders of its path. A blocked Bloom filter of the list, of fixed size and therefore
 safe to broadcast, drops nearly all of these candidates; an exact join with the list settles
 the rest. The filter never loses an entry, and a longer list only lets more candidates pass.
+
+Where no rule decides, pages are looked up the same way in a list of copies, made from the pages
+themselves: addresses that only show articles which another site had first.
 """
 
 from __future__ import annotations
@@ -23,8 +26,6 @@ FILTER_BLOCKS = 1 << 14
 
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"),
          ("org/fr/", "allow")]
-#: Sites known to carry spam.
-SPAM_SITES = ["spam-farm.example.org/", "cheap-pills.example.net/"]
 
 
 def host_of(url: Column) -> Column:
@@ -75,16 +76,54 @@ def decide(urls: DataFrame, listed: DataFrame) -> DataFrame:
         "url", "best.entry", "best.verdict")
 
 
-def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Host, path, deciding rule and verdict of every page; unlisted pages are allowed.
+def address_of(url: Column) -> Column:
+    """Host, path and query of a URL: what tells pages apart, whatever the scheme and fragment."""
+    query = F.regexp_extract(url, r"^(?s:.*?)://[^?#]*(\?[^#]*)", 1)
+    return F.concat(host_of(url), path_of(url), query)
+
+
+def article(html: Column) -> Column:
+    """Words of a page's article, or of the whole page if it marks none, joined by one space."""
+    marked = F.regexp_extract(html, r"(?is)<article\b[^>]*+>(.*?)</article", 1)
+    text = F.regexp_replace(F.when(marked == "", html).otherwise(marked), "<[^>]*+>", " ")
+    return F.btrim(F.regexp_replace(text, r"\s++", " "))
 
-    Rules come before the list of spam sites, which only decides where no rule does.
+
+def copied_pages(pages: DataFrame) -> DataFrame:
+    """Addresses in ``pages`` (page_id, url, html) that only show articles of other sites.
+
+    An article belongs to the site of the page with the smallest page_id that has it; a site's
+    www. and m. hosts are the same site. Pages without a host or text have no say.
     """
-    pages = spark.read.parquet(table_path(root, "pages")).select("page_id", "url")
-    rules = spark.createDataFrame(RULES, "entry string, verdict string")
-    spam = spark.createDataFrame([(s, "block") for s in SPAM_SITES], "entry string, verdict string")
+    shown = stored(pages.where(host_of(F.col("url")) != "").select(
+        "page_id", address_of(F.col("url")).alias("address"), article(F.col("html")).alias("text")).where(
+        "text != ''").select("page_id", "address", F.regexp_replace(
+            F.substring_index("address", "/", 1), r"^(?:www|m)\.", "").alias("site"),
+            F.md5("text").alias("text")), "articles")
+    owners = shown.groupBy("text").agg(F.min(F.struct(
+        F.isnull("page_id").alias("unnumbered"), "page_id", "site")).alias("owner"))
+    return shown.join(owners, "text").groupBy("address").agg(
+        F.every(F.col("site") != F.col("owner.site")).alias("copied")).where("copied").select("address")
+
+
+def judge(pages: DataFrame) -> DataFrame:
+    """Host, path, deciding rule and verdict of ``pages`` (page_id, url, html); others are allowed.
+
+    Rules come before the list of copies, which only decides where no rule does.
+    """
+    rules = pages.sparkSession.createDataFrame(RULES, "entry string, verdict string")
+    copies = stored(copied_pages(pages), "copies")
+    pages = pages.select("page_id", "url")
     found = stored(decide(pages, rules).select("url", F.col("entry").alias("rule"), "verdict"), "rules")
-    spam_found = decide(pages, spam).select("url", F.col("verdict").alias("listed"))
-    return pages.join(found, "url", "left").join(spam_found, "url", "left").select(
+    asked = pages.select("url").where("url is not null").distinct().select(
+        "url", address_of(F.col("url")).alias("address"))
+    listed = maybe_in(asked, "address", bloom_filter(copies, "address", FILTER_BLOCKS), FILTER_BLOCKS).join(
+        copies, "address").select("url", F.lit("block").alias("listed")).distinct()
+    return pages.join(found, "url", "left").join(listed, "url", "left").select(
         "page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "rule",
         F.coalesce("verdict", "listed", F.lit("allow")).alias("verdict"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page."""
+    return judge(spark.read.parquet(table_path(root, "pages")))

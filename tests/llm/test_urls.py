@@ -42,3 +42,23 @@ def test_empty_tables(spark):
     rules = frame(spark, urls.RULES, "entry string, verdict string")
     assert urls.decide(none, rules).count() == 0
     assert urls.decide(frame(spark, [("http://a.net/",)], "url string"), rules.limit(0)).count() == 0
+
+
+def test_copies_of_other_sites_are_blocked(spark):
+    def page(text, n):
+        return f"<html><nav>menu {n}</nav><article><p>{text}</p>\n</article><footer>{n}</footer></html>"
+
+    # Made-up pages; each comment says what the page is.
+    rows = [(1, "http://first.com/a", page("a long story", 1)),
+            (2, "https://copy.com/b?id=1#top", page("a  long <b>story</b>", 2)),  # copied
+            (3, "http://copy.com/b?id=2", page("own words", 3)),  # other query, own text
+            (4, "http://m.first.com/a", page("a long story", 4)),  # same site
+            (5, "http://copy.com/b?id=1", page("a long story", 5)),  # the copy again
+            (6, "http://x.example.net/en/", page("a long story", 6)),  # a rule allows it
+            (7, "http://mixed.com/", page("a long story", 7)), (8, "http://mixed.com/", page("news", 8)),
+            (9, None, page("own words", 9)), (10, "http://none.com/", None), (11, "http://void.com/", page("", 1)),
+            (None, "http://late.com/", page("own words", 1))]
+    got = {r["page_id"]: r["verdict"] for r in urls.judge(
+        frame(spark, rows, "page_id bigint, url string, html string")).collect()}
+    assert len(got) == len(rows)
+    assert {i for i, v in got.items() if v == "block"} == {2, 5, None}
