@@ -77,9 +77,15 @@ def decide(urls: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def address_of(url: Column) -> Column:
-    """Host, path and query of a URL: what tells pages apart, whatever the scheme and fragment."""
+    """Host, path and query of a URL: what tells pages apart, whatever the scheme and fragment.
+
+    The scheme's default port is left out, and an empty path is the same as ``/``.
+    """
+    scheme, host, path = F.lower(F.substring_index(url, "://", 1)), host_of(url), path_of(url)
+    usual = ((scheme == "http") & host.endswith(":80")) | ((scheme == "https") & host.endswith(":443"))
     query = F.regexp_extract(url, r"^(?s:.*?)://[^?#]*(\?[^#]*)", 1)
-    return F.concat(host_of(url), path_of(url), query)
+    return F.concat(F.when(usual, F.substring_index(host, ":", 1)).otherwise(host),
+                    F.when(path == "", "/").otherwise(path), query)
 
 
 def article(html: Column) -> Column:

@@ -62,3 +62,10 @@ def test_copies_of_other_sites_are_blocked(spark):
         frame(spark, rows, "page_id bigint, url string, html string")).collect()}
     assert len(got) == len(rows)
     assert {i for i, v in got.items() if v == "block"} == {2, 5, None}
+
+
+def test_one_address_for_all_forms_of_a_url(spark):
+    forms = {"http://A.org": "a.org/", "http://a.org:80/": "a.org/", "HTTPS://a.org:443?q=1#x": "a.org/?q=1",
+             "http://a.org:443/b": "a.org:443/b", "https://a.org:80": "a.org:80/", "http://a.org:8080/": "a.org:8080/"}
+    got = frame(spark, [(u,) for u in forms], "url string").select("url", urls.address_of("url").alias("a")).collect()
+    assert {r["url"]: r["a"] for r in got} == forms
