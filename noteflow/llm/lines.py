@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noteflow.llm.bloom import bloom_filter, maybe_in
-from noteflow.llm.text import let, running_total, words
+from noteflow.llm.text import BLANKS, let, running_total, words
 from noteflow.session import stored
 from noteflow.sources.tables import table_path
 
-#: Shorter lines are left alone: one word is too much of them.
+#: Shorter lines only go if an earlier one has the same words: one word is too much of them.
 MIN_WORDS = 8
 FILTER_BLOCKS = 1 << 17
 
@@ -110,20 +110,28 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, ...) without lines that repeat an earlier one; every row stays.
 
     Lines are ordered by doc_id and place; a line goes if an earlier line of any document equals
-    it or differs by one word, ignoring case. Lines under ``MIN_WORDS`` words stay. Adds
+    it or, from ``MIN_WORDS`` words on, differs by one word, ignoring case. Blank lines stay. Adds
     ``n_dropped_lines``. Null and empty texts stay as they are. A row given twice counts as one
     document: both copies keep the same lines.
     """
     docs = docs.drop("n_dropped_lines")
     texts = docs.select("doc_id", "text").where("text is not null")
-    found = _lines(texts).select("at", "key", _word_hashes(F.col("line")).alias("hs")).where(
-        F.size("hs") >= MIN_WORDS).select("at", "key", _halves(F.col("hs")).alias("halves"))
+    long = F.size("hs") >= MIN_WORDS
+    # Blank lines are told by the text: a test of the hashes would compute them twice.
+    found = _lines(texts).where(F.btrim("line", F.lit(BLANKS)) != "").select(
+        "at", "key", _word_hashes(F.col("line")).alias("hs")).select(
+        "at", F.when(long, F.col("key")).otherwise(F.xxhash64("hs")).alias("key"),
+        F.when(long, _halves(F.col("hs"))).alias("halves"))
     found = stored(found, "halves")
-    first = stored(found.groupBy("key").agg(F.min(F.struct("at", "halves")).alias("f")).select(
-        "key", "f.at", "f.halves"), "first")
-    near = near_lines(first, texts).withColumn("near", F.lit(True))
-    rule = first.select("key", F.col("at").alias("first")).join(near, "key", "left")
-    dropped = found.select("key", "at").join(rule, "key").where(
+    first = stored(found.groupBy("key").agg(
+        F.min(F.struct("at", "halves")).alias("f"), (F.count("*") > 1).alias("repeated")).select(
+        "key", "f.at", "f.halves", "repeated"), "first")
+    near = near_lines(first.where("halves is not null"), texts).withColumn("near", F.lit(True))
+    # Most lines occur once and are near no other; only the rest can lose a line.
+    rule = stored(first.select("key", F.col("at").alias("first"), "repeated").join(near, "key", "left").where(
+        "repeated or near").drop("repeated"), "rule")
+    lines = maybe_in(found.select("key", "at"), "key", bloom_filter(rule, "key", FILTER_BLOCKS), FILTER_BLOCKS)
+    dropped = lines.join(rule, "key").where(
         F.col("near").isNotNull() | (F.col("at") != F.col("first"))).groupBy(
         F.col("at.doc_id").alias("_id"), F.col("at.version").alias("_version")).agg(
         F.collect_set("at.number").alias("_dropped"))

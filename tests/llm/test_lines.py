@@ -19,13 +19,15 @@ def one_edit(a, b):
 
 
 def plain(rows):
-    seen, out = [], {}
+    seen, short, out = [], [], {}
     for d, text in sorted(rows):
         kept = []
         for line in text.split("\n"):
             ws = split(line)
             if len(ws) < MIN_WORDS:
-                kept.append(line)
+                if not ws or ws not in short:
+                    kept.append(line)
+                short.append(ws)
                 continue
             if not any(one_edit(ws, s) for s in seen):
                 kept.append(line)
@@ -62,3 +64,10 @@ def test_repeated_rows_and_empty_table(spark):
     got = sorted((r["doc_id"] or 0, r["text"]) for r in drop_repeated_lines(df).collect())
     assert got == [(0, "x " + line), (1, ""), (1, ""), (2, "end"), (3, "")]
     assert drop_repeated_lines(frame(spark, [])).count() == 0
+
+
+def test_short_lines_go_only_if_repeated(spark):
+    rows = [(1, "All rights reserved.\n\nRead more"), (2, "new\nAll rights reserved.\n\nread  more\nRead it"),
+            (3, "All rights waived.\nnew\n ")]
+    got = {r["doc_id"]: (r["text"], r["n_dropped_lines"]) for r in drop_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("new\n\nRead it", 2), 3: ("All rights waived.\n ", 1)}
