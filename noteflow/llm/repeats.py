@@ -55,15 +55,16 @@ def find_runs(docs: DataFrame, values: Values, gram: int, window: int) -> DataFr
 def shared_runs(runs: DataFrame) -> DataFrame:
     """Runs whose anchor occurs more than once, with what is known of their content.
 
-    Adds ``copies`` (runs of this content), ``first`` (the earliest of them: doc_id, lo) and
+    Adds ``copies`` (runs of this content), ``first`` (the earliest: doc_id, lo; null ids last) and
     ``mixed`` (the anchor has other content too). ``runs`` is a stored table.
     """
     anchors = runs.groupBy("anchor").agg(
         F.count("*").alias("rows"), (F.min("content") != F.max("content")).alias("mixed")).where(
         "rows > 1").drop("rows")
     shared = stored(runs.join(anchors, "anchor"), "shared")
-    contents = shared.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "lo")).alias("first")).where(
+    place = F.struct("doc_id", "lo")
+    contents = shared.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.coalesce(
+        F.min(F.when(F.col("doc_id").isNotNull(), place)), F.min(place)).alias("first")).where(
         "copies > 1")
     return shared.join(contents, ["anchor", "content"], "left").withColumns({
         "copies": F.coalesce("copies", F.lit(1)),

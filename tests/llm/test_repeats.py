@@ -62,6 +62,12 @@ def test_empty_tables_and_null_ids(spark):
     assert {r["n_removed"] for r in passages.drop_repeated_passages(rows).collect()} == {0}
 
 
+def test_a_row_without_id_is_never_the_earliest(spark):
+    text = " ".join(map(str, range(200)))
+    got = passages.drop_repeated_passages(frame(spark, [(None, text), (5, text), (9, text)])).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in got} == {None: 0, 5: 0, 9: 200}
+
+
 def test_suffix_ranks():
     data = np.frombuffer(b"banana bandana banana bandana" * 9 + b"x", np.uint8)
     rank = suffixes.suffix_ranks(data, 20)
