@@ -5,6 +5,7 @@ template words are hashed, and documents meet benchmark items on equal hashes. A
 size, made from the benchmark, drops nearly all windows of the documents before they are joined.
 The values behind the placeholders then have to be consistent: the same value of an item must
 always stand for the same value in the document, otherwise the likeness is a coincidence of form.
+Items too short for a window, or made mostly of values, are looked up by their actual words.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ DIGIT = (np.arange(256) >= 48) & (np.arange(256) < 58)
 UPPER = (np.arange(256) >= 65) & (np.arange(256) < 91)
 #: After one of these a capital letter begins a sentence, not a name.
 SENTENCE_END = np.isin(np.arange(256), [10, 33, 46, 58, 63])
-NUMBER, NAME, UNIT = (mix(np.array([k], np.uint64))[0] for k in (1, 2, 3))
+NUMBER, NAME, UNIT, LITERAL = (mix(np.array([k], np.uint64))[0] for k in (1, 2, 3, 4))
 
 
 def _word_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -70,20 +71,33 @@ def template(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return form, own, number | name | unit
 
 
-def _windows(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Places and hashes of the windows that count, with the text's words and placeholders."""
+def _windows(text: bytes, sizes: list[int] | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Places, hashes and literal sizes of the windows that count, and the text's values.
+
+    Literal windows hold actual words, as many as their size; template windows have size 0. A text
+    gets literal windows of the given ``sizes``; with None, only if it has no template window.
+    """
     form, own, slot = template(text)
     at = np.arange(max(0, len(form) - WINDOW + 1))
     filled = np.concatenate(([0], np.cumsum(slot)))
     at = at[filled[at + WINDOW] - filled[at] <= MAX_PLACEHOLDERS]
-    return at, stretch(running_hash(form), at, at + WINDOW), own, slot
+    if sizes is None:
+        sizes = [min(len(own), WINDOW)] if len(own) and not len(at) else []
+    places, marks, literal = [at], [stretch(running_hash(form), at, at + WINDOW)], [np.zeros(len(at), np.int32)]
+    for n in sizes:
+        at = np.arange(max(0, len(own) - n + 1))
+        places.append(at)
+        marks.append(mix(stretch(running_hash(own), at, at + n) ^ LITERAL))
+        literal.append(np.full(len(at), n, np.int32))
+    values = np.concatenate((np.where(slot, own, np.uint64(0)), np.zeros(WINDOW, np.uint64)))
+    return np.concatenate(places), np.concatenate(marks), np.concatenate(literal), values
 
 
-def template_windows(texts: DataFrame, bits: bytes | None = None) -> DataFrame:
-    """(id, at, window, slots) for the template windows of ``texts`` (id, text).
+def template_windows(texts: DataFrame, bits: bytes | None = None, sizes: list[int] | None = None) -> DataFrame:
+    """(id, at, window, literal, slots) for the windows of ``texts`` (id, text).
 
     ``slots`` holds the word at each placeholder, as a hash, and 0 elsewhere. With ``bits``, only
-    windows whose hash is in that filter.
+    windows whose hash is in that filter. ``literal`` and ``sizes``: see :func:`_windows`.
     """
     shared = texts.sparkSession.sparkContext.broadcast(bits)
 
@@ -91,30 +105,32 @@ def template_windows(texts: DataFrame, bits: bytes | None = None) -> DataFrame:
         listed = None if shared.value is None else np.frombuffer(shared.value, np.uint8)
         for batch in batches:
             for rows, group in text_groups(batch):
-                row, place, marks, slots = [], [], [], []
+                row, place, marks, literal, slots = [], [], [], [], []
                 for i, text in enumerate(group):
-                    at, window, own, slot = _windows(text)
+                    at, window, size, values = _windows(text, sizes)
                     if listed is not None:
                         bit = (window >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                         hit = listed[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0
-                        at, window = at[hit], window[hit]
+                        at, window, size = at[hit], window[hit], size[hit]
                     if len(at):
                         row.append(np.full(len(at), i))
                         place.append(at)
                         marks.append(window)
-                        slots.append(np.where(slot, own, 0)[at[:, None] + np.arange(WINDOW)].ravel())
+                        literal.append(size)
+                        slots.append(np.where(size[:, None] > 0, np.uint64(0),
+                                              values[at[:, None] + np.arange(WINDOW)]).ravel())
                 if row:
                     n = sum(map(len, row))
                     yield pa.RecordBatch.from_arrays(
                         [rows.column(0).take(pa.array(np.concatenate(row))),
                          pa.array(np.concatenate(place).astype(np.int32)),
-                         pa.array(np.concatenate(marks).view(np.int64)),
+                         pa.array(np.concatenate(marks).view(np.int64)), pa.array(np.concatenate(literal)),
                          pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * WINDOW,
                                                   np.concatenate(slots).astype(np.uint64).view(np.int64))],
-                        ["id", "at", "window", "slots"])
+                        ["id", "at", "window", "literal", "slots"])
 
     return texts.select(F.col("id").cast("bigint").alias("id"), "text").mapInArrow(
-        run, "id bigint, at int, window bigint, slots array<bigint>")
+        run, "id bigint, at int, window bigint, literal int, slots array<bigint>")
 
 
 def window_filter(windows: DataFrame) -> bytes:
@@ -133,14 +149,16 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, share) for each benchmark item that a document holds.
 
     ``docs`` has (doc_id, text), ``items`` (item_id, text). ``share`` is the part of the item's
-    windows found in the document with consistent values. Null texts and items shorter than a
-    window match nothing, nor do rows with a null id. Repeated rows count once.
+    windows found in the document with consistent values. An item shorter than a window is found
+    where all its words follow each other. Null texts and texts without words match nothing, nor do
+    rows with a null id. Repeated rows count once.
     """
     tests = stored(template_windows(items.where("item_id is not null").select(
         F.col("item_id").alias("id"), "text")).dropDuplicates(["id", "at", "window"]), "templates")
     sizes = tests.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("window").alias("size"))
+    literal = [r[0] for r in tests.where("literal > 0").select("literal").distinct().collect()]  # at most WINDOW
     found = stored(template_windows(docs.where("doc_id is not null").select(
-        F.col("doc_id").alias("id"), "text"), window_filter(tests)), "hits")
+        F.col("doc_id").alias("id"), "text"), window_filter(tests), literal), "hits")
     pairs = found.select(F.col("id").alias("doc_id"), "at", "window", "slots").join(tests.select(
         F.col("id").alias("item_id"), F.col("at").alias("item_at"), "window",
         F.col("slots").alias("item_slots")), "window")

@@ -37,3 +37,10 @@ def test_whole_items_are_found_and_others_left_alone(spark):
 def test_empty_tables(spark):
     assert leaks(spark, [], [(1, QUESTION)]) == {}
     assert leaks(spark, [(1, QUESTION)], []) == {}
+
+
+def test_short_items_and_items_of_values(spark):
+    items = [(1, "Who painted the blue door?"), (2, "7 12 19 44 3 8 21 5 90 6"), (3, "Rome"), (4, "?!")]
+    docs = [(1, "He asked: who painted the blue door, and left."), (2, "So 7, 12, 19, 44, 3, 8, 21, 5, 90, 6."),
+            (3, "Who painted the door blue? 12 7 19 44 3 8 21 5 9 6"), (4, "rome"), (5, "?!")]
+    assert leaks(spark, docs, items) == {(1, 1): 1, (2, 2): 1, (4, 3): 1}
