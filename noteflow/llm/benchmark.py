@@ -4,7 +4,8 @@ Texts become templates: numbers, names and units turn into typed placeholders. W
 template words are hashed, and documents meet benchmark items on equal hashes. A filter of fixed
 size, made from the benchmark, drops nearly all windows of the documents before they are joined.
 The values behind the placeholders then have to be consistent: the same value of an item must
-always stand for the same value in the document, otherwise the likeness is a coincidence of form.
+always stand for the same value in the document, otherwise the likeness is a coincidence of form
+and only windows with the item's actual words count.
 Items too short for a window, or made mostly of values, are looked up by their actual words.
 """
 
@@ -149,7 +150,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, share) for each benchmark item that a document holds.
 
     ``docs`` has (doc_id, text), ``items`` (item_id, text). ``share`` is the part of the item's
-    windows found in the document with consistent values. An item shorter than a window is found
+    windows found in the document, word for word or with consistent values. An item shorter than a window is found
     where all its words follow each other. Null texts and texts without words match nothing, nor do
     rows with a null id. Repeated rows count once.
     """
@@ -165,10 +166,13 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     # One passage is one shift between the places in the document and in the item.
     values = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
     passages = pairs.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("window").alias("windows"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
+        F.collect_set("window").alias("windows"),
+        F.collect_set(F.when(F.col("item_slots") == F.col("slots"), F.col("window"))).alias("copied"),
+        F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda p: p["item_slots"])))
-    return passages.where(consistent).groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).alias("n")).join(sizes, "item_id").select(
+    counted = F.when(consistent, F.col("windows")).otherwise(F.col("copied"))
+    return passages.groupBy("doc_id", "item_id").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list(counted)))).alias("n")).join(sizes, "item_id").select(
         "doc_id", "item_id", (F.col("n") / F.col("size")).alias("share")).where(F.col("share") >= MIN_SHARE)
 
 

@@ -44,3 +44,8 @@ def test_short_items_and_items_of_values(spark):
     docs = [(1, "He asked: who painted the blue door, and left."), (2, "So 7, 12, 19, 44, 3, 8, 21, 5, 90, 6."),
             (3, "Who painted the door blue? 12 7 19 44 3 8 21 5 9 6"), (4, "rome"), (5, "?!")]
     assert leaks(spark, docs, items) == {(1, 1): 1, (2, 2): 1, (4, 3): 1}
+
+
+def test_copies_with_one_inconsistent_value(spark):
+    got = leaks(spark, [(1, QUESTION.replace("than Anna", "than Clara"))], [(70, QUESTION)])
+    assert set(got) == {(1, 70)} and got[1, 70] < 1
