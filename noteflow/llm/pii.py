@@ -2,11 +2,12 @@
 
 Mail addresses, IP addresses, card and phone numbers are found by exact patterns. Wider
 patterns propose further spans, which may overlap those. A candidate that holds an exact find
-is a positive example, any other a negative one; boosted trees learn from its format and its
-surroundings, not from what makes the exact patterns exact. The features are yes/no questions,
+is a positive example, one that cannot be right or has nothing to speak for it a negative one; all
+others are open and count neither way, however many there are. Boosted trees learn from a candidate's
+format and its surroundings, not from what makes the exact patterns exact. The features are yes/no questions,
 so all candidates of the corpus sum up to one small table of feature combinations, and the
 trees are fitted on that. The threshold is the lowest score that keeps the promised precision on
-documents set aside. Candidates above it are added to the exact finds.
+the examples in documents set aside. Candidates above it are added to the exact finds.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ WIDE = {
     "email": r"(?<![\w.+-])[\w.+-]{2,64}+\x20?(?:@|[\[(]at[\])])\x20?[\w-]+(?:\x20?(?:\.|[\[(]dot[\])])\x20?[\w-]+)+",
 }
 CUES = r"(?i)\b(?:tel|phone|telefon|call|fax|mobile|mail|e-mail|contact|kontakt|card|karte|carte)\W*$"
+#: Dates and dotted quads.
+NO_PHONE = (r"^(?:(?:19|20)[0-9]{2}([.-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([.-])[0-9]{1,2}\2(?:19|20)[0-9]{2}"
+            r"|[0-9]+(?:\.[0-9]+){3})$")
 CONTEXT = 24
 TREES = 20
 RATE = 0.5
@@ -70,26 +74,43 @@ def exact(text: Column, kind: str) -> Column:
     return F.filter(spans(text, PATTERNS[kind]), lambda s: valid(kind, s["match"]))
 
 
+def _cued(text: Column, span: Column) -> Column:
+    """Whether a word before the candidate announces personal data."""
+    return F.substring(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1,
+                       F.least(span["start"], F.lit(CONTEXT))).rlike(CUES)
+
+
+def _unfounded(text: Column, span: Column, kind: str) -> Column:
+    """Whether a candidate without an exact find serves as a negative example.
+
+    Such are mail addresses whose domain does not end in letters, numbers too long for a phone,
+    dates, dotted quads, and plain digits that no word announces.
+    """
+    match = span["match"]
+    if kind == "email":
+        return ~match.rlike("[A-Za-z]{2}$")
+    return (F.length(_digits(match)) > 15) | match.rlike(NO_PHONE) | (match.rlike("^[0-9]+$") & ~_cued(text, span))
+
+
 def _questions(text: Column, span: Column, kind: str) -> list[Column]:
     """Yes/no features of a candidate."""
     match, size = span["match"], F.length(_digits(span["match"]))
-    before = F.substring(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1,
-                         F.least(span["start"], F.lit(CONTEXT)))
     return [F.lit(kind == "email"), size >= 10, size >= 12, size >= 14, match.contains("("),
-            match.contains("."), match.contains(" "), match.contains("-"), before.rlike(CUES)]
+            match.contains("."), match.contains(" "), match.contains("-"), _cued(text, span)]
 
 
 N_QUESTIONS = 9
 
 
 def _candidates(text: Column, kind: str, order: int) -> Column:
-    """Candidates as (start, order, kind, end, features, certain)."""
+    """Candidates as (start, order, kind, end, features, certain); ``certain`` is null for open ones."""
     def judge(s: Column) -> Column:
         bits = reduce(lambda a, b: a + b, [
             F.when(q, 1 << i).otherwise(0) for i, q in enumerate(_questions(text, s, kind))])
         certain = F.exists(F.array(*[F.size(exact(s["match"], k)) > 0 for k in PATTERNS]), lambda x: x)
         return F.struct(s["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"),
-                        s["end"].alias("end"), bits.alias("features"), certain.alias("certain"))
+                        s["end"].alias("end"), bits.alias("features"),
+                        F.when(certain, True).when(_unfounded(text, s, kind), False).alias("certain"))
 
     return F.transform(spans(text, WIDE[kind]), judge)
 
@@ -127,15 +148,18 @@ def apply(model: list[tuple[int, int, list[float]]], features: int) -> float:
     return sum(leaves[2 * (features >> i & 1) + (features >> j & 1)] for i, j, leaves in model)
 
 
-def accepted(counts: list[tuple[int, bool, bool, int]], precision: float = PRECISION) -> list[int]:
+def accepted(counts: list[tuple[int, bool | None, bool, int]], precision: float = PRECISION) -> list[int]:
     """Feature combinations whose score passes the threshold.
 
-    ``counts`` has (features, certain, held_out, n). The trees are fitted on one half; the
+    ``counts`` has (features, certain, held_out, n); open candidates (certain is None) are only
+    scored. The trees are fitted on one half; the
     threshold is the lowest score at which the candidates above it in the other half are right
     often enough.
     """
     halves: list[dict[int, tuple[float, float]]] = [{}, {}]
     for features, certain, held_out, n in counts:
+        if certain is None:
+            continue
         no, yes = halves[held_out].get(features, (0, 0))
         halves[held_out][features] = (no, yes + n) if certain else (no + n, yes)
     model = boost(halves[0])
@@ -172,7 +196,7 @@ def find(docs: DataFrame) -> DataFrame:
         "c.features", "c.certain", "_half").count().collect()
     good = accepted([(r["features"], r["certain"], r["_half"], r["count"]) for r in counts])
     return table.select(*others, "exact", F.transform(F.filter(
-        "_wide", lambda c: ~c["certain"] & c["features"].isin(good)), lambda c: F.struct(
+        "_wide", lambda c: ~F.coalesce(c["certain"], F.lit(False)) & c["features"].isin(good)), lambda c: F.struct(
             c["start"].alias("start"), c["order"].alias("order"), c["kind"].alias("kind"),
             c["end"].alias("end"))).alias("added"))
 

@@ -62,6 +62,17 @@ def test_added_spans_look_like_certain_ones(spark):
     assert not any(found[i] for i in range(600))
 
 
+def test_common_formats_without_exact_finds_are_added(spark):
+    rng = random.Random(6)
+    number = lambda: f"({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+    rows = [(i, f"call +1 {number()} or write to ann{i}@mail.example.org, not {rng.randint(10**6, 10**8)}")
+            for i in range(300)]
+    rows += [(1000 + i, f"call {number()} or write to ann{i} [at] mail [dot] org") for i in range(900)]
+    found = {r["doc_id"]: r["added"] for r in pii.find(frame(spark, rows)).collect()}
+    assert all([s["kind"] for s in found[1000 + i]] == ["phone", "email"] for i in range(900))
+    assert not any(found[i] for i in range(300))
+
+
 def test_secrets_and_ledger(spark):
     rows = texts(["password", "Token", "api_key", "=", ":", "'", '"', " ", "AKIA", "ABCDEFGH12345678", "abc",
                   "0123456789abcdef", "secret=", "é", "\n", "x/y", "ſecret: abcdefgh", "-"], 2)
