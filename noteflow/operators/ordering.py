@@ -22,16 +22,23 @@ def chunk_of(col: Column, size: int = CHUNK) -> Column:
     return F.floor(col / F.lit(size)).cast("bigint")
 
 
-def _join_back(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
-    """Left-join a per-chunk summary derived from ``rows`` back onto ``rows``.
+def _chunk_key(group: list[str], chunk: list[Column]) -> Column:
+    """Group and chunk as one struct. It is never null itself and compares nulls as equal, so a
+    plain equi-join matches null keys and keeps the rows where their window shuffled them."""
+    return F.struct(*[F.col(g).alias(f"g{i}") for i, g in enumerate(group)],
+                    *[c.alias(f"c{i}") for i, c in enumerate(chunk)])
 
-    The keys are matched null-safely, so Spark infers no extra not-null filters on
-    one side only; both sides then share one scan and one shuffle of the input.
-    """
-    renamed = summary.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                             *[c for c in summary.columns if c not in keys])
-    cond = [rows[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
-    return rows.join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])
+
+def _over_chunks(group: list[str], chunk: list) -> tuple[list[Column], list[Column]]:
+    """Partition and order columns of a window over a summary with the key ``_chunk_key``."""
+    return ([F.col(f"_chunk_key.g{i}") for i in range(len(group))],
+            [F.col(f"_chunk_key.c{i}") for i in range(len(chunk))])
+
+
+def _join_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    summary = summary.withColumnRenamed("_chunk_key", "_summary_key")
+    return rows.join(summary, F.col("_chunk_key") == F.col("_summary_key"), "left").drop(
+        "_chunk_key", "_summary_key")
 
 
 def with_previous(df: DataFrame, group: list[str], chunk: list[str], order: list[str],
@@ -39,20 +46,19 @@ def with_previous(df: DataFrame, group: list[str], chunk: list[str], order: list
     """Add ``out``: ``value`` of the previous row by ``order`` within ``group``.
 
     ``chunk`` columns must be non-decreasing along ``order`` inside a group. The first
-    row of a group gets null. The chunk summary (each chunk's last value) comes from
-    the same windowed rows, so the input is scanned and shuffled once.
+    row of a group gets null. The last value of each chunk is carried to the next one.
     """
-    keys = [*group, *chunk]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    rows = (df.withColumn("_prev_in_chunk", F.lag(value).over(w))
+    w = Window.partitionBy("_chunk_key").orderBy(*order)
+    rows = (df.withColumn("_chunk_key", _chunk_key(group, [F.col(c) for c in chunk]))
+            .withColumn("_prev_in_chunk", F.lag(value).over(w))
             .withColumn("_first_in_chunk", F.row_number().over(w) == 1)
             .withColumn("_last_in_chunk", F.lead(F.lit(1)).over(w).isNull()))
-    last = rows.filter("_last_in_chunk").select(*keys, F.col(value).alias("_last"))
-    wc = Window.partitionBy(*group).orderBy(*chunk)
-    carry = last.withColumn("_carry", F.lag("_last").over(wc)).drop("_last")
-    joined = _join_back(rows, carry, keys)
-    return (joined.withColumn(out, F.when(F.col("_first_in_chunk"), F.col("_carry"))
-                              .otherwise(F.col("_prev_in_chunk")))
+    groups, chunks = _over_chunks(group, chunk)
+    carry = rows.filter("_last_in_chunk").select(
+        "_chunk_key", F.lag(value).over(Window.partitionBy(*groups).orderBy(*chunks)).alias("_carry"))
+    return (_join_summary(rows, carry)
+            .withColumn(out, F.when(F.col("_first_in_chunk"), F.col("_carry"))
+                        .otherwise(F.col("_prev_in_chunk")))
             .drop("_prev_in_chunk", "_first_in_chunk", "_last_in_chunk", "_carry"))
 
 
@@ -61,18 +67,15 @@ def rank_from(df: DataFrame, group: list[str], bucket: Column, order: list[str],
     """Add ``out``: the 0-based rank of each row by ``order`` within ``group``.
 
     ``bucket`` must be non-decreasing along ``order``. Rows are numbered inside each
-    ``(group, bucket)`` window; the bucket sizes, taken from the same windowed rows,
-    give running starts over the (small) bucket summary, which is joined back.
+    ``(group, bucket)``; bucket sizes, counted where the rows are read, give running starts.
+    ``df`` is read twice, the second time for its keys only: pass a stored table when its rows
+    are costly to make, and join long texts to the ranks afterwards.
     """
-    w = Window.partitionBy(*group, "_bucket").orderBy(*order)
-    whole = Window.partitionBy(*group, "_bucket")
-    b = (df.withColumn("_bucket", bucket)
-         .withColumn("_rn", F.row_number().over(w))
-         .withColumn("_n", F.count(F.lit(1)).over(whole)))
-    counts = b.filter(F.col("_rn") == 1).select(*group, "_bucket", "_n")
-    wb = (Window.partitionBy(*group).orderBy("_bucket")
-          .rowsBetween(Window.unboundedPreceding, -1))
-    starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(wb), F.lit(0))).drop("_n")
-    return (_join_back(b.drop("_n"), starts, [*group, "_bucket"])
-            .withColumn(out, (F.col("_start") + F.col("_rn") - 1).cast("bigint"))
-            .drop("_bucket", "_start", "_rn"))
+    keyed = df.withColumn("_chunk_key", _chunk_key(group, [bucket]))
+    groups, chunks = _over_chunks(group, [bucket])
+    before = (Window.partitionBy(*groups).orderBy(*chunks).rowsBetween(Window.unboundedPreceding, -1))
+    starts = keyed.groupBy("_chunk_key").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_chunk_key", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    rows = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy("_chunk_key").orderBy(*order)))
+    return (_join_summary(rows, starts)
+            .withColumn(out, (F.col("_start") + F.col("_rn") - 1).cast("bigint")).drop("_start", "_rn"))

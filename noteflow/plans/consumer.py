@@ -94,8 +94,8 @@ def consumer_outcomes(records: DataFrame, routes: DataFrame, now: str,
 
     ``quarantined`` with its reason, else ``unrouted`` without a usable destination,
     else ``written`` with the destination and the rendered entry. With ``keep_raw``
-    quarantined rows also carry their ``key``, ``value`` and ``timestamp`` (null on
-    other rows), so the dead letters come from the same pass; with ``keep_id`` every row
+    every row has the record's ``timestamp`` and quarantined rows their ``key`` and ``value``
+    (null on other rows), so the dead letters come from the same pass; with ``keep_id`` every row
     has the note's ``google_task_id``. Every record goes
     through one pipeline (decode, defaults, broadcast route lookup), so the log is
     read and decoded once.
@@ -110,7 +110,7 @@ def consumer_outcomes(records: DataFrame, routes: DataFrame, now: str,
     outcome = (F.when(~ok, F.lit("quarantined")).when(usable, F.lit("written"))
                .otherwise(F.lit("unrouted")))
     raw_cols = [F.when(~ok, F.col("key")).alias("key"), F.when(~ok, F.col("value")).alias("value"),
-                F.when(~ok, F.col("record_timestamp")).alias("timestamp")] if keep_raw else []
+                F.col("record_timestamp").alias("timestamp")] if keep_raw else []
     return rendered.select(*POSITION, outcome.alias("outcome"), "reason",
                            F.when(usable, F.col("destination")).alias("destination"),
                            F.when(usable, F.col("entry")).alias("entry"), *raw_cols,
@@ -223,7 +223,7 @@ def notebook_positions(entries: DataFrame, start: DataFrame | None = None) -> Da
         .drop("_r", "_before")
 
 
-INDEX = "destination string, position long, partition int, offset long, entry string"
+INDEX = "destination string, position long, partition int, offset long"
 
 
 def append_notebooks(entries: DataFrame, out: str, batch_id: int) -> DataFrame:
@@ -233,14 +233,15 @@ def append_notebooks(entries: DataFrame, out: str, batch_id: int) -> DataFrame:
     because positions continue from the batches before it.
     """
     spark = entries.sparkSession
+    added = spark.read.parquet(sinks.write_batch(entries.select(*sinks.NOTEBOOK_ORDER, "entry"),
+                                                 f"{out}/entries", batch_id))
     earlier = sinks.read_batches(spark, f"{out}/index", INDEX, before=batch_id)
     start = earlier.groupBy("destination").agg(F.count(F.lit(1)).alias("n"))
-    placed = notebook_positions(entries, start)
-    index_path = sinks.write_batch(placed.select("destination", "position", "partition", "offset",
-                                                 "entry"), f"{out}/index", batch_id)
-    index = spark.read.parquet(index_path)
-    sinks.write_notebooks(index, f"{out}/notebooks", batch_id)
-    return index.drop("entry")
+    placed = notebook_positions(added.drop("entry"), start)
+    index_path = sinks.write_batch(placed.select("destination", "position", "partition", "offset"),
+                                   f"{out}/index", batch_id)
+    sinks.write_notebooks(added, f"{out}/notebooks", batch_id)
+    return spark.read.parquet(index_path)
 
 
 def write_notebooks(spark: SparkSession, root: str, now: str = RUN_NOW,

@@ -8,15 +8,17 @@ same input again publishes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noteflow import schemas
 from noteflow.functions.hashing import key_partition
+from noteflow.functions.timeutil import EPOCH, utc_literal
 from noteflow.operators import codec, routing
 from noteflow.operators import tasks as ops
 from noteflow.operators.joins import broadcast_if_small
-from noteflow.operators.log import partition_stats
 from noteflow.operators.ordering import chunk_of, rank_from
 from noteflow.plans.common import (PUBLISH_PARTITIONS, PUBLISH_TOPIC, TASK_LIST, WRITER_GROUP,
                                    table)
@@ -40,14 +42,12 @@ def current_pending(tasks: DataFrame, lists: DataFrame, list_name: str) -> DataF
     return current.filter(ops.is_pending(F.col("status"), F.col("hidden")))
 
 
-def producer_outcomes(pending: DataFrame, n: int = PUBLISH_PARTITIONS,
-                      highs: DataFrame | None = None) -> DataFrame:
-    """Outcome and note of each pending task, numbered for the log when published.
+def try_tasks(pending: DataFrame, n: int = PUBLISH_PARTITIONS) -> DataFrame:
+    """Note, outcome and log partition of each pending task row.
 
     ``skipped`` for text that is only hashtags with blank notes; ``rejected`` when the
-    UTF-8 bytes of title plus content exceed 1,000,000; else ``published``, with
-    partition from the category's MD5 prefix and offset ``high + rank by seq`` within
-    the partition (``highs``: ``partition, high`` of the existing log; none is 0).
+    UTF-8 bytes of title plus content exceed 1,000,000; else ``published``, with the
+    partition from the category's MD5 prefix (null for the others).
     """
     parsed = ops.mark_dropped(ops.parse_tags(pending))
     note = ops.note_columns(parsed)
@@ -56,19 +56,42 @@ def producer_outcomes(pending: DataFrame, n: int = PUBLISH_PARTITIONS,
     size = F.octet_length("title") + F.octet_length("content")
     outcome = (F.when(F.col("dropped"), F.lit("skipped"))
                .when(size > MAX_NOTE_BYTES, F.lit("rejected")).otherwise(F.lit("published")))
-    published = F.col("outcome") == "published"
-    # Rows that are not published share a null partition and are numbered apart from
-    # the published ones; their offset is then cleared. One pass, no union.
-    notes = notes.withColumn("outcome", outcome).withColumn(
-        "partition", F.when(published, key_partition(F.encode(F.col("category"), "UTF-8"),
-                                                     F.col("seq"), n)))
-    ranked = rank_from(notes, ["partition"], chunk_of(F.col("seq")), ["seq"], "_rank")
-    if highs is not None:
-        ranked = ranked.join(broadcast_if_small(highs.select("partition", "high")), "partition", "left")
-    else:
-        ranked = ranked.withColumn("high", F.lit(0).cast("bigint"))
-    offset = F.when(published, F.coalesce("high", F.lit(0)) + F.col("_rank")).cast("bigint")
-    return ranked.withColumn("offset", offset).drop("_rank", "high")
+    notes = notes.withColumn("outcome", outcome)
+    return notes.withColumn("partition", F.when(
+        F.col("outcome") == "published", key_partition(F.encode(F.col("category"), "UTF-8"), F.col("seq"), n)))
+
+
+def publish_pending(pending: DataFrame, out: str, batch_id: int, topic: str,
+                    n: int = PUBLISH_PARTITIONS) -> DataFrame:
+    """Try to publish pending tasks (one row each) as one batch under ``out``.
+
+    Writes, in order: the outcomes, the offsets given to published notes, the log batch, the
+    next offsets, the receipts and last the completions. What an interrupted run of the batch
+    has written is kept, so the log never differs from the outcomes. Offsets go on from the
+    table of next offsets: no log record is read. Only narrow columns are ranked.
+    """
+    spark = pending.sparkSession
+    notes = spark.read.parquet(sinks.write_once(try_tasks(pending, n), f"{out}/outcomes", batch_id))
+    published = notes.filter(F.col("outcome") == "published").select("task_id", "seq", "partition")
+    highs = sinks.next_offsets(spark, f"{out}/next_offsets", before=batch_id).filter(
+        F.col("topic") == topic).select("partition", "high")
+    ranked = rank_from(published, ["partition"], chunk_of(F.col("seq")), ["seq"], "_rank").join(
+        highs, "partition", "left")
+    offsets = spark.read.parquet(sinks.write_once(ranked.select(
+        "task_id", "partition", (F.coalesce("high", F.lit(0)) + F.col("_rank")).alias("offset")),
+        f"{out}/offsets", batch_id))
+    result = notes.join(offsets.select("task_id", "offset"), "task_id", "left")
+    sent = result.filter(F.col("outcome") == "published")
+    sinks.publish(codec.encode_notes(sent, keep=("partition", "offset")).select(
+        F.lit(topic).alias("topic"), "partition", "offset", "key", "value",
+        F.current_timestamp().alias("timestamp")), f"{out}/log", batch_id)
+    sinks.save_next_offsets(offsets.withColumn("topic", F.lit(topic)), f"{out}/next_offsets", batch_id)
+    sinks.write_batch(sent.select(F.lit(topic).alias("topic"), "partition", "offset",
+                                  F.encode(F.col("category"), "UTF-8").alias("key"),
+                                  F.lit(None).cast("string").alias("error")), f"{out}/receipts", batch_id)
+    sinks.write_batch(notes.filter(F.col("outcome").isin("published", "skipped")).select(
+        F.col("task_id").alias("id"), "list_id", "outcome"), f"{out}/completions", batch_id)
+    return result
 
 
 OUTCOME_COLUMNS = ["task_id", "outcome", "title", "content", "category", "tags", "partition",
@@ -78,33 +101,15 @@ OUTCOME_COLUMNS = ["task_id", "outcome", "title", "content", "category", "tags",
 def run_producer(spark: SparkSession, tasks: DataFrame, lists: DataFrame, out: str,
                  batch_id: int | None = None, list_name: str = TASK_LIST, topic: str = PUBLISH_TOPIC,
                  n: int = PUBLISH_PARTITIONS) -> DataFrame:
-    """One producer run writing under ``out``: outcomes, log batch, receipts, then
-    completions. Returns the full outcome table of the run as written. ``batch_id`` is the
+    """One producer run over the list's pending tasks that no earlier run completed, writing
+    under ``out`` (see ``publish_pending``). Returns the outcome table of the run. ``batch_id`` is the
     batch to write, by default the one after the last complete run."""
     if batch_id is None:
         batch_id = sinks.next_batch(spark, f"{out}/completions")
     done_ids = sinks.read_batches(spark, f"{out}/completions", COMPLETIONS, before=batch_id)
     pending = current_pending(tasks, lists, list_name).join(
         done_ids.select("id").distinct(), "id", "left_anti")
-    log = sinks.read_log_batches(spark, f"{out}/log", before=batch_id) \
-        .filter(F.col("topic") == topic)
-    highs = partition_stats(log).select("partition", "high")
-    outcomes = producer_outcomes(pending, n, highs)
-    path = sinks.write_batch(outcomes, f"{out}/outcomes", batch_id)
-    result = spark.read.parquet(path)
-    published = result.filter(F.col("outcome") == "published")
-    records = codec.encode_notes(published, keep=("partition", "offset"))
-    records = records.select(F.lit(topic).alias("topic"), "partition", "offset", "key", "value",
-                             F.current_timestamp().alias("timestamp"))
-    sinks.publish(records, f"{out}/log", batch_id)
-    receipts = published.select(F.lit(topic).alias("topic"), "partition", "offset",
-                                F.encode(F.col("category"), "UTF-8").alias("key"),
-                                F.lit(None).cast("string").alias("error"))
-    sinks.write_batch(receipts, f"{out}/receipts", batch_id)
-    completions = result.filter(F.col("outcome").isin("published", "skipped")).select(
-        F.col("task_id").alias("id"), "list_id", "outcome", F.lit(batch_id).cast("long").alias("batch"))
-    sinks.write_batch(completions.drop("batch"), f"{out}/completions", batch_id)
-    return result
+    return publish_pending(pending, out, batch_id, topic, n)
 
 
 def publish_task_notes(spark: SparkSession, root: str, list_name: str = TASK_LIST,
@@ -201,20 +206,17 @@ def sync_outcomes(published: DataFrame, routes: DataFrame) -> DataFrame:
         F.when(written, F.col("entry")).alias("entry"))
 
 
-def sync_tasks_to_notebooks(spark: SparkSession, root: str, list_name: str = TASK_LIST,
-                            out: str | None = None) -> DataFrame:
-    """End-to-end run: publish the list's pending tasks, complete them, and write each
-    published note's entry to its notebook, then record the consumer's commits.
+def sync_run(spark: SparkSession, tasks: DataFrame, lists: DataFrame, routes: DataFrame, out: str,
+             batch: int, list_name: str = TASK_LIST) -> DataFrame:
+    """One run of producer and consumer over ``tasks``, as batch ``batch`` under ``out``.
 
-    A further run into the same folder ``out`` handles only tasks that are pending since; a run
-    that was interrupted before its commits is done again.
+    Tasks that earlier batches published or skipped are left out. The consumer's commits are
+    written last; a run that was interrupted before them is done again. Returns the consumer's
+    part: one row per published task.
     """
-    out = out or run_dir(spark, "sync_tasks_to_notebooks")
-    batch = sinks.next_batch(spark, f"{out}/commits")
-    outcomes = run_producer(spark, table(spark, root, "tasks"), table(spark, root, "task_lists"),
-                            f"{out}/producer", batch, list_name)
+    outcomes = run_producer(spark, tasks, lists, f"{out}/producer", batch, list_name)
     published = outcomes.filter(F.col("outcome") == "published")
-    result = sync_outcomes(published, validate_routes(table(spark, root, "routes")))
+    result = sync_outcomes(published, validate_routes(routes))
     path = sinks.write_batch(result.join(published.select("task_id", "partition", "offset"),
                                          "task_id"), f"{out}/consumer", batch)
     done = spark.read.parquet(path)
@@ -226,6 +228,60 @@ def sync_tasks_to_notebooks(spark: SparkSession, root: str, list_name: str = TAS
     return done.select("task_id", "category", "outcome", "destination", "entry")
 
 
+def sync_tasks_to_notebooks(spark: SparkSession, root: str, list_name: str = TASK_LIST,
+                            out: str | None = None) -> DataFrame:
+    """End-to-end run: publish the list's pending tasks, complete them, and write each
+    published note's entry to its notebook, then record the consumer's commits.
+
+    A further run into the same folder ``out`` handles only tasks that are pending since.
+    """
+    out = out or run_dir(spark, "sync_tasks_to_notebooks")
+    return sync_run(spark, table(spark, root, "tasks"), table(spark, root, "task_lists"),
+                    table(spark, root, "routes"), out, sinks.next_batch(spark, f"{out}/commits"), list_name)
+
+
+SCHEDULE = ("2024-02-01 00:00", "2024-03-01 00:00", "2024-04-01 00:00")
+
+
+def scheduled_run(spark: SparkSession, tasks: DataFrame, lists: DataFrame, routes: DataFrame, out: str,
+                  run_at: str, list_name: str = TASK_LIST) -> None:
+    """The run of a schedule at ``run_at`` (UTC), over what was fetched before that time.
+
+    Its batch is the minute of the run, so repeating a run does nothing. Runs must go forward in
+    time: one that is older than the last complete run raises ValueError.
+    """
+    minute = (dt.datetime.fromisoformat(run_at).replace(tzinfo=dt.timezone.utc) - EPOCH) // dt.timedelta(minutes=1)
+    following = sinks.next_batch(spark, f"{out}/commits")
+    if following == minute + 1:
+        return
+    if following > minute + 1:
+        raise ValueError(f"a run later than {run_at} is complete")
+    sync_run(spark, tasks.filter(F.col("fetched_at") < utc_literal(run_at)), lists, routes, out, minute, list_name)
+
+
+def scheduled_outcomes(spark: SparkSession, out: str) -> DataFrame:
+    """What every scheduled run under ``out`` did with each task it handled."""
+    tried = sinks.read_batches(spark, f"{out}/producer/outcomes", "task_id string, outcome string")
+    ended = sinks.read_batches(spark, f"{out}/consumer",
+                               "task_id string, outcome string, destination string, entry string")
+    return tried.withColumnRenamed("outcome", "_tried").join(ended, ["batch", "task_id"], "left").select(
+        F.timestamp_seconds(F.col("batch") * 60).alias("run_at"), "task_id",
+        F.coalesce("outcome", "_tried").alias("outcome"), "destination", "entry")
+
+
+def scheduled_task_sync(spark: SparkSession, root: str, runs: tuple[str, ...] = SCHEDULE,
+                        list_name: str = TASK_LIST, out: str | None = None) -> DataFrame:
+    """Producer and consumer on a schedule over one folder, each run going on from the last.
+
+    A rejected task stays pending and is tried again by later runs.
+    """
+    out = out or run_dir(spark, "scheduled_task_sync")
+    for run_at in runs:
+        scheduled_run(spark, table(spark, root, "tasks"), table(spark, root, "task_lists"),
+                      table(spark, root, "routes"), out, run_at, list_name)
+    return scheduled_outcomes(spark, out)
+
+
 def run_counts(spark: SparkSession, root: str, list_name: str = TASK_LIST) -> DataFrame:
     """Outcome counts of one producer run and one consumer run."""
     prod = run_producer(spark, table(spark, root, "tasks"), table(spark, root, "task_lists"),

@@ -24,19 +24,37 @@ def routes_frame(spark: SparkSession, mapping: Mapping[str, str]) -> DataFrame:
     return spark.createDataFrame(list(mapping.items()), schemas.ROUTES)
 
 
+def _plain_values(node):
+    """A YAML node with every scalar as the text it holds; an empty value, ``~`` or ``null`` is None."""
+    import yaml
+
+    if isinstance(node, yaml.MappingNode):
+        return [(str(key.value), _plain_values(value)) for key, value in node.value]
+    if isinstance(node, yaml.SequenceNode):
+        return [_plain_values(v) for v in node.value]
+    return None if node.style is None and node.value in ("", "~", "null") else node.value
+
+
+def read_settings(text: str) -> dict:
+    """The sections of a YAML configuration text, each a list of (name, value) pairs.
+
+    Names and values are text exactly as written: ``no``, ``012`` and ``1.50`` are not converted.
+    """
+    import yaml
+
+    node = yaml.compose(text)
+    return dict(_plain_values(node)) if isinstance(node, yaml.MappingNode) else {}
+
+
 def routes_from_yaml(spark: SparkSession, text: str, section: str = "routing") -> DataFrame:
     """A routes table from the ``routing`` mapping of a YAML configuration text.
 
     Keys and values are taken as text exactly as written; a value left empty in the
     YAML (null) is kept as null, so validation rejects it.
     """
-    import yaml
-
-    config = yaml.safe_load(text) or {}
-    mapping = config.get(section) or {}
-    if not isinstance(mapping, Mapping):
+    pairs = read_settings(text).get(section) or []
+    if not isinstance(pairs, list) or not all(isinstance(p, tuple) for p in pairs):
         raise RoutingError(f"'{section}' is not a mapping")
-    pairs = [(str(k), None if v is None else str(v)) for k, v in mapping.items()]
     return spark.createDataFrame(pairs, schemas.ROUTES)
 
 

@@ -7,6 +7,8 @@ the others alone; readers take batch folders in name order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,6 +37,30 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet",
     return path
 
 
+def write_once(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> str:
+    """Write one batch under ``root`` unless it is there already, and return its path.
+
+    The rows are staged in a hidden folder and renamed into place, so a reader (a stream that
+    follows ``root``, for one) sees a whole batch or none, and a replay never changes a batch
+    that others may have read. The rename is atomic on HDFS and local disks.
+    """
+    spark = df.sparkSession
+    path = batch_path(root, batch_id)
+    if path_exists(spark, path):
+        return path
+    staged = f"{root.rstrip('/')}/_staged/{batch_name(batch_id)}-{uuid.uuid4().hex[:12]}"
+    writer = df.write.format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(staged)
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(staged), jvm.org.apache.hadoop.fs.Path(path)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {staged} to {path}")
+    return path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
@@ -43,6 +69,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` if it is missing."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
+
 def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
     """All batches written under ``root`` (optionally only those before ``before``).
 
@@ -57,8 +89,9 @@ def read_batches(spark: SparkSession, root: str, schema, before: int | None = No
     return df if before is None else df.filter(F.col("batch") < before)
 
 
-def latest_batch(spark: SparkSession, root: str) -> str | None:
+def latest_batch(spark: SparkSession, root: str, before: int | None = None) -> str | None:
     """Path of the newest complete batch folder under ``root`` (by batch id), or None.
+    With ``before``, only batches of smaller id count.
 
     A folder counts once its write has committed (Spark's ``_SUCCESS`` marker), so a
     reader never sees a batch that is still being written.
@@ -71,6 +104,8 @@ def latest_batch(spark: SparkSession, root: str) -> str | None:
     names = sorted(st.getPath().getName() for st in fs.listStatus(base)
                    if st.isDirectory() and st.getPath().getName().startswith("batch=")
                    and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+    if before is not None:
+        names = [n for n in names if int(n.split("=", 1)[1]) < before]
     return f"{root.rstrip('/')}/{names[-1]}" if names else None
 
 
@@ -92,11 +127,33 @@ def publish(records: DataFrame, log_root: str, batch_id: int) -> str:
 
     ``records`` has the log columns (``topic, partition, offset, key, value,
     timestamp``); the batch is laid out by topic and partition, so readers prune on
-    both. A replay of the batch overwrites it with the same rows.
+    both. The batch appears whole, and a replay leaves it as it is: consumers may have
+    read it.
     """
     cols = [f.name for f in schemas.RECORDS.fields]
-    return write_batch(records.select(*cols), log_root, batch_id,
-                       partition_by=["topic", "partition"])
+    return write_once(records.select(*cols), log_root, batch_id, partition_by=["topic", "partition"])
+
+
+NEXT_OFFSETS = "topic string, partition int, high long"
+
+
+def next_offsets(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """``topic, partition, high``: the next offset of each log partition that has records.
+
+    Kept beside the log by ``save_next_offsets``, so publishing reads no log record.
+    """
+    path = latest_batch(spark, root, before)
+    if path is None:
+        return spark.createDataFrame([], NEXT_OFFSETS)
+    return spark.read.schema(NEXT_OFFSETS).parquet(path)
+
+
+def save_next_offsets(published: DataFrame, root: str, batch_id: int) -> str:
+    """Write the next offsets after a batch of ``published`` records (topic, partition, offset)."""
+    ends = published.select("topic", "partition", (F.col("offset") + 1).alias("high"))
+    known = next_offsets(published.sparkSession, root, before=batch_id)
+    return write_batch(ends.unionByName(known).groupBy("topic", "partition").agg(F.max("high").alias("high"))
+                       .coalesce(1), root, batch_id)
 
 
 def publish_kafka(records: DataFrame, servers: str, topic: str, acks: str = "all",

@@ -14,14 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from noteflow import schemas
 from noteflow.functions.timeutil import utc_wall
 from noteflow.operators import codec, routing
 from noteflow.operators import monitor as M
 from noteflow.operators import tasks as ops
-from noteflow.operators.log import partition_stats
 from noteflow.sources import sinks
+from noteflow.sources.keyed import merge_keyed, read_for, read_keyed
 from noteflow.sources.routes import load_routes
 from noteflow.streaming.sources import apply_trigger
 
@@ -157,7 +158,7 @@ def start_route_notebooks(records: DataFrame, routes: DataFrame, out: str, check
         spark = df.sparkSession
         now = spark.range(1).select(
             F.date_format(utc_wall(F.current_timestamp()), "yyyy-MM-dd HH:mm")).first()[0]
-        outcomes = consumer_outcomes(df, valid, now, keep_raw=True)
+        outcomes = consumer_outcomes(df, valid, now, keep_raw=True, keep_id=True)
         path = sinks.write_batch(outcomes, f"{out}/outcomes", batch_id)
         done = spark.read.parquet(path)
         entries = done.filter(F.col("outcome") == "written").select(
@@ -190,76 +191,96 @@ def newest(rows: DataFrame) -> DataFrame:
 
 
 def read_task_state(spark: SparkSession, out: str) -> DataFrame:
-    """The current task state: the newest row per id over every merged batch."""
-    changes = sinks.read_batches(spark, f"{out}/changes", schemas.TASKS)
-    return newest(changes.drop("batch"))
+    """The current task state."""
+    return read_keyed(spark, f"{out}/state", schemas.TASKS)
 
 
 def start_task_state(tasks: DataFrame, out: str, checkpoint: str,
                      once: bool = True) -> StreamingQuery:
     """Merge each batch of fetch rows into the task state table.
 
-    The newest row per id (later ``fetched_at``, or equal with larger ``seq``) is a
-    streaming aggregation, so the state lives in Spark's state store and survives
-    restarts through the checkpoint. In update mode each batch emits the current row
-    of every id it touched, written to ``out/changes/batch=<id>``; the state table is
-    the newest row per id over all changes. Late and repeated rows change nothing,
-    and a replayed batch rewrites the same change set.
+    A row replaces the stored one if its ``fetched_at`` is later, or equal with a larger
+    ``seq``. Late and repeated rows change nothing, nor does a replayed batch. Only the
+    buckets of the table that a batch touches are read and written.
     """
-    latest = F.max_by(F.struct(*[F.col(c) for c in STATE_COLUMNS if c != "id"]),
-                      F.struct("fetched_at", "seq"))
-    agg = tasks.groupBy("id").agg(latest.alias("r"))
-
     def handle(df, batch_id):
-        rows = df.select("id", *[F.col(f"r.{c}").alias(c) for c in STATE_COLUMNS if c != "id"])
-        sinks.write_batch(rows.select(*[f.name for f in schemas.TASKS.fields]),
-                          f"{out}/changes", batch_id)
+        fields = [f.name for f in schemas.TASKS.fields]
+        merge_keyed(df.select(*fields), f"{out}/state", ["id"], newest, batch_id)
 
-    return _start(agg, checkpoint, handle, once, mode="update")
+    return _start(tasks, checkpoint, handle, once)
 
 
 # -- the producer in watch mode ------------------------------------------------------
 
-HANDLED = "task_id string, outcome string, batch_id long"
+TRIES = "task_id string, outcome string, seq long, batch_id long"
 
 
-def start_watch_publish(tasks: DataFrame, lists: DataFrame, out: str, checkpoint: str,
-                        list_name: str, topic: str, n: int, once: bool = True) -> StreamingQuery:
-    """Publish each pending task of the list once, in the first batch holding a pending
-    row of it (its row of largest ``seq`` in that batch).
+def _last_try(tries: DataFrame) -> DataFrame:
+    return tries.groupBy("task_id").agg(F.max_by("outcome", "batch_id").alias("outcome"),
+                                        F.max_by("seq", "batch_id").alias("seq"),
+                                        F.max("batch_id").alias("batch_id"))
+
+
+def latest_row(rows: DataFrame, n: int) -> DataFrame:
+    """The row of largest ``seq`` of each task."""
+    latest = F.max_by(F.struct(*[F.col(c) for c in STATE_COLUMNS if c != "id"]), F.col("seq"))
+    return rows.groupBy("id").agg(latest.alias("r")).select(
+        "id", *[F.col(f"r.{c}").alias(c) for c in STATE_COLUMNS if c != "id"])
+
+
+def first_accepted_row(rows: DataFrame, n: int) -> DataFrame:
+    """The row of each task that is first published or skipped when its rows are tried in
+    ``seq`` order; the first row if all are rejected."""
+    from noteflow.plans.producer import try_tasks
+    tries = try_tasks(rows, n).select(F.col("task_id").alias("id"), "seq",
+                                      (F.col("outcome") == "rejected").alias("rejected"))
+    first = tries.groupBy("id").agg(F.min(F.struct("rejected", "seq")).alias("t")).select("id", "t.seq")
+    return rows.join(first, ["id", "seq"], "left_semi").dropDuplicates(["id"])
 
-    Handled task ids are recorded per batch; later batches skip them whatever their
-    rows say. Offsets continue from the log written by earlier batches.
+
+def start_watch_publish(tasks: DataFrame, lists: DataFrame, out: str, checkpoint: str,
+                        list_name: str, topic: str, n: int, once: bool = True,
+                        choose=latest_row) -> StreamingQuery:
+    """Publish each pending task of the list once.
+
+    A task is tried in every batch that holds a pending row of it, with the row that
+    ``choose`` picks, until it is published or skipped; a rejected one is tried again. The last
+    try of each task is kept in a table (``read_tries``), of which a batch reads only the
+    buckets of its own tasks.
     """
-    from noteflow.plans.producer import producer_outcomes
+    from noteflow.plans.producer import publish_pending
     chosen = ops.chosen_list(lists, list_name)
 
     def handle(df, batch_id):
-        spark = df.sparkSession
         rows = (df.join(F.broadcast(chosen), "list_id", "left_semi")
                 .filter(ops.is_pending(F.col("status"), F.col("hidden"))))
-        latest = F.max_by(F.struct(*[F.col(c) for c in STATE_COLUMNS if c != "id"]), F.col("seq"))
-        per_task = rows.groupBy("id").agg(latest.alias("r")).select(
-            "id", *[F.col(f"r.{c}").alias(c) for c in STATE_COLUMNS if c != "id"])
-        handled = sinks.read_batches(spark, f"{out}/handled", HANDLED, before=batch_id)
-        fresh = per_task.join(handled.select(F.col("task_id").alias("id")), "id", "left_anti")
-        log = sinks.read_log_batches(spark, f"{out}/log", before=batch_id) \
-            .filter(F.col("topic") == topic)
-        highs = partition_stats(log).select("partition", "high")
-        outcomes = producer_outcomes(fresh, n, highs)
-        path = sinks.write_batch(outcomes, f"{out}/outcomes", batch_id)
-        result = spark.read.parquet(path)
-        published = result.filter(F.col("outcome") == "published")
-        records = codec.encode_notes(published, keep=("partition", "offset")).select(
-            F.lit(topic).alias("topic"), "partition", "offset", "key", "value",
-            F.current_timestamp().alias("timestamp"))
-        sinks.publish(records, f"{out}/log", batch_id)
-        sinks.write_batch(result.filter(F.col("outcome").isin("published", "skipped"))
-                          .select(F.col("task_id").alias("id"), "list_id", "outcome"),
-                          f"{out}/completions", batch_id)
-        sinks.write_batch(result.select("task_id", "outcome",
-                                        F.lit(batch_id).cast("long").alias("batch_id")),
-                          f"{out}/handled", batch_id)
+        closed = read_for(rows.select(F.col("id").alias("task_id")), f"{out}/tries", ["task_id"], TRIES,
+                          before=batch_id).filter("outcome != 'rejected'")
+        waiting = rows.join(closed.select(F.col("task_id").alias("id")), "id", "left_anti")
+        result = publish_pending(choose(waiting, n), out, batch_id, topic, n)
+        merge_keyed(result.select("task_id", "outcome", "seq", F.lit(batch_id).cast("long").alias("batch_id")),
+                    f"{out}/tries", ["task_id"], _last_try, batch_id)
 
     return _start(tasks, checkpoint, handle, once)
 
+
+def read_tries(spark: SparkSession, out: str) -> DataFrame:
+    """``task_id, outcome, seq, batch_id`` of the last try of every task tried so far."""
+    return read_keyed(spark, f"{out}/tries", TRIES)
+
+
+# -- producer and consumer side by side ----------------------------------------------
+
+def follow_log(spark: SparkSession, log: str) -> DataFrame:
+    """The records of a Parquet log as a stream; batches published later are picked up."""
+    sinks.make_folder(spark, log)
+    fields = StructType([*schemas.RECORDS.fields]).add("batch", "long")
+    return spark.readStream.schema(fields).parquet(log).drop("batch")
+
+
+def start_task_notebooks(spark: SparkSession, routes: DataFrame, out: str, group: str, topic: str,
+                         once: bool = True) -> StreamingQuery:
+    """The consumer side of watch mode: follow the log that ``start_watch_publish`` writes under
+    ``out/producer``, and write its notes to notebooks under ``out/consumer``."""
+    return start_route_notebooks(follow_log(spark, f"{out}/producer/log"), routes, f"{out}/consumer",
+                                 f"{out}/consumer/checkpoint", group, topic, once)
