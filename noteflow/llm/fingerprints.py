@@ -72,17 +72,18 @@ def with_next(rows: DataFrame, value: str, out: str) -> DataFrame:
     ``rows`` has ``doc_id`` and ``_hash``, which orders rows with equal or no ids. Rows are ordered
     within groups of neighbouring ids; the first row of each group follows the last of the one before.
     """
-    place = F.when(F.col("doc_id").isNull(), F.shiftright("_hash", 52)).otherwise(
-        F.shiftright("doc_id", GROUP_BITS))
-    grouped = rows.withColumn("_group", F.struct(F.col("doc_id").isNull().alias("late"), place.alias("place")))
-    tops = grouped.groupBy("_group").agg(F.min(F.struct("doc_id", "_hash")).alias("_top"))
+    group = ["_late", "_place"]
+    grouped = rows.withColumn("_late", F.col("doc_id").isNull()).withColumn("_place", F.when(
+        F.col("_late"), F.shiftright("_hash", 52)).otherwise(F.shiftright("doc_id", GROUP_BITS)))
+    tops = grouped.groupBy(*group).agg(F.min(F.struct("doc_id", "_hash")).alias("_top"))
     # One small row per group: the group that each top row follows.
-    follows = tops.select("_top", F.coalesce(
-        F.lag("_group").over(Window.orderBy("_group")), F.max("_group").over(Window.partitionBy())).alias("_after"))
+    own = F.struct(*group)
+    follows = tops.select("_top", F.coalesce(F.lag(own).over(Window.orderBy(*group)), F.max(own).over(
+        Window.partitionBy())).alias("_after"))
     heads = rows.join(stored(follows, "group-tops"), F.struct("doc_id", "_hash") == F.col("_top")).select(
-        F.col("_after").alias("_group"), F.col(value).alias("_head")).dropDuplicates(["_group"])
-    inside = grouped.withColumn(out, F.lead(value).over(Window.partitionBy("_group").orderBy("doc_id", "_hash")))
-    return inside.join(heads, "_group", "left").withColumn(out, F.coalesce(out, "_head")).drop("_group", "_head")
+        "_after.*", F.col(value).alias("_head")).dropDuplicates(group)
+    inside = grouped.withColumn(out, F.lead(value).over(Window.partitionBy(*group).orderBy("doc_id", "_hash")))
+    return inside.join(heads, group, "left").withColumn(out, F.coalesce(out, "_head")).drop(*group, "_head")
 
 
 def _tables(radius: int) -> list[int]:

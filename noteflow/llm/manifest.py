@@ -112,7 +112,7 @@ def prove(rows: DataFrame) -> DataFrame:
     ``path`` leads from the row through the root of its source to the root of the dataset.
     """
     spark = rows.sparkSession
-    ranked = stored(rank_from(stored(rows, "leaves"), ["source"], F.shiftright("doc_id", 12),
+    ranked = stored(rank_from(stored(rows, "leaves"), ["source"], F.shiftright("doc_id", 10),
                               ["doc_id", "digest"], "rank"), "ranked")
     sizes = stored(ranked.groupBy("source").agg(F.count("*").alias("n")), "sources")
     largest = sizes.agg(F.max("n"), F.count("*")).first()
