@@ -66,7 +66,7 @@ def _slots(entries: np.ndarray, width: int) -> np.ndarray:
 
 
 def _entry(hashes: np.ndarray, level: int) -> np.ndarray:
-    return windows.mix(hashes + np.uint64(level) * windows.BASE)
+    return windows.mix(hashes + np.full(1, level, np.uint64) * windows.BASE)
 
 
 def _blocks(doc_ids: pa.Array, texts: list[bytes]) -> Iterator[list]:
@@ -136,8 +136,8 @@ class Queries:
                    for t in self.terms[query] if times[t])
 
     def batches(self, size: int) -> Iterator[tuple[list[int], np.ndarray, np.ndarray, np.ndarray]]:
-        """Queries with terms, in batches of about ``size`` terms: query numbers, the place of each
-        one's first term, and hash and weight of all terms."""
+        """Queries with terms, in batches of about ``size`` terms: query numbers, and for all terms the
+        place of their query in this list, their hash and their weight."""
         batch, n = [], 0
         for q, terms in enumerate(self.terms):
             if terms:
@@ -145,7 +145,7 @@ class Queries:
                 n += len(terms)
             if batch and (n >= size or q == len(self.terms) - 1):
                 all_terms = [t for i in batch for t in self.terms[i]]
-                yield (batch, np.cumsum([0, *[len(self.terms[i]) for i in batch[:-1]]]),
+                yield (batch, np.repeat(np.arange(len(batch)), [len(self.terms[i]) for i in batch]),
                        np.array([self.hash[t] for t in all_terms], np.int64).view(np.uint64),
                        np.array([self.weight[t] for t in all_terms], np.int64))
                 batch, n = [], 0
@@ -157,16 +157,19 @@ def _bounds(queries: Queries, lengths: np.ndarray, width: int, slices: bytes) ->
     norm = queries.norm(lengths)
     most = [np.minimum(t - 1, lengths) for t in TIMES[1:]] + [lengths]
     gain = np.diff(np.array([0 * lengths, *[1_000_000_000 * t // (1000 * t + 20 * norm) for t in most]]), axis=0)
-    for numbers, first, hashes, weights in queries.batches(max(1, PAIRS_AT_ONCE // len(lengths))):
-        held, total = None, 0
+    for numbers, owners, hashes, weights in queries.batches(max(1, PAIRS_AT_ONCE // len(lengths))):
+        total = np.zeros((len(numbers), len(lengths)), np.int64)
+        held = np.full((len(hashes), bits.shape[1]), 255, np.uint8)
         for level in range(len(TIMES)):
-            found = np.bitwise_and.reduce(bits[_slots(_entry(hashes, level), width)], axis=1)
-            held = found if held is None else held & found
-            if not held.any():
+            held &= np.bitwise_and.reduce(bits[_slots(_entry(hashes, level), width)], axis=1)
+            some = held.any(axis=1)  # few terms occur in a block at all, and fewer several times
+            held, owners, hashes, weights = held[some], owners[some], hashes[some], weights[some]
+            if not len(held):
                 break
             there = np.unpackbits(held, axis=1, count=len(lengths))
-            total = total + np.add.reduceat(there * weights[:, None], first, axis=0) * gain[level]
-        yield numbers, total + np.zeros((len(numbers), len(lengths)), np.int64)
+            first = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
+            total[owners[first]] += np.add.reduceat(there * weights[:, None], first, axis=0) * gain[level]
+        yield numbers, total
 
 
 FOUND = "query int, doc_id bigint, bound bigint"
