@@ -5,7 +5,8 @@ class, and what follows it where that matters), a small automaton reads the symb
 step that ends a piece marks a boundary. The automaton runs over all code points of a batch at
 once: transition functions compose associatively, so blocks of the text are folded side by
 side into one function each, the functions are chained, and a second sweep replays every block
-from its true starting state. Each piece is then merged by rank, with a cache of pieces seen.
+from its true starting state. Pieces are told apart by 64-bit hashes; each distinct one is merged
+by rank, with a cache of pieces seen, and all others take its ids.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -25,12 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noteflow.llm import windows
 from noteflow.sources.tables import table_path
 
 #: Texts are handled together up to about this many characters.
 BATCH_CHARS = 1 << 20
-#: Pieces remembered by one worker, each with its ids.
-CACHED_PIECES = 400_000
+#: Memory for the ids of pieces that one worker remembers, in bytes.
+CACHE_BYTES = 128 << 20
+#: What an entry takes besides its ids.
+ENTRY_BYTES = 150
 
 # Symbols. A blank is "last" if a non-blank follows; an apostrophe is "short" or "long" if the
 # contraction it begins has one letter ('s 't 'm 'd) or two ('re 've 'll).
@@ -126,8 +129,14 @@ class Encoder:
     def __init__(self, ranks: bytes) -> None:
         rows = (line.split() for line in ranks.splitlines() if line)
         self.ranks = {base64.b64decode(a): int(b) for a, b in rows}
-        self.tokens = {i: t for t, i in self.ranks.items()}
-        self.cache: dict[str, tuple[tuple[int, ...], tuple[int, ...]]] = {}
+        # The bytes of all tokens in one array, and where each token's begin.
+        tokens = {i: t for t, i in self.ranks.items()}
+        known = [tokens.get(i, b"") for i in range(max(tokens, default=-1) + 1)]
+        self.bytes = np.frombuffer(b"".join(known), np.uint8)
+        self.sizes = np.array([len(t) for t in known], np.int64)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.cache: dict[int, bytes] = {}
+        self.cached = 0
 
     def merge(self, piece: bytes) -> list[bytes]:
         """Merge neighbouring parts, lowest rank and leftmost first, until none can be merged."""
@@ -180,35 +189,59 @@ class Encoder:
             i = end[i]
         return parts
 
-    def piece(self, text: str) -> tuple[tuple[int, ...], tuple[int, ...]]:
-        """Ids of a piece and the length of each token in bytes."""
-        known = self.cache.get(text)
-        if known is None:
-            parts = self.merge(text.encode("utf-8"))
-            known = tuple(self.ranks[p] for p in parts), tuple(map(len, parts))
-            if len(self.cache) >= CACHED_PIECES:
-                self.cache.clear()
-            self.cache[text] = known
-        return known
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids and byte offsets (each token's end) of every text."""
-        joined = np.frombuffer("\x00".join(texts).encode("utf-32-le"), "<u4").astype(np.int32)
+    def piece(self, key: int, text: str) -> bytes:
+        """Ids of a piece, as the bytes of 32-bit numbers."""
+        ids = np.array([self.ranks[p] for p in self.merge(text.encode("utf-8"))], np.int32).tobytes()
+        if self.cached > CACHE_BYTES:
+            self.cache.clear()
+            self.cached = 0
+        self.cache[key] = ids
+        self.cached += len(ids) + ENTRY_BYTES
+        return ids
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one array, and how many each text has."""
+        whole = "\x00".join(texts)
+        points = np.frombuffer(whole.encode("utf-32-le"), "<u4").astype(np.int32)
         edges = np.cumsum([len(t) + 1 for t in texts]) - 1
-        joined[edges[:-1]] = sys.maxunicode + 1
-        starts = piece_starts(symbols(joined)) if len(joined) else np.empty(0, np.int64)
-        first = 0
-        for text, edge in zip(texts, edges.tolist()):
-            upto = int(np.searchsorted(starts, edge))
-            cuts = (starts[first:upto] - (edge - len(text))).tolist()
-            pieces = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
-            found = list(map(self.cache.get, pieces))
-            if None in found:
-                found = [f or self.piece(p) for f, p in zip(found, pieces)]
-            ids, sizes = zip(*found) if found else ((), ())
-            yield (np.array(list(chain.from_iterable(ids)), np.int32),
-                   np.cumsum(np.array(list(chain.from_iterable(sizes)), np.int64)))
-            first = int(np.searchsorted(starts, edge + 1))
+        points[edges[:-1]] = sys.maxunicode + 1
+        if not len(points):
+            return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
+        starts = piece_starts(symbols(points))
+        ends = np.append(starts[1:], len(points))
+        inside = points[starts] <= sys.maxunicode
+        starts, ends = starts[inside], ends[inside]
+        sums = windows.running_hash(windows.mix((points + 1).astype(np.uint64) * windows.BASE))
+        keys, where, which = np.unique(windows.stretch(sums, starts, ends), return_index=True, return_inverse=True)
+        keys = keys.tolist()
+        found = list(map(self.cache.get, keys))
+        for i in [i for i, f in enumerate(found) if f is None]:
+            found[i] = self.piece(keys[i], whole[starts[where[i]]:ends[where[i]]])
+        sizes = np.array([len(f) >> 2 for f in found], np.int64)
+        ids = _gather(np.frombuffer(b"".join(found), np.int32), (np.cumsum(sizes) - sizes)[which], sizes[which])
+        counts = np.bincount(np.searchsorted(edges, starts, "right"), sizes[which], len(texts))
+        return ids, counts.astype(np.int64)
+
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes that ids stand for."""
+        return _gather(self.bytes, self.begins[ids], self.sizes[ids])
+
+
+def _gather(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` from each begin on, one after the other."""
+    shift = begins - (np.cumsum(sizes) - sizes)
+    return values[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))]
+
+
+def _cuts(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate(([0], np.cumsum(sizes)))
+
+
+def _decoded(encoder: Encoder, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The decoded bytes of every text, from the ids of all and how many each has."""
+    cuts = _cuts(encoder.sizes[ids])[_cuts(counts)]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [
+        None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(encoder.decode(ids))]).cast(pa.binary())
 
 
 @functools.lru_cache(maxsize=2)
@@ -229,32 +262,35 @@ def _groups(texts: pa.Array) -> Iterator[list[str]]:
         yield group
 
 
-def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, decoded: bool = False) -> DataFrame:
     """Add ``token_ids`` (array<int>) and ``token_ends`` (array<bigint>, byte offsets) to ``docs``.
 
-    Needs column ``text``; null counts as empty and gives empty arrays. Columns named like the
-    added ones are replaced. ``ranks`` is the content of a tiktoken file; it is broadcast, its
-    size is that of the vocabulary.
+    Needs column ``text``; null counts as empty and gives empty arrays. With ``decoded`` the ids are
+    decoded again in the same pass, into a column of this name. Columns named like the added ones
+    are replaced. ``ranks`` is the content of a tiktoken file; it is broadcast, its size is that of
+    the vocabulary.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    docs = docs.drop("token_ids", "token_ends")
+    added = ["token_ids", "token_ends", *["decoded"] * decoded]
+    docs = docs.drop(*added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for b in batches:
             at = 0
             for texts in _groups(b.column("text")):
-                ids, ends = zip(*encoder.encode(texts))
-                cuts = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
+                ids, counts = encoder.encode(texts)
+                cuts, ends = _cuts(counts), np.cumsum(encoder.sizes[ids])
+                ends -= np.repeat(np.concatenate(([0], ends))[cuts[:-1]], counts)
                 rows = b.slice(at, len(texts))
                 at += len(texts)
+                new = [pa.ListArray.from_arrays(cuts.astype(np.int32), v) for v in (ids, ends)]
                 yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.ListArray.from_arrays(cuts, np.concatenate(ids)),
-                     pa.ListArray.from_arrays(cuts, np.concatenate(ends))],
-                    [*b.schema.names, "token_ids", "token_ends"])
+                    [*rows.columns, *new, *[_decoded(encoder, ids, counts)] * decoded], [*b.schema.names, *added])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{kinds}, token_ids array<int>, token_ends array<bigint>")
+    return docs.mapInArrow(run, f"{kinds}, token_ids array<int>, token_ends array<bigint>"
+                           + ", decoded binary" * decoded)
 
 
 def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
@@ -263,11 +299,12 @@ def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
     tokens = tokens.drop("decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _encoder(shared.value).tokens
+        encoder = _encoder(shared.value)
         for b in batches:
-            texts = [b"".join(map(known.__getitem__, ids.as_py() or ())) for ids in b.column("token_ids")]
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.binary())],
-                                             [*b.schema.names, "decoded"])
+            column = b.column("token_ids")
+            counts = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            ids = column.flatten().to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays([*b.columns, _decoded(encoder, ids, counts)], [*b.schema.names, "decoded"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema)
     return tokens.mapInArrow(run, f"{kinds}, decoded binary")
@@ -281,9 +318,7 @@ def default_ranks() -> bytes:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the ids and of the bytes they decode to, per document."""
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
-    ranks = default_ranks()
-    tokens = encode(docs, ranks).select("doc_id", "token_ids")
-    return decode(tokens, ranks).select(
+    return encode(docs, default_ranks(), decoded=True).select(
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -1,6 +1,7 @@
 import random
 import sys
 
+import numpy as np
 import tiktoken
 
 from noteflow.llm import bpe
@@ -19,7 +20,8 @@ def test_same_ids_as_the_library_and_back(spark):
     other = library()
     ranks = bpe.default_ranks()
     tokens = bpe.encode(frame(spark, rows), ranks)
-    for r in bpe.decode(tokens, ranks).collect():
+    both = bpe.encode(frame(spark, rows), ranks, decoded=True)
+    for r in bpe.decode(tokens, ranks).collect() + both.collect():
         data = (r["text"] or "").encode()
         assert r["token_ids"] == other.encode_ordinary(r["text"] or "")
         assert bytes(r["decoded"]) == data
@@ -36,5 +38,8 @@ def test_pieces_of_awkward_texts():
     texts += ["b" * 5000 + "!?" * 900, "'s", "x" + " " * 700 + "y"]
     texts += ["a" + "".join(chr(rng.choice([rng.randrange(0xD800), rng.randrange(0xE000, sys.maxunicode)]))
                             + rng.choice(["a", " ", "1", "."]) for _ in range(30)) for _ in range(300)]
-    wrong = [t for t, (ids, _) in zip(texts, own.encode(texts)) if ids.tolist() != other.encode_ordinary(t)]
+    ids, counts = own.encode(texts)
+    assert own.decode(ids).tobytes() == "".join(texts).encode()
+    each = np.split(ids, np.cumsum(counts)[:-1])
+    wrong = [t for t, found in zip(texts, each) if found.tolist() != other.encode_ordinary(t)]
     assert not wrong, (len(wrong), wrong[:3])
