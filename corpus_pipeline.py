@@ -48,8 +48,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    ranks = bpe.default_ranks()
-    tokens = bpe.decode(bpe.encode(docs.select("doc_id", "text"), ranks), ranks)
+    tokens = bpe.encode(docs.select("doc_id", "text"), bpe.default_ranks(), decoded=True)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return tokens.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids",
                          same.alias("decodes"))
