@@ -64,6 +64,31 @@ def kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+# The parts of valid JSON that tell where a number belongs: the name before it, whole strings, and
+# the brackets around it. Quantifiers are possessive, so that long strings need no stack.
+NUMBER_PARTS = (r'''"%s"[ \t\n\r]*+:[ \t\n\r]*+(?=[-0-9])|[-0-9][-+.eE0-9]*+'''
+                r'''|"[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}\[\]]''')
+
+
+def number_as_written(text: Column, name: str) -> Column:
+    """The number in field ``name`` of a JSON object, digit for digit as in its text.
+
+    ``text`` is a valid JSON object and ``name`` a plain word. Of repeated fields the last counts;
+    fields of nested objects do not. Null if the field holds no number.
+    """
+    parts = F.regexp_extract_all(text, F.lit(NUMBER_PARTS % name), F.lit(0))
+    start = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("named"), F.lit(None).cast("string").alias("value"))
+
+    def read(state: Column, part: Column) -> Column:
+        first = F.substring(part, 1, 1)
+        depth = state["depth"] + F.when(first.isin("{", "["), 1).when(first.isin("}", "]"), -1).otherwise(0)
+        own = (depth == 1) & (first == '"') & ~part.endswith('"')
+        return F.struct(depth.alias("depth"), own.alias("named"),
+                        F.when(state["named"], part).otherwise(state["value"]).alias("value"))
+
+    return F.aggregate(parts, start, read, lambda state: state["value"])
+
+
 def encode_note_value(note_cols: dict[str, Column]) -> Column:
     """UTF-8 JSON of an object with the note fields in order, nulls written as null."""
     obj = F.struct(*[c.alias(n) for n, c in note_cols.items()])

@@ -90,8 +90,8 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     category_state = (F.when(~present("category"), F.lit("absent"))
                       .when(kind_is("category", "VOID"), F.lit("null"))
                       .otherwise(F.lit("value")))
-    # Read as text, 5.0 stays 5.0; the variant makes it 5.
-    written = F.from_json(F.col("_text"), "category string")["category"]
+    # The variant holds numbers by value: 1.50 would become 1.5.
+    written = F.when(~kind_is("category", "BOOLEAN"), c.number_as_written(F.col("_text"), "category"))
     category = (F.when(kind_is("category", "STRING"),
                        F.try_variant_get(F.col("_f_category"), "$", "string"))
                 .when(present("category") & ~kind_is("category", "VOID"),

@@ -149,13 +149,13 @@ def approx_daily_active(decoded: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def first_written(deliveries: DataFrame) -> DataFrame:
-    """Per record a group wrote: the earliest written attempt and the number of written
+    """Per record written: the earliest written attempt of any group and the number of written
     attempts."""
     written = deliveries.filter(F.col("outcome") == "written")
     first = F.min_by(F.struct("delivered_at", "destination", "note_id"), F.col("delivered_at"))
-    return (written.groupBy("group_id", *RECORD)
+    return (written.groupBy(*RECORD)
             .agg(first.alias("f"), F.count(F.lit(1)).alias("n_written"))
-            .select("group_id", *RECORD, "f.delivered_at", "f.destination", "f.note_id",
+            .select(*RECORD, "f.delivered_at", "f.destination", "f.note_id",
                     "n_written"))
 
 

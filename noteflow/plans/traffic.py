@@ -100,7 +100,7 @@ def notebook_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 NOTEBOOK_ACTIVITY_SQL = """
-WITH w AS (SELECT group_id, topic, partition, "offset", count(*) AS n,
+WITH w AS (SELECT topic, partition, "offset", count(*) AS n,
                   arg_min_null(destination, delivered_at) AS destination,
                   arg_min_null(note_id, delivered_at) AS note_id, min(delivered_at) AS first
            FROM deliveries WHERE outcome = 'written' GROUP BY ALL)

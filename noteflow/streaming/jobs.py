@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from noteflow import schemas
-from noteflow.functions.timeutil import utc_wall
+from noteflow.functions.timeutil import utc_hour, utc_wall
 from noteflow.operators import codec, routing
 from noteflow.operators import monitor as M
 from noteflow.operators import tasks as ops
@@ -28,9 +28,17 @@ from noteflow.streaming.sources import apply_trigger
 
 POSITION = ["topic", "partition", "offset"]
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+MEMORY_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _start(df: DataFrame, checkpoint: str, handler, once: bool, mode: str = "append",
            name: str | None = None) -> StreamingQuery:
+    # Grouped and deduplicated streams keep their state on disk, so it may outgrow memory. A stream
+    # that is restarted keeps the kind of store it began with.
+    if df.sparkSession.conf.get(STATE_STORE, MEMORY_STORE) == MEMORY_STORE:
+        df.sparkSession.conf.set(STATE_STORE, DISK_STORE)
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint) \
         .foreachBatch(handler)
     if name:
@@ -67,6 +75,38 @@ def start_category_counts(records: DataFrame, out: str, checkpoint: str, topic:
     return _start(agg, checkpoint, handle, once, mode="complete")
 
 
+# -- live counts of dead letters --------------------------------------------------------
+
+DEAD_LETTER_COUNTS = "topic string, window_start timestamp, reason string, n long"
+
+
+def _highest_count(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("topic", "window_start", "reason").agg(F.max("n").alias("n"))
+
+
+def start_dead_letter_counts(records: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Keep the number of undecodable records per topic, UTC hour and reason up to date.
+
+    No record is dropped for arriving late. Each batch brings the new totals of the counts it
+    changed, and only these are merged into the table (``read_dead_letter_counts``); a total never
+    falls, so a replayed batch changes nothing.
+    """
+    bad = codec.decode_records(records, keep=("timestamp",)).filter(F.col("reason").isNotNull())
+    counts = bad.groupBy("topic", utc_hour(F.col("record_timestamp")).alias("window_start"), "reason").agg(
+        F.count(F.lit(1)).alias("n"))
+
+    def handle(df, batch_id):
+        df = df.persist()
+        merge_keyed(df, f"{out}/counts", ["topic", "window_start", "reason"], _highest_count, batch_id)
+        df.unpersist()
+
+    return _start(counts, checkpoint, handle, once, mode="update")
+
+
+def read_dead_letter_counts(spark: SparkSession, out: str) -> DataFrame:
+    return read_keyed(spark, f"{out}/counts", DEAD_LETTER_COUNTS)
+
+
 # -- continuous lag monitor ----------------------------------------------------------
 
 def lag_inputs(records: DataFrame, commits: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def test_fields_and_defaults(spark):
     assert rows[6]["category"] == "5" and rows[6]["title"] == ""
     assert rows[7]["category"] == "true" and rows[7]["tags"] == ["a", "b"]
     assert rows[7]["google_task_id"] == "g1"
-    assert [rows[i]["category"] for i in range(8, 12)] == ["5.0", "-1500.0", "8.1", "5.0"]
+    assert [rows[i]["category"] for i in range(8, 12)] == ["5.0", "-1.50e3", "8.10", "5.0"]
 
 
 def test_encode_then_decode_round_trip(spark):
@@ -130,3 +130,15 @@ def test_split_oversized_matches_python_compact_json(spark):
         assert got[row["seq"]]["size"] == expected
     assert got[1]["accepted"] and not got[2]["accepted"]
     assert got[2]["reason"] == "too_large"
+
+
+@pytest.mark.parametrize("text,category", [
+    ('{"category": 1.50}', "1.50"), ('{"category":1E2,"title":"x"}', "1E2"), ('{"category":-1.50e3}', "-1.50e3"),
+    ('{"category":100000000000000000000000.5}', "100000000000000000000000.5"), ('{"category":-0}', "-0"),
+    ('{"source":{"category":5},"category"\n:\t7.0,"more":[{"category":9}, "category"]}', "7.0"),
+    ('{"content":"\\"category\\": 8","category":1,"category":2.0}', "2.0"), ('{"category":true}', "true"),
+    ('{"content":"' + "\\\\n" * 40000 + '","category":3.10}', "3.10"), ('{"category":"4.0"}', "4.0"),
+])
+def test_number_categories_stay_as_written(spark, text, category):
+    got = codec.decode_records(records(spark, [(None, b(text))])).first()
+    assert (got["reason"], got["category"]) == (None, category)

@@ -65,6 +65,12 @@ routing:
         load_routes(dup)
 
 
+def test_yaml_words_are_kept_as_written(spark):
+    text = "routing:\n  no: 012\n  1.50: on\n  'null': yes\n  2024-01-01: \"\"\n"
+    got = {r["category"]: r["destination"] for r in routes_from_yaml(spark, text).collect()}
+    assert got == {"no": "012", "1.50": "on", "null": "yes", "2024-01-01": ""}
+
+
 def test_check_order_by_partition(spark, medium):
     recs = pq.read_table(os.path.join(medium, "records.parquet")).to_pylist()
     per = collections.defaultdict(list)
