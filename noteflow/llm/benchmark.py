@@ -1,8 +1,12 @@
 """Benchmark decontamination: find test questions in documents, also with other values in them.
 
-Texts become templates: numbers, names and units turn into typed placeholders. Windows of
-template words are hashed, and documents meet benchmark items on equal hashes. A filter of fixed
+Texts become templates: numbers, names and units turn into typed placeholders. Every word with a
+capital counts as a name, also at the start of a sentence, where names stand as often as other
+words. Windows of template words are hashed, and documents meet benchmark items on equal hashes.
+A window with many placeholders goes on until it has enough other words. A filter of fixed
 size, made from the benchmark, drops nearly all windows of the documents before they are joined.
+An item is found by half its windows, so any half of them and one more hold one that a match must
+have: the rarest ones are joined first, and phrases that many texts share make no pairs.
 The values behind the placeholders then have to be consistent: the same value of an item must
 always stand for the same value in the document, otherwise the likeness is a coincidence of form
 and only windows with the item's actual words count.
@@ -15,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from noteflow.llm.windows import (BYTE_VALUES, blank_table, mix, running_hash, stretch, text_groups,
@@ -23,9 +27,10 @@ from noteflow.llm.windows import (BYTE_VALUES, blank_table, mix, running_hash, s
 from noteflow.session import stored
 from noteflow.sources.tables import table_path
 
-#: Words per window; a window counts only with at most this many placeholders.
+#: A window has at least so many words, so many of them not placeholders, and at most LONGEST.
 WINDOW = 8
-MAX_PLACEHOLDERS = 4
+OTHER_WORDS = 4
+LONGEST = 32
 #: Share of an item's windows that a document must have.
 MIN_SHARE = 0.5
 #: The filter has 2^FILTER_BITS bits (2 MB), whatever the size of the benchmark.
@@ -38,9 +43,7 @@ BLANK = blank_table(*PUNCTUATION)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 DIGIT = (np.arange(256) >= 48) & (np.arange(256) < 58)
-UPPER = (np.arange(256) >= 65) & (np.arange(256) < 91)
-#: After one of these a capital letter begins a sentence, not a name.
-SENTENCE_END = np.isin(np.arange(256), [10, 33, 46, 58, 63])
+UPPER = np.array([chr(c).isupper() or chr(c).istitle() for c in range(1 << 16)])
 NUMBER, NAME, UNIT, LITERAL = (mix(np.array([k], np.uint64))[0] for k in (1, 2, 3, 4))
 
 
@@ -48,6 +51,15 @@ def _word_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return stretch(running_hash(BYTE_VALUES[LOWER[data]]), start, end)
 
 
+def _capital(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a capital begins at each place of UTF-8 ``data`` (followed by 4 zeros), and where the
+    next character does."""
+    first, second, third = (data[at + k].astype(np.int32) for k in range(3))
+    two, three = (first & 31) << 6 | second & 63, (first & 15) << 12 | (second & 63) << 6 | third & 63
+    size = 1 + (first >= 0xC0) + (first >= 0xE0) + (first >= 0xF0)
+    return UPPER[np.choose(size - 1, [first, two, three, 0 * first])], at + size
+
+
 UNIT_WORDS = np.sort(np.concatenate([_word_hash(np.frombuffer(u.encode(), np.uint8), np.array([0]),
                                                 np.array([len(u)])) for u in UNITS]))
 
@@ -61,37 +73,42 @@ def template(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return own, own, np.zeros(0, bool)
     digits = np.concatenate(([0], np.cumsum(DIGIT[data])))
     number = digits[end] - digits[start] == end - start
-    ends = np.concatenate(([0], np.cumsum(SENTENCE_END[data])))
-    # A capital within a sentence, in a word that goes on in lower case.
-    name = (UPPER[data[start]] & ~UPPER[data[np.minimum(start + 1, len(data) - 1)]]
-            & (ends[start] == ends[np.concatenate(([0], end[:-1]))]))
-    name[0] = False
+    # A capital in a word that goes on in lower case.
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    name, rest = _capital(padded, start)
+    name &= ~(_capital(padded, rest)[0] & (rest < end))
     unit = np.concatenate(([False], number[:-1])) & np.isin(own, UNIT_WORDS)
     form = own.copy()
     form[number], form[name], form[unit] = NUMBER, NAME, UNIT
     return form, own, number | name | unit
 
 
-def _windows(text: bytes, sizes: list[int] | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Places, hashes and literal sizes of the windows that count, and the text's values.
+def _windows(text: bytes, sizes: list[int] | None) -> tuple[np.ndarray, ...]:
+    """Places, ends, hashes and literal sizes of the windows that count, and the text's values.
 
     Literal windows hold actual words, as many as their size; template windows have size 0. A text
     gets literal windows of the given ``sizes``; with None, only if it has no template window.
     """
     form, own, slot = template(text)
-    at = np.arange(max(0, len(form) - WINDOW + 1))
-    filled = np.concatenate(([0], np.cumsum(slot)))
-    at = at[filled[at + WINDOW] - filled[at] <= MAX_PLACEHOLDERS]
+    other = np.flatnonzero(~slot)
+    at = np.arange(len(form))
+    last = np.searchsorted(other, at) + OTHER_WORDS - 1  # the word that completes each window
+    at, last = at[last < len(other)], last[last < len(other)]
+    end = np.maximum(at + WINDOW, other[last] + 1 if len(last) else 0)
+    fits = (end <= len(form)) & (end - at <= LONGEST)
+    at, end = at[fits], end[fits]
     if sizes is None:
         sizes = [min(len(own), WINDOW)] if len(own) and not len(at) else []
-    places, marks, literal = [at], [stretch(running_hash(form), at, at + WINDOW)], [np.zeros(len(at), np.int32)]
+    places, ends, marks = [at], [end], [stretch(running_hash(form), at, end)]
+    literal = [np.zeros(len(at), np.int32)]
     for n in sizes:
         at = np.arange(max(0, len(own) - n + 1))
         places.append(at)
+        ends.append(at + n)
         marks.append(mix(stretch(running_hash(own), at, at + n) ^ LITERAL))
         literal.append(np.full(len(at), n, np.int32))
-    values = np.concatenate((np.where(slot, own, np.uint64(0)), np.zeros(WINDOW, np.uint64)))
-    return np.concatenate(places), np.concatenate(marks), np.concatenate(literal), values
+    values = np.concatenate((np.where(slot, own, np.uint64(0)), np.zeros(LONGEST, np.uint64)))
+    return np.concatenate(places), np.concatenate(ends), np.concatenate(marks), np.concatenate(literal), values
 
 
 def template_windows(texts: DataFrame, bits: bytes | None = None, sizes: list[int] | None = None) -> DataFrame:
@@ -108,25 +125,26 @@ def template_windows(texts: DataFrame, bits: bytes | None = None, sizes: list[in
             for rows, group in text_groups(batch):
                 row, place, marks, literal, slots = [], [], [], [], []
                 for i, text in enumerate(group):
-                    at, window, size, values = _windows(text, sizes)
+                    at, end, window, size, values = _windows(text, sizes)
                     if listed is not None:
                         bit = (window >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                         hit = listed[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0
-                        at, window, size = at[hit], window[hit], size[hit]
+                        at, end, window, size = at[hit], end[hit], window[hit], size[hit]
                     if len(at):
                         row.append(np.full(len(at), i))
                         place.append(at)
                         marks.append(window)
                         literal.append(size)
-                        slots.append(np.where(size[:, None] > 0, np.uint64(0),
-                                              values[at[:, None] + np.arange(WINDOW)]).ravel())
+                        inside = at[:, None] + np.arange(LONGEST)
+                        slots.append(np.where((size[:, None] > 0) | (inside >= end[:, None]), np.uint64(0),
+                                              values[inside]).ravel())
                 if row:
                     n = sum(map(len, row))
                     yield pa.RecordBatch.from_arrays(
                         [rows.column(0).take(pa.array(np.concatenate(row))),
                          pa.array(np.concatenate(place).astype(np.int32)),
                          pa.array(np.concatenate(marks).view(np.int64)), pa.array(np.concatenate(literal)),
-                         pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * WINDOW,
+                         pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * LONGEST,
                                                   np.concatenate(slots).astype(np.uint64).view(np.int64))],
                         ["id", "at", "window", "literal", "slots"])
 
@@ -160,9 +178,18 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     literal = [r[0] for r in tests.where("literal > 0").select("literal").distinct().collect()]  # at most WINDOW
     found = stored(template_windows(docs.where("doc_id is not null").select(
         F.col("doc_id").alias("id"), "text"), window_filter(tests), literal), "hits")
-    pairs = found.select(F.col("id").alias("doc_id"), "at", "window", "slots").join(tests.select(
+    found = found.withColumnRenamed("id", "doc_id")
+    # A match has one of these windows of an item: its rarest ones, one more than half of them.
+    rarest = tests.select(F.col("id").alias("item_id"), "window").distinct().join(
+        found.groupBy("window").agg(F.count("*").alias("n")), "window").withColumn(
+        "rank", F.row_number().over(Window.partitionBy("item_id").orderBy("n", "window")))
+    absent = sizes.join(rarest.groupBy("item_id").agg(F.count("*").alias("present")), "item_id")
+    needed = F.floor(F.col("size") * (1 - MIN_SHARE)) + 1 - (F.col("size") - F.col("present"))
+    keys = rarest.join(absent, "item_id").where(F.col("rank") <= needed).select("item_id", "window")
+    likely = found.select("doc_id", "window").join(keys, "window").select("doc_id", "item_id").distinct()
+    pairs = found.select("doc_id", "at", "window", "slots").join(likely, "doc_id").join(tests.select(
         F.col("id").alias("item_id"), F.col("at").alias("item_at"), "window",
-        F.col("slots").alias("item_slots")), "window")
+        F.col("slots").alias("item_slots")), ["item_id", "window"])
     # One passage is one shift between the places in the document and in the item.
     values = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
     passages = pairs.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
