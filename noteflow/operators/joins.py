@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from noteflow.session import stored
+
 # Largest side, in rows, that is ever broadcast on the strength of a row count.
 BROADCAST_MAX_ROWS = 200_000
 
@@ -18,3 +20,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def broadcast_summary(df: DataFrame) -> DataFrame:
+    """The same for a small table that takes a scan of a large one to make: it is written once, so
+    that counting its rows does not read the large table again."""
+    return broadcast_if_small(stored(df, "summary"))

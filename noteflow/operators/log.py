@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from noteflow.functions.hashing import key_partition, sample_bucket
 from noteflow.functions.timeutil import floor_to
 from noteflow.operators.codec import MAX_RECORD_BYTES, record_size
-from noteflow.operators.joins import broadcast_if_small
+from noteflow.operators.joins import broadcast_if_small, broadcast_summary
 from noteflow.operators.ordering import CHUNK, chunk_of, rank_from, with_previous
 
 LOG_PARTITION = ["topic", "partition"]
@@ -161,7 +161,7 @@ def receipts(source: DataFrame, target_bounds: DataFrame, n: int,
         ~F.col("_too_large"), key_partition(F.col("key"), F.col("source_offset"), n)))
     ranked = rank_from(target, ["partition"], floor_to(F.col("timestamp"), 60_000_000),
                        ["timestamp", "source_partition", "source_offset"], "_k")
-    highs = broadcast_if_small(target_bounds.select("partition", "high"))
+    highs = broadcast_summary(target_bounds.select("partition", "high"))
     return (ranked.join(highs, "partition", "left")
             .select("source_partition", "source_offset", "key", "partition",
                     F.when(~F.col("_too_large"), F.coalesce(F.col("high"), F.lit(0)) + F.col("_k"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noteflow.functions.timeutil import MICROS_PER_HOUR, floor_to
-from noteflow.operators.joins import broadcast_if_small
+from noteflow.operators.joins import broadcast_if_small, broadcast_summary
 from noteflow.operators.ordering import CHUNK, chunk_of, with_previous
 
 LOG_PARTITION = ["topic", "partition"]
@@ -69,7 +69,7 @@ def unread_records(records: DataFrame, positions: DataFrame) -> DataFrame:
     ``positions`` (from ``group_positions``) has one row per group and partition, so
     it is broadcast after a size check; the log is never shuffled by partition.
     """
-    pos = broadcast_if_small(positions.select(*GROUP_PARTITION, "position"))
+    pos = broadcast_summary(positions.select(*GROUP_PARTITION, "position"))
     return (records.join(pos, LOG_PARTITION, "inner")
             .filter(F.col("offset") >= F.col("position"))
             .drop("position"))
@@ -81,9 +81,9 @@ def delivery_audit(records: DataFrame, deliveries: DataFrame, committed: DataFra
     (never delivered, behind the commit) or ``pending`` (never delivered, ahead)."""
     mine = deliveries.filter(F.col("group_id") == group)
     commits = committed.filter(F.col("group_id") == group)
-    topics = broadcast_if_small(mine.select("topic").union(commits.select("topic")).distinct())
+    topics = broadcast_summary(mine.select("topic").union(commits.select("topic")).distinct())
     counts = mine.groupBy(*LOG_PARTITION, "offset").agg(F.count(F.lit(1)).alias("n_deliveries"))
-    pos = broadcast_if_small(commits.select(*LOG_PARTITION, F.col("next_offset").alias("position")))
+    pos = broadcast_summary(commits.select(*LOG_PARTITION, F.col("next_offset").alias("position")))
     audited = (records.join(topics, "topic", "left_semi").select(*LOG_PARTITION, "offset")
                .join(counts, [*LOG_PARTITION, "offset"], "left")
                .join(pos, LOG_PARTITION, "left")
@@ -196,7 +196,7 @@ def group_read_overlap(records: DataFrame, positions: DataFrame, first: str, sec
     pos = positions.filter(F.col("topic") == topic)
     p1 = pos.filter(F.col("group_id") == first).select(*LOG_PARTITION, F.col("position").alias("_p1"))
     p2 = pos.filter(F.col("group_id") == second).select(*LOG_PARTITION, F.col("position").alias("_p2"))
-    both = broadcast_if_small(p1.join(p2, LOG_PARTITION, "full"))
+    both = broadcast_summary(p1.join(p2, LOG_PARTITION, "full"))
     r = (records.filter(F.col("topic") == topic).select(*LOG_PARTITION, "offset")
          .join(both, LOG_PARTITION, "left"))
     read1 = F.coalesce(F.col("offset") < F.col("_p1"), F.lit(False))
@@ -218,7 +218,7 @@ def lag_over_time(records: DataFrame, commits: DataFrame, group: str) -> DataFra
     """
     mine = distinct_commits(commits).filter(F.col("group_id") == group)
     parts = mine.select(*LOG_PARTITION).distinct()
-    recs = records.join(broadcast_if_small(parts), LOG_PARTITION, "left_semi")
+    recs = records.join(broadcast_summary(parts), LOG_PARTITION, "left_semi")
 
     def next_hour(ts):
         return floor_to(ts, MICROS_PER_HOUR) + F.expr("INTERVAL 1 HOUR")

@@ -49,19 +49,26 @@ def select_list(tasks: DataFrame, lists: DataFrame, name: str) -> DataFrame:
     return tasks.join(F.broadcast(chosen_list(lists, name)), "list_id", "left_semi")
 
 
-def latest_task_state(tasks: DataFrame) -> DataFrame:
+def current_rows(tasks: DataFrame) -> DataFrame:
     """One current row per task id: latest ``fetched_at``, ties to the larger ``seq``.
 
-    Late rows (larger ``seq``, older ``fetched_at``) do not replace newer state.
-    ``n_fetches`` counts the distinct fetches of the id. Groups are single tasks, so
-    they stay small; partial aggregation keeps the shuffle to one row per id per task.
+    Late rows (larger ``seq``, older ``fetched_at``) do not replace newer state. Partial
+    aggregation keeps the shuffle to one row per id per task.
     """
     cols = [c for c in TASK_COLUMNS if c != "id"]
     latest = F.max_by(F.struct(*[F.col(c) for c in cols]),
                       F.struct(F.col("fetched_at"), F.col("seq")))
-    return (tasks.groupBy("id")
-            .agg(latest.alias("row"), F.count_distinct("seq").alias("n_fetches"))
-            .select("id", *[F.col(f"row.{c}").alias(c) for c in cols], "n_fetches"))
+    return tasks.groupBy("id").agg(latest.alias("row")).select("id", *[F.col(f"row.{c}").alias(c) for c in cols])
+
+
+def latest_task_state(tasks: DataFrame) -> DataFrame:
+    """The current row of each task and ``n_fetches``, the number of its distinct fetches.
+
+    Fetches are counted apart, from ids and numbers only: counted in one go with the current row,
+    titles and notes would be shuffled for every fetch.
+    """
+    fetches = tasks.groupBy("id").agg(F.count_distinct("seq").alias("n_fetches"))
+    return current_rows(tasks).join(fetches, "id", "left")
 
 
 def parse_tags(df: DataFrame, title: str = "title", notes: str = "notes") -> DataFrame:
@@ -142,7 +149,7 @@ def task_state(status: Column, hidden: Column) -> Column:
 
 def list_status_summary(tasks: DataFrame, lists: DataFrame) -> DataFrame:
     """Current tasks per list by state (pending, completed, hidden) and tagged or not."""
-    current = parse_tags(latest_task_state(tasks))
+    current = parse_tags(current_rows(tasks))
     counts = (current
               .groupBy("list_id", task_state(F.col("status"), F.col("hidden")).alias("state"),
                        F.col("category").isNotNull().alias("tagged"))
@@ -154,7 +161,7 @@ def list_status_summary(tasks: DataFrame, lists: DataFrame) -> DataFrame:
 
 def pending_backlog(tasks: DataFrame, lists: DataFrame) -> DataFrame:
     """Per list: current pending tasks, how many are empty, and the oldest ``updated``."""
-    current = latest_task_state(tasks).filter(is_pending(F.col("status"), F.col("hidden")))
+    current = current_rows(tasks).filter(is_pending(F.col("status"), F.col("hidden")))
     marked = mark_dropped(parse_tags(current))
     counts = marked.groupBy("list_id").agg(
         F.count(F.lit(1)).alias("n_pending"),

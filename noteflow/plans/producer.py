@@ -38,7 +38,7 @@ def current_pending(tasks: DataFrame, lists: DataFrame, list_name: str) -> DataF
     The current row is chosen over all lists, so a task that moved to another list has
     left this one.
     """
-    current = ops.select_list(ops.latest_task_state(tasks), lists, list_name)
+    current = ops.select_list(ops.current_rows(tasks), lists, list_name)
     return current.filter(ops.is_pending(F.col("status"), F.col("hidden")))
 
 
@@ -141,7 +141,7 @@ def merge_task_completions(spark: SparkSession, root: str, list_name: str = TASK
     tasks = table(spark, root, "tasks")
     run_producer(spark, tasks, table(spark, root, "task_lists"), f"{out}/producer", None, list_name)
     done = sinks.read_batches(spark, f"{out}/producer/completions", COMPLETIONS)
-    merged = merge_completions(ops.latest_task_state(tasks), done.withColumnRenamed("id", "task_id"
+    merged = merge_completions(ops.current_rows(tasks), done.withColumnRenamed("id", "task_id"
                                                                                     ).select("task_id", "outcome"))
     state = spark.read.parquet(sinks.write_batch(
         merged, f"{out}/task_state", sinks.next_batch(spark, f"{out}/task_state")))

@@ -132,7 +132,7 @@ def pending_backlog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_parsed(spark: SparkSession, root: str) -> DataFrame:
-    return ops.parse_tags(ops.latest_task_state(table(spark, root, "tasks")))
+    return ops.parse_tags(ops.current_rows(table(spark, root, "tasks")))
 
 
 def tag_frequency(spark: SparkSession, root: str) -> DataFrame:
