@@ -15,7 +15,7 @@ from noteflow.functions.hashing import key_partition, sample_bucket
 from noteflow.functions.timeutil import floor_to
 from noteflow.operators.codec import MAX_RECORD_BYTES, record_size
 from noteflow.operators.joins import broadcast_if_small, broadcast_summary
-from noteflow.operators.ordering import CHUNK, chunk_of, rank_from, with_previous
+from noteflow.operators.ordering import CHUNK, chunk_of, rank_from, running_max, with_previous
 
 LOG_PARTITION = ["topic", "partition"]
 
@@ -167,3 +167,42 @@ def receipts(source: DataFrame, target_bounds: DataFrame, n: int,
                     F.when(~F.col("_too_large"), F.coalesce(F.col("high"), F.lit(0)) + F.col("_k"))
                     .cast("bigint").alias("offset"),
                     F.when(F.col("_too_large"), F.lit("too_large")).alias("error")))
+
+
+def arrivals(records: DataFrame, n: int, chunk: int = CHUNK) -> DataFrame:
+    """``partition, offset, new_partition, arrival`` of one topic's records for ``n`` new partitions.
+
+    A record arrived when the latest record up to it was produced: timestamps may go back within
+    a partition, arrivals never do.
+    """
+    placed = assign_partitions(records, n).select(
+        "partition", "offset", "timestamp", "new_partition", chunk_of(F.col("offset"), chunk).alias("_chunk"))
+    return running_max(placed, ["partition"], ["_chunk"], ["offset"], "timestamp", "arrival").drop(
+        "timestamp", "_chunk")
+
+
+def new_offsets(arrived: DataFrame) -> DataFrame:
+    """Number the records of each new partition from 0 by arrival, old partition and old offset.
+
+    Records of one old partition so keep their order. ``arrived`` is a stored result of ``arrivals``.
+    """
+    return rank_from(arrived, ["new_partition"], floor_to(F.col("arrival"), 60_000_000),
+                     ["arrival", "partition", "offset"], "new_offset").select(
+        "partition", "offset", "new_partition", "new_offset")
+
+
+def resume_positions(places: DataFrame, positions: DataFrame, n: int) -> DataFrame:
+    """``group_id, new_partition, position``: where each group goes on in each new partition.
+
+    That is the first record the group has not read, or the end of the partition. ``places`` comes
+    from ``new_offsets``, ``positions`` (group_id, partition, position) from the old partitions. A
+    group misses nothing, but may read again what it had read from a faster partition.
+    """
+    old = broadcast_summary(positions.select("group_id", "partition", "position"))
+    first = places.join(old, "partition").filter("offset >= position").groupBy("group_id", "new_partition").agg(
+        F.min("new_offset").alias("first"))
+    ends = places.groupBy("new_partition").agg((F.max("new_offset") + 1).alias("end"))
+    return positions.select("group_id").distinct().select(
+        "group_id", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("new_partition")).join(
+        first, ["group_id", "new_partition"], "left").join(ends, "new_partition", "left").select(
+        "group_id", "new_partition", F.coalesce("first", "end", F.lit(0)).cast("bigint").alias("position"))

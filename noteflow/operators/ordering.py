@@ -62,10 +62,28 @@ def with_previous(df: DataFrame, group: list[str], chunk: list[str], order: list
             .drop("_prev_in_chunk", "_first_in_chunk", "_last_in_chunk", "_carry"))
 
 
+def running_max(df: DataFrame, group: list[str], chunk: list[str], order: list[str],
+                value: str, out: str) -> DataFrame:
+    """Add ``out``: the largest ``value`` up to and with each row by ``order`` within ``group``.
+
+    ``chunk`` columns are as in ``with_previous``; the largest value of each chunk is carried on.
+    """
+    keyed = df.withColumn("_chunk_key", _chunk_key(group, [F.col(c) for c in chunk]))
+    groups, chunks = _over_chunks(group, chunk)
+    before = Window.partitionBy(*groups).orderBy(*chunks).rowsBetween(Window.unboundedPreceding, -1)
+    carry = keyed.groupBy("_chunk_key").agg(F.max(value).alias("_top")).select(
+        "_chunk_key", F.max("_top").over(before).alias("_carry"))
+    so_far = Window.partitionBy("_chunk_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return _join_summary(keyed.withColumn("_own", F.max(value).over(so_far)), carry).withColumn(
+        out, F.greatest("_own", "_carry")).drop("_own", "_carry")
+
+
 def rank_from(df: DataFrame, group: list[str], bucket: Column, order: list[str],
-              out: str) -> DataFrame:
+              out: str, counted: str | None = None) -> DataFrame:
     """Add ``out``: the 0-based rank of each row by ``order`` within ``group``.
 
+    With ``counted``, a boolean column, it is the number of earlier rows for which that is true.
+
     ``bucket`` must be non-decreasing along ``order``. Rows are numbered inside each
     ``(group, bucket)``; bucket sizes, counted where the rows are read, give running starts.
     ``df`` is read twice, the second time for its keys only: pass a stored table when its rows
@@ -74,8 +92,10 @@ def rank_from(df: DataFrame, group: list[str], bucket: Column, order: list[str],
     keyed = df.withColumn("_chunk_key", _chunk_key(group, [bucket]))
     groups, chunks = _over_chunks(group, [bucket])
     before = (Window.partitionBy(*groups).orderBy(*chunks).rowsBetween(Window.unboundedPreceding, -1))
-    starts = keyed.groupBy("_chunk_key").agg(F.count(F.lit(1)).alias("_n")).select(
+    one = F.lit(1) if counted is None else F.col(counted).cast("int")
+    starts = keyed.groupBy("_chunk_key").agg(F.sum(one).alias("_n")).select(
         "_chunk_key", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    rows = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy("_chunk_key").orderBy(*order)))
+    so_far = Window.partitionBy("_chunk_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = keyed.withColumn("_rn", F.sum(one).over(so_far) - one)
     return (_join_summary(rows, starts)
-            .withColumn(out, (F.col("_start") + F.col("_rn") - 1).cast("bigint")).drop("_start", "_rn"))
+            .withColumn(out, (F.col("_start") + F.col("_rn")).cast("bigint")).drop("_start", "_rn"))

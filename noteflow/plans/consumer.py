@@ -16,7 +16,7 @@ from noteflow.operators.log import log_bounds as bounds_of
 from noteflow.operators.ordering import chunk_of, rank_from
 from noteflow.plans.common import MAIN_TOPIC, RUN_NOW, WRITER_GROUP, records_to_decode, table
 from noteflow.session import run_dir, stored
-from noteflow.sources import sinks
+from noteflow.sources import notebooks, sinks
 from noteflow.sources.routes import load_routes as validate_routes
 
 POSITION = ["topic", "partition", "offset"]
@@ -259,6 +259,16 @@ def write_notebooks(spark: SparkSession, root: str, now: str = RUN_NOW,
     return append_notebooks(entries.join(known, sinks.NOTEBOOK_ORDER, "left_anti"), out, batch)
 
 
+def read_notebooks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The notes of all notebooks, read back from their text.
+
+    The notebooks are written first, under ``out``, as ``write_notebooks`` does.
+    """
+    out = out or run_dir(spark, "read_notebooks")
+    write_notebooks(spark, root, out=out)
+    return notebooks.read_notebooks(spark, f"{out}/notebooks")
+
+
 def skip_written(spark: SparkSession, root: str, topic: str = MAIN_TOPIC) -> DataFrame:
     """Routed notes of the main topic that the writer has not written yet, first copy
     per destination and note id."""

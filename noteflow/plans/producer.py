@@ -62,19 +62,22 @@ def try_tasks(pending: DataFrame, n: int = PUBLISH_PARTITIONS) -> DataFrame:
 
 
 def publish_pending(pending: DataFrame, out: str, batch_id: int, topic: str,
-                    n: int = PUBLISH_PARTITIONS) -> DataFrame:
+                    n: int = PUBLISH_PARTITIONS, ends: DataFrame | None = None) -> DataFrame:
     """Try to publish pending tasks (one row each) as one batch under ``out``.
 
     Writes, in order: the outcomes, the offsets given to published notes, the log batch, the
     next offsets, the receipts and last the completions. What an interrupted run of the batch
     has written is kept, so the log never differs from the outcomes. Offsets go on from the
-    table of next offsets: no log record is read. Only narrow columns are ranked.
+    table of next offsets: no log record is read. Only narrow columns are ranked. ``ends`` (topic,
+    partition, high) has the next offsets of a log kept elsewhere that the batch continues.
     """
     spark = pending.sparkSession
     notes = spark.read.parquet(sinks.write_once(try_tasks(pending, n), f"{out}/outcomes", batch_id))
     published = notes.filter(F.col("outcome") == "published").select("task_id", "seq", "partition")
-    highs = sinks.next_offsets(spark, f"{out}/next_offsets", before=batch_id).filter(
-        F.col("topic") == topic).select("partition", "high")
+    highs = sinks.next_offsets(spark, f"{out}/next_offsets", before=batch_id)
+    if ends is not None:
+        highs = highs.unionByName(ends.select("topic", "partition", "high"))
+    highs = highs.filter(F.col("topic") == topic).groupBy("partition").agg(F.max("high").alias("high"))
     ranked = rank_from(published, ["partition"], chunk_of(F.col("seq")), ["seq"], "_rank").join(
         highs, "partition", "left")
     offsets = spark.read.parquet(sinks.write_once(ranked.select(

@@ -1,4 +1,4 @@
-"""Jobs that put notebooks right: append notes that were lost, or write all notebooks anew."""
+"""Jobs that put right what was lost: notes missing from the log or from notebooks, or whole notebooks."""
 
 from __future__ import annotations
 
@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from noteflow import schemas
 from noteflow.operators import monitor as M
+from noteflow.operators import tasks as T
+from noteflow.operators.codec import decode_records
+from noteflow.operators.log import partition_stats
 from noteflow.operators.routing import note_id
-from noteflow.plans.common import RUN_NOW, WRITER_GROUP, records_to_decode, table
+from noteflow.plans.common import (MAIN_PARTITIONS, MAIN_TOPIC, RUN_NOW, TASK_LIST, WRITER_GROUP,
+                                   records_to_decode, table)
 from noteflow.plans.consumer import (POSITION, consumer_outcomes, dead_letters, notebook_positions,
                                      run_commits)
+from noteflow.plans.producer import COMPLETIONS, OUTCOME_COLUMNS, publish_pending
 from noteflow.session import run_dir, stored
 from noteflow.sources import sinks
 from noteflow.sources.routes import RoutingError, load_routes, read_settings, routes_from_yaml
@@ -108,3 +113,26 @@ def rebuild(spark: SparkSession, records: DataFrame, config: str, out: str, now:
 def current_notebooks(spark: SparkSession, out: str) -> str | None:
     """The folder of the last complete version of rebuilt notebooks under ``out``."""
     return sinks.latest_batch(spark, f"{out}/notebooks")
+
+
+def republish(spark: SparkSession, tasks: DataFrame, lists: DataFrame, records: DataFrame, out: str,
+              list_name: str = TASK_LIST, topic: str = MAIN_TOPIC, n: int = MAIN_PARTITIONS) -> DataFrame:
+    """Publish the notes of the list's completed tasks that are in no topic of the log.
+
+    Writes the new records, one receipt for each and last the ids under ``out``, going on from the
+    offsets of ``records``; a further run publishes nothing. Tasks without any text never had a
+    note and are left out. Notes that are too large come back as ``rejected``.
+    """
+    batch = sinks.next_batch(spark, f"{out}/completions")
+    logged = decode_records(records).filter("reason is null").select(F.col("google_task_id").alias("id"))
+    done = sinks.read_batches(spark, f"{out}/completions", COMPLETIONS, before=batch).select("id")
+    completed = T.select_list(T.current_rows(tasks), lists, list_name).filter("status = 'completed'")
+    lost = completed.join(logged.unionByName(done).filter("id is not null").distinct(), "id", "left_anti")
+    return publish_pending(lost, out, batch, topic, n, partition_stats(records)).filter(
+        "outcome != 'skipped'").select(*OUTCOME_COLUMNS)
+
+
+def republish_lost_tasks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Repair notes lost before the log: what became of each completed task without a record."""
+    return republish(spark, table(spark, root, "tasks"), table(spark, root, "task_lists"),
+                     records_to_decode(spark, root), out or run_dir(spark, "republish_lost_tasks"))
