@@ -60,8 +60,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     known = F.coalesce(F.col("first.doc_id") < F.col("doc_id"), F.lit(False))
     windows = stored(_windows(with_ranges(docs, ranges(runs.where(F.col("mixed") & ~known), "open"), "inner")),
                      "windows")
-    earliest = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
-        "first < last").select("window", "first")
+    earliest = stored(windows.groupBy("window").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select(
+        "window", "first"), "earliest")
     matched = windows.join(earliest, "window").where("first < doc_id").select(
         "doc_id", "lo", F.lit(1).alias("n"))
     return runs.where(known).select("doc_id", "lo", "n").unionAll(matched)

@@ -56,16 +56,17 @@ def shared_runs(runs: DataFrame) -> DataFrame:
     """Runs whose anchor occurs more than once, with what is known of their content.
 
     Adds ``copies`` (runs of this content), ``first`` (the earliest: doc_id, lo; null ids last) and
-    ``mixed`` (the anchor has other content too). ``runs`` is a stored table.
+    ``mixed`` (the anchor has other content too). ``runs`` is a stored table. The counts are stored
+    before they are joined: only then can Spark split the rows of a crowded anchor over several tasks.
     """
-    anchors = runs.groupBy("anchor").agg(
+    anchors = stored(runs.groupBy("anchor").agg(
         F.count("*").alias("rows"), (F.min("content") != F.max("content")).alias("mixed")).where(
-        "rows > 1").drop("rows")
+        "rows > 1").drop("rows"), "crowds")
     shared = stored(runs.join(anchors, "anchor"), "shared")
     place = F.struct("doc_id", "lo")
-    contents = shared.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.coalesce(
+    contents = stored(shared.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.coalesce(
         F.min(F.when(F.col("doc_id").isNotNull(), place)), F.min(place)).alias("first")).where(
-        "copies > 1")
+        "copies > 1"), "contents")
     return shared.join(contents, ["anchor", "content"], "left").withColumns({
         "copies": F.coalesce("copies", F.lit(1)),
         "first": F.coalesce("first", F.struct("doc_id", "lo"))})

@@ -157,7 +157,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     per_doc = open_runs.groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_list(F.struct("lo", "n", "anchor")).alias("open"))
     stretches = stored(_open_stretches(with_ranges(docs, per_doc, "inner")), "stretches")
-    crowded = stretches.groupBy("anchor").count().where(F.col("count") > MAX_TOGETHER)
+    crowded = stored(stretches.groupBy("anchor").count().where(F.col("count") > MAX_TOGETHER), "crowded")
     dealt = stretches.join(crowded, "anchor", "left").select(
         "doc_id", "lo", "n", "data", F.col("count").isNotNull().alias("split"),
         F.xxhash64("anchor", F.when(F.col("count").isNotNull(), F.pmod(
