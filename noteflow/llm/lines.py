@@ -16,14 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noteflow.llm.bloom import bloom_filter, maybe_in
+from noteflow.llm.bloom import keep_members
 from noteflow.llm.text import BLANKS, let, running_total, words
 from noteflow.session import stored
 from noteflow.sources.tables import table_path
 
 #: Shorter lines only go if an earlier one has the same words: one word is too much of them.
 MIN_WORDS = 8
-FILTER_BLOCKS = 1 << 17
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -85,15 +84,14 @@ def near_lines(first: DataFrame, docs: DataFrame) -> DataFrame:
     some = first.select("key", "at", F.explode("halves").alias("half")).join(shared, "half").select(
         "key", "at").distinct()
     some = stored(some, "partners")
-    lines = maybe_in(_lines(docs), "key", bloom_filter(some, "key", FILTER_BLOCKS), FILTER_BLOCKS)
+    lines = keep_members(_lines(docs), "key", some)
     lines = stored(lines.join(some, ["key", "at"]).select(
         "key", "at", _word_hashes(F.col("line")).alias("hs")).dropDuplicates(["key"]), "lines")
     variants = stored(lines.select("key", "at", F.explode(_variants(F.col("hs"))).alias("v")).select(
         "key", "at", "v.hash", "v.role"), "variants")
     # Few hashes occur twice; only their variants travel with all columns.
     twice = stored(variants.groupBy("hash").count().where("count > 1").select("hash"), "twice")
-    variants = stored(maybe_in(variants, "hash", bloom_filter(twice, "hash", FILTER_BLOCKS),
-                               FILTER_BLOCKS).join(twice, "hash"), "meeting")
+    variants = stored(keep_members(variants, "hash", twice).join(twice, "hash"), "meeting")
     place = F.struct("at", "key")
     earliest = variants.groupBy("hash").agg(
         *[F.min(F.when(F.col("role") == r, place)).alias(f"e{r}") for r in (0, 1, 2)])
@@ -130,7 +128,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     # Most lines occur once and are near no other; only the rest can lose a line.
     rule = stored(first.select("key", F.col("at").alias("first"), "repeated").join(near, "key", "left").where(
         "repeated or near").drop("repeated"), "rule")
-    lines = maybe_in(found.select("key", "at"), "key", bloom_filter(rule, "key", FILTER_BLOCKS), FILTER_BLOCKS)
+    lines = keep_members(found.select("key", "at"), "key", rule)
     dropped = lines.join(rule, "key").where(
         F.col("near").isNotNull() | (F.col("at") != F.col("first"))).groupBy(
         F.col("at.doc_id").alias("_id"), F.col("at.version").alias("_version")).agg(

@@ -3,7 +3,7 @@
 A list entry is a canonical ``host/path`` with a verdict. An entry whose path ends in ``/``
 covers every page below it, any other entry exactly one page; both cover all subdomains. The
 entries that could cover a URL are few: its host without leading labels, joined with the
-leading folders of its path. A blocked Bloom filter of the list, of fixed size and therefore
+leading folders of its path. A blocked Bloom filter of the list, of bounded size and therefore
 safe to broadcast, drops nearly all of these candidates; an exact join with the list settles
 the rest. The filter never loses an entry, and a longer list only lets more candidates pass.
 
@@ -16,14 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noteflow.llm.bloom import bloom_filter, maybe_in
+from noteflow.llm.bloom import keep_members
 from noteflow.llm.text import let
 from noteflow.session import stored
 from noteflow.sources.tables import table_path
 
-#: Size of the filter in blocks of 64 bits.
-FILTER_BLOCKS = 1 << 14
-
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"),
          ("org/fr/", "allow")]
 
@@ -64,13 +61,14 @@ def decide(urls: DataFrame, listed: DataFrame) -> DataFrame:
     alphabetically first verdict; null entries are ignored. Distinct URLs are settled once,
     so a URL that fills a large part of the table costs no more than any other.
     """
-    listed = listed.where("entry is not null").groupBy("entry").agg(F.min("verdict").alias("verdict"))
+    listed = stored(listed.where("entry is not null").groupBy("entry").agg(
+        F.min("verdict").alias("verdict")), "entries")
     depth = listed.agg(F.max(F.size(F.split("entry", "/")) - 1)).first()[0] or 0
     pages = urls.select("url").where("url is not null").distinct().select(
         "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     tried = pages.where("host != ''").select(
         "url", F.explode(candidates(F.col("host"), F.col("path"), F.lit(depth))).alias("entry"))
-    passed = maybe_in(tried, "entry", bloom_filter(listed, "entry", FILTER_BLOCKS), FILTER_BLOCKS)
+    passed = keep_members(tried, "entry", listed)
     best = F.struct(F.length("entry").alias("n"), "entry", "verdict")
     return passed.join(listed, "entry").groupBy("url").agg(F.max(best).alias("best")).select(
         "url", "best.entry", "best.verdict")
@@ -106,8 +104,9 @@ def copied_pages(pages: DataFrame) -> DataFrame:
         "text != ''").select("page_id", "address", F.regexp_replace(
             F.substring_index("address", "/", 1), r"^(?:www|m)\.", "").alias("site"),
             F.md5("text").alias("text")), "articles")
-    owners = shown.groupBy("text").agg(F.min(F.struct(
-        F.isnull("page_id").alias("unnumbered"), "page_id", "site")).alias("owner"))
+    # Stored first, so that Spark can split the join where one article has very many copies.
+    owners = stored(shown.groupBy("text").agg(F.min(F.struct(
+        F.isnull("page_id").alias("unnumbered"), "page_id", "site")).alias("owner")), "owners")
     return shown.join(owners, "text").groupBy("address").agg(
         F.every(F.col("site") != F.col("owner.site")).alias("copied")).where("copied").select("address")
 
@@ -123,7 +122,7 @@ def judge(pages: DataFrame) -> DataFrame:
     found = stored(decide(pages, rules).select("url", F.col("entry").alias("rule"), "verdict"), "rules")
     asked = pages.select("url").where("url is not null").distinct().select(
         "url", address_of(F.col("url")).alias("address"))
-    listed = maybe_in(asked, "address", bloom_filter(copies, "address", FILTER_BLOCKS), FILTER_BLOCKS).join(
+    listed = keep_members(asked, "address", copies).join(
         copies, "address").select("url", F.lit("block").alias("listed")).distinct()
     return pages.join(found, "url", "left").join(listed, "url", "left").select(
         "page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "rule",
