@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noteflow.llm.text import listing, named, spans
-from noteflow.session import stored
+from noteflow.session import run_dir, stored
+from noteflow.sources import sinks
 from noteflow.sources.tables import table_path
 
 
@@ -89,10 +90,31 @@ def scan(files: DataFrame, ledger: DataFrame | None = None,
         "path", "blob", F.coalesce("found", F.array().cast(FOUND)).alias("found")), new
 
 
-def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Secrets of every document: counts and places per kind."""
+LEDGER = f"blob string, scanned array<string>, found {FOUND}"
+
+
+def scan_with_ledger(files: DataFrame, folder: str, rules: list[Rule] = RULES) -> DataFrame:
+    """Findings of ``files`` (path, content), as of :func:`scan`, with the ledger kept in ``folder``.
+
+    Only content and rules that no earlier run into the folder has met are scanned; what they
+    find is added as a new batch. A run that is interrupted adds nothing.
+    """
+    spark = files.sparkSession
+    batch = sinks.next_batch(spark, folder)
+    ledger = sinks.read_batches(spark, folder, LEDGER, before=batch).drop("batch") if batch else None
+    found, new = scan(files, ledger, rules)
+    sinks.write_batch(new, folder, batch)
+    return found
+
+
+def document_secrets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Secrets of every document: counts and places per kind.
+
+    The ledger lies under ``out``; a further run with the same folder scans only what is new.
+    """
     docs = spark.read.parquet(table_path(root, "documents"))
-    found, _ = scan(docs.select(F.col("doc_id").alias("path"), F.col("text").alias("content")))
+    found = scan_with_ledger(docs.select(F.col("doc_id").alias("path"), F.col("text").alias("content")),
+                             f"{out or run_dir(spark, 'secrets')}/ledger")
     plain = [r.kind for r in RULES[:3]]
 
     def of(*kinds: str) -> Column:
