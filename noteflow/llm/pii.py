@@ -1,9 +1,10 @@
 """Personal data: exact patterns, and boosted trees that judge less certain candidates.
 
 Mail addresses, IP addresses, card and phone numbers are found by exact patterns. Wider
-patterns propose further spans, which may overlap those. A candidate that holds an exact find
-is a positive example, one that cannot be right or has nothing to speak for it a negative one; all
-others are open and count neither way, however many there are. Boosted trees learn from a candidate's
+patterns propose further spans, which may overlap those, and bank account numbers. A candidate that
+holds an exact find of its kind, or whose check digits are right, is a positive example; one that cannot
+be right or has nothing to speak for it a negative one; all others are open and count neither way,
+however many there are. Boosted trees learn from a candidate's
 format and its surroundings, not from what makes the exact patterns exact. The features are yes/no questions,
 so all candidates of the corpus sum up to one small table of feature combinations, and the
 trees are fitted on that. The threshold is the lowest score that keeps the promised precision on
@@ -37,8 +38,10 @@ VALID_IP = rf"^{BYTE}(?:\.{BYTE}){{3}}$"
 WIDE = {
     "phone": r"(?<![\w.+-])\+?\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,18}+(?![\w-])",
     "email": r"(?<![\w.+-])[\w.+-]{2,64}+\x20?(?:@|[\[(]at[\])])\x20?[\w-]+(?:\x20?(?:\.|[\[(]dot[\])])\x20?[\w-]+)+",
+    "account": r"(?<!\w)[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?!\w)",
 }
-CUES = r"(?i)\b(?:tel|phone|telefon|call|fax|mobile|mail|e-mail|contact|kontakt|card|karte|carte)\W*$"
+KINDS = [*PATTERNS, "account"]
+CUES = r"(?i)\b(?:tel|phone|telefon|call|fax|mobile|mail|e-mail|contact|kontakt|card|karte|carte|iban|account|konto|compte|cuenta)\W*$"
 #: Dates and dotted quads.
 NO_PHONE = (r"^(?:(?:19|20)[0-9]{2}([.-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([.-])[0-9]{1,2}\2(?:19|20)[0-9]{2}"
             r"|[0-9]+(?:\.[0-9]+){3})$")
@@ -62,6 +65,14 @@ def luhn(digits: Column) -> Column:
     return total(F.transform(F.split(F.reverse(digits), ""), value)) % 10 == 0
 
 
+def account_checks(match: Column) -> Column:
+    """Whether the check digits of an international bank account number are right."""
+    plain = F.replace(match, F.lit(" "), F.lit(""))
+    signs = F.split(F.concat(F.substring(plain, F.lit(5), F.length(plain)), F.substring(plain, 1, 4)), "")
+    return F.aggregate(signs, F.lit(0), lambda left, c: F.when(
+        c <= "9", left * 10 + F.ascii(c) - 48).otherwise(left * 100 + F.ascii(c) - 55) % 97) == 1
+
+
 def valid(kind: str, match: Column) -> Column:
     """Whether a match of the kind's pattern counts."""
     size = F.length(_digits(match))
@@ -84,11 +95,13 @@ def _unfounded(text: Column, span: Column, kind: str) -> Column:
     """Whether a candidate without an exact find serves as a negative example.
 
     Such are mail addresses whose domain does not end in letters, numbers too long for a phone,
-    dates, dotted quads, and plain digits that no word announces.
+    dates, dotted quads, and plain digits and account numbers that no word announces.
     """
     match = span["match"]
     if kind == "email":
         return ~match.rlike("[A-Za-z]{2}$")
+    if kind == "account":
+        return ~_cued(text, span)
     return (F.length(_digits(match)) > 15) | match.rlike(NO_PHONE) | (match.rlike("^[0-9]+$") & ~_cued(text, span))
 
 
@@ -96,10 +109,11 @@ def _questions(text: Column, span: Column, kind: str) -> list[Column]:
     """Yes/no features of a candidate."""
     match, size = span["match"], F.length(_digits(span["match"]))
     return [F.lit(kind == "email"), size >= 10, size >= 12, size >= 14, match.contains("("),
-            match.contains("."), match.contains(" "), match.contains("-"), _cued(text, span)]
+            match.contains("."), match.contains(" "), match.contains("-"), _cued(text, span),
+            F.lit(kind == "account")]
 
 
-N_QUESTIONS = 9
+N_QUESTIONS = 10
 
 
 def _candidates(text: Column, kind: str, order: int) -> Column:
@@ -107,10 +121,12 @@ def _candidates(text: Column, kind: str, order: int) -> Column:
     def judge(s: Column) -> Column:
         bits = reduce(lambda a, b: a + b, [
             F.when(q, 1 << i).otherwise(0) for i, q in enumerate(_questions(text, s, kind))])
-        certain = F.exists(F.array(*[F.size(exact(s["match"], k)) > 0 for k in PATTERNS]), lambda x: x)
+        found = {k: F.size(exact(s["match"], k)) > 0 for k in PATTERNS}
+        certain = found.pop(kind) if kind in PATTERNS else account_checks(s["match"])
+        wrong = reduce(lambda a, b: a | b, found.values(), _unfounded(text, s, kind))
         return F.struct(s["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"),
                         s["end"].alias("end"), bits.alias("features"),
-                        F.when(certain, True).when(_unfounded(text, s, kind), False).alias("certain"))
+                        F.when(certain, True).when(wrong, False).alias("certain"))
 
     return F.transform(spans(text, WIDE[kind]), judge)
 
@@ -188,15 +204,20 @@ def find(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     # Texts without a digit or an @ hold none of the exact kinds, and are soon done with.
     found = F.concat(*[named(exact(text, k), i, k) for i, k in enumerate(PATTERNS)])
-    wide = F.concat(*[_candidates(text, k, [*PATTERNS].index(k)) for k in WIDE])
+    wide = F.concat(*[_candidates(text, k, KINDS.index(k)) for k in WIDE])
     table = stored(docs.select(*others, found.alias("exact"), wide.alias("_wide"),
                                (F.xxhash64(text) % 2 == 0).alias("_half")), "personal")
     # At most one row for each combination of answers.
     counts = table.select("_half", F.explode("_wide").alias("c")).groupBy(
         "c.features", "c.certain", "_half").count().collect()
     good = accepted([(r["features"], r["certain"], r["_half"], r["count"]) for r in counts])
-    return table.select(*others, "exact", F.transform(F.filter(
-        "_wide", lambda c: ~F.coalesce(c["certain"], F.lit(False)) & c["features"].isin(good)), lambda c: F.struct(
+
+    def new(c: Column) -> Column:
+        """Accepted candidates; those with an exact find of their kind are there already."""
+        sure = F.coalesce(c["certain"], F.lit(False))
+        return F.when(sure, ~c["kind"].isin(*PATTERNS)).otherwise(c["features"].isin(good))
+
+    return table.select(*others, "exact", F.transform(F.filter("_wide", new), lambda c: F.struct(
             c["start"].alias("start"), c["order"].alias("order"), c["kind"].alias("kind"),
             c["end"].alias("end"))).alias("added"))
 

@@ -73,6 +73,37 @@ def test_common_formats_without_exact_finds_are_added(spark):
     assert not any(found[i] for i in range(300))
 
 
+def test_account_numbers(spark):
+    """Right check digits are enough; wrong ones need a word that announces the number."""
+    def number(i, off=0):
+        body = f"37040044{i:010d}"
+        check = 98 - int(body + "131400") % 97
+        return f"DE{(check + off) % 97:02d} " + " ".join(re.findall(".{1,4}", body))
+
+    rows = [(i, f"paid to {number(i)} today") for i in range(200)]
+    rows += [(1000 + i, f"order {number(i, 5)} was sent") for i in range(200)]
+    found = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["added"]]
+             for r in pii.find(frame(spark, rows)).collect()}
+    assert all(found[i] == [("account", 8, 8 + len(number(i)))] for i in range(200))
+    assert not any(found[1000 + i] for i in range(200))
+
+
+def test_ledger_lasts_between_runs(spark, scratch):
+    rows = [(1, "token: abcdefgh"), (2, "nothing"), (3, "token: abcdefgh"), (None, None)]
+    files = frame(spark, rows, "path bigint, content string")
+
+    def run(df, rules=secrets.RULES):
+        return sorted(((r["path"] or 0, r["s"]) for r in secrets.scan_with_ledger(df, scratch, rules).select(
+            "path", listing("found").alias("s")).collect()))
+
+    first = run(files)
+    assert first == [(0, ""), (1, "assign:0:15"), (2, ""), (3, "assign:0:15")]
+    # What the ledger knows is not scanned again: rules that find nothing leave its finds as they are.
+    blind = [r._replace(pattern="(?!)x") for r in secrets.RULES]
+    assert run(files, blind) == first
+    assert spark.read.parquet(scratch).groupBy("batch").count().collect()[0]["count"] == 3
+
+
 def test_secrets_and_ledger(spark):
     rows = texts(["password", "Token", "api_key", "=", ":", "'", '"', " ", "AKIA", "ABCDEFGH12345678", "abc",
                   "0123456789abcdef", "secret=", "é", "\n", "x/y", "ſecret: abcdefgh", "-"], 2)
