@@ -157,7 +157,8 @@ def suggest_category(spark: SparkSession, root: str) -> DataFrame:
     counts and ranks labels) then reads that table instead of re-deriving it.
     """
     path = f"{run_dir(spark, 'suggest_category')}/tasks"
-    current_parsed(spark, root).select("id", "clean", "category").write.parquet(path)
+    current = ops.current_rows(table(spark, root, "tasks"), ("id", "title", "notes"))
+    ops.parse_tags(current).select("id", "clean", "category").write.parquet(path)
     return suggest(spark.read.parquet(path))
 
 
